@@ -7,9 +7,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.operators.encoding import Levels, assemble_features, fit_levels, indicator_names, one_hot
+from loanloom.operators.encoding import (
+    Levels,
+    assemble_features,
+    fit_levels,
+    indicator_names,
+    one_hot,
+)
 from loanloom.operators.labelling import Bounds
-from loanloom.operators.scaling import Moments, Scaler, fit_scaler, standardize
+from loanloom.operators.scaling import Moments, Scaler, fit_scaler, standardize, standardized
 from loanloom.sources import storage
 
 IS_TRAIN = "split_name = 'train'"
@@ -38,10 +44,14 @@ class Preprocessing:
         """For each feature, the column of the feature table that it comes from."""
         return [*self.scaler, *(name for name, values in self.levels.items() for _ in values[1:])]
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Standardize the measures in place and add ``indicators``."""
+        return one_hot(standardize(rows, self.scaler), self.levels)
+
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Standardize the measures in place and add ``indicators`` and ``features``."""
-        encoded = one_hot(standardize(rows, self.scaler), self.levels)
-        return assemble_features(encoded, list(self.scaler))
+        """Add ``features``, the model's input; the other columns keep their values."""
+        measures = [standardized(name, moments) for name, moments in self.scaler.items()]
+        return assemble_features(one_hot(rows, self.levels), measures).drop("indicators")
 
     def to_dict(self) -> dict:
         return {

@@ -1,0 +1,97 @@
+"""The same random forest for a loan book so small that one task trains it in moments.
+
+MLlib runs dozens of Spark jobs per model, which rules it out for thousands of small customers.
+Here all trees grow together, one level per step, on NumPy arrays.
+"""
+
+from __future__ import annotations
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+
+from loanloom.models.forest import ForestSettings
+
+
+class SmallForest(NamedTuple):
+    """Flat node arrays. The first ``trees`` nodes are roots; a right child follows its left one."""
+
+    trees: int
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+
+    def probability(self, features: np.ndarray) -> np.ndarray:
+        """The trees' mean probability of label 1 for each row."""
+        row = np.repeat(np.arange(len(features)), self.trees)
+        node = np.tile(np.arange(self.trees), len(features))
+        while len(moving := np.flatnonzero(self.left[node] >= 0)):
+            at = node[moving]
+            goes_right = features[row[moving], self.feature[at]] > self.threshold[at]
+            node[moving] = self.left[at] + goes_right
+        return self.value[node].reshape(-1, self.trees).mean(axis=1)
+
+
+def fit_small_forest(features: np.ndarray, labels: np.ndarray, settings: ForestSettings) -> SmallForest:
+    random = np.random.default_rng(settings.seed)
+    size = len(labels)
+    draws = random.multinomial(size, np.full(size, 1 / size), settings.trees)
+    # One entry per tree and drawn row, kept sorted by the node of the current level that it is in.
+    node, row = np.nonzero(draws)
+    weight = draws[node, row]
+
+    levels, grown = [], 0
+    while len(node):
+        total, positive = np.bincount(node, weight), np.bincount(node, weight * labels[row])
+        feature, threshold = np.full(len(total), -1), np.zeros(len(total))
+        mixed = ((positive > 0) & (positive < total))[node]
+        if mixed.any() and len(levels) < settings.max_depth:
+            entries = (node[mixed], features[row[mixed]], labels[row[mixed]], weight[mixed])
+            split, feature[split], threshold[split] = _best_splits(*entries, settings, random)
+        grown += len(total)
+        first_child = 2 * (np.cumsum(feature >= 0) - 1)
+        left = np.where(feature >= 0, grown + first_child, -1)
+        levels.append((feature, threshold, left, positive / total))
+
+        node, row, weight = (values[feature[node] >= 0] for values in (node, row, weight))
+        node = first_child[node] + (features[row, feature[node]] > threshold[node])
+        order = np.argsort(node, kind="stable")
+        node, row, weight = node[order], row[order], weight[order]
+    return SmallForest(settings.trees, *map(np.concatenate, zip(*levels)))
+
+
+def _best_splits(node, features, labels, weight, settings, random):
+    """The nodes that can be split, each with the feature and threshold of lowest Gini impurity."""
+    nodes, starts, slot = np.unique(node, return_index=True, return_inverse=True)
+    varies = np.maximum.reduceat(features, starts) > np.minimum.reduceat(features, starts)
+    tried = np.argsort(random.random(varies.shape) - varies)[:, : math.isqrt(features.shape[1])]
+    tallies = np.column_stack([np.ones_like(weight), weight, weight * labels])
+    totals = np.add.reduceat(tallies, starts)
+
+    lowest = np.full(len(nodes), np.inf)
+    feature, threshold = np.zeros(len(nodes), int), np.zeros(len(nodes))
+    for candidate in tried.T:
+        values = features[np.arange(len(node)), candidate[slot]].astype(float)
+        order = np.lexsort((values, slot))
+        values = values[order]
+        left = np.cumsum(tallies[order], axis=0) - (np.cumsum(totals, axis=0) - totals)[slot]
+        right = totals[slot] - left
+        is_allowed = np.minimum(left[:-1, 0], right[:-1, 0]) >= settings.min_leaf_rows
+        cuts = np.flatnonzero(is_allowed & (values[:-1] < values[1:]))
+        impurity = _weighted_gini(left[cuts]) + _weighted_gini(right[cuts])
+
+        ranked = np.lexsort((impurity, slot[cuts]))
+        best = ranked[np.unique(slot[cuts][ranked], return_index=True)[1]]
+        best = best[impurity[best] < lowest[slot[cuts[best]]]]
+        cut, improved = cuts[best], slot[cuts[best]]
+        lowest[improved], feature[improved] = impurity[best], candidate[improved]
+        threshold[improved] = (values[cut] + values[cut + 1]) / 2
+    found = np.isfinite(lowest)
+    return nodes[found], feature[found], threshold[found]
+
+
+def _weighted_gini(tallies: np.ndarray) -> np.ndarray:
+    _, total, positive = tallies.T
+    return 2 * positive * (total - positive) / total

@@ -1,0 +1,88 @@
+"""One model for each of many small loan books, each trained inside a task."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+import loanloom
+from loanloom.models.forest import ForestSettings
+from loanloom.models.metrics import format_report
+from loanloom.models.preprocessing import Preprocessing
+from loanloom.models.small_forest import SmallForest, fit_small_forest
+from loanloom.operators import sizing
+from loanloom.operators.scaling import Moments
+from loanloom.operators.splitting import draw, train_quotas
+from loanloom.schemas import CATEGORIES, LABEL, MEASURES, ROW_IDS
+
+# Tasks carry the few functions they need, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(loanloom)
+
+# The largest feature matrix, in rows times features, that is given to one task.
+MAX_CELLS = 500_000
+
+MODEL_SCHEMA = (
+    "run_id bigint, test_rows bigint, accuracy double, report string, preprocessing string, "
+    "trees int, feature array<int>, threshold array<double>, left array<int>, value array<double>"
+)
+
+
+def fit_small_runs(features: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Split, scale, train and test each ``run_id``; one row of ``MODEL_SCHEMA`` for each.
+
+    The caller must pass only runs that can be split and that stay within ``MAX_CELLS``.
+    """
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([_fit_run(rows, settings)])
+
+    drawn = features.select("run_id", draw().alias("draw"), *ROW_IDS, *MEASURES, *CATEGORIES, LABEL)
+    # Training costs far more per byte than a shuffle, so the partitions must not be merged.
+    spark = features.sparkSession
+    partitions = max(sizing.shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return drawn.repartition(partitions, "run_id").groupBy("run_id").applyInPandas(fit, MODEL_SCHEMA)
+
+
+def score_small_run(saved: Mapping, rows: pd.DataFrame) -> np.ndarray:
+    """The probability of label 1 for filled feature rows, from one stored ``MODEL_SCHEMA`` row."""
+    preprocessing = Preprocessing.from_dict(json.loads(saved["preprocessing"]))
+    nodes = (np.asarray(saved[name]) for name in SmallForest._fields[1:])
+    return SmallForest(saved["trees"], *nodes).probability(_matrix(rows, preprocessing))
+
+
+def _fit_run(rows: pd.DataFrame, settings: ForestSettings) -> dict:
+    rows = rows.sort_values(["draw", *ROW_IDS])
+    quotas = train_quotas(rows[LABEL].value_counts().to_dict())
+    is_train = (rows.groupby(LABEL).cumcount() < rows[LABEL].map(quotas)).to_numpy()
+
+    train = rows[list(MEASURES)].to_numpy()[is_train]
+    moments = map(Moments.of, train.mean(0), train.var(0), train.min(0), train.max(0))
+    levels = {name: sorted(set(rows[name])) for name in CATEGORIES}
+    preprocessing = Preprocessing(levels, dict(zip(MEASURES, moments)))
+
+    features, labels = _matrix(rows, preprocessing), rows[LABEL].to_numpy()
+    forest = fit_small_forest(features[is_train], labels[is_train], settings)
+    is_correct = (forest.probability(features[~is_train]) > 0.5) == labels[~is_train]
+    return {
+        "run_id": rows["run_id"].iloc[0],
+        "test_rows": len(is_correct),
+        "accuracy": is_correct.mean(),
+        "report": format_report(is_correct.mean()),
+        "preprocessing": json.dumps(preprocessing.to_dict()),
+        **forest._asdict(),
+    }
+
+
+def _matrix(rows: pd.DataFrame, preprocessing: Preprocessing) -> np.ndarray:
+    columns = [
+        (rows[name].to_numpy() - moments.mean) / moments.divisor
+        for name, moments in preprocessing.scaler.items()
+    ]
+    for name, levels in preprocessing.levels.items():
+        columns += [rows[name].to_numpy() == level for level in levels[1:]]
+    return np.column_stack(columns).astype(np.float32)

@@ -53,10 +53,10 @@ def has_unseen_level(levels: Levels) -> Column:
     return unseen
 
 
-def assemble_features(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Add ``features``: the measures, then the indicators. Nothing else can enter it."""
-    features = f"concat(array({', '.join(measures)}), CAST(indicators AS array<double>))"
-    return rows.withColumn("features", F.expr(features))
+def assemble_features(rows: DataFrame, measures: Sequence[str | Column] = MEASURES) -> DataFrame:
+    """Add ``features``: the measures, then the ``indicators``. Nothing else can enter it."""
+    indicators = F.col("indicators").cast("array<double>")
+    return rows.withColumn("features", F.concat(F.array(*measures), indicators))
 
 
 def _indicators(value: Column, levels: Sequence[str]) -> Column:

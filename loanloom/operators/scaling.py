@@ -9,7 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.errors import InputError
@@ -66,8 +66,10 @@ def fit_scaler(rows: DataFrame, columns: Sequence[str] = MEASURES, where: str =
     return {name: Moments.of(*found[name][1:]) for name in columns}
 
 
+def standardized(column: str, moments: Moments) -> Column:
+    return (F.col(column) - moments.mean) / moments.divisor
+
+
 def standardize(rows: DataFrame, scaler: Scaler) -> DataFrame:
-    """Replace each fitted measure by ``(value - mean) / divisor``."""
-    return rows.withColumns(
-        {name: (F.col(name) - moments.mean) / moments.divisor for name, moments in scaler.items()}
-    )
+    """Replace each fitted measure by its standardized value."""
+    return rows.withColumns({name: standardized(name, moments) for name, moments in scaler.items()})

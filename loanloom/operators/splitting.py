@@ -50,6 +50,15 @@ def train_quotas(counts: Mapping[int, int], test_share: Fraction = TEST_SHARE) -
     return quotas
 
 
+def can_split(rows: Column, positive_rows: Column, test_share: Fraction = TEST_SHARE) -> Column:
+    """Whether ``train_quotas`` accepts a table with these counts of all rows and of label 1."""
+    negative_rows = rows - positive_rows
+    labels = F.least(positive_rows, F.lit(1)) + F.least(negative_rows, F.lit(1))
+    test_rows = F.ceil(rows * test_share.numerator / test_share.denominator)
+    sides_suffice = F.least(test_rows, rows - test_rows) >= labels
+    return (rows > 0) & (positive_rows != 1) & (negative_rows != 1) & sides_suffice
+
+
 def draw(id_columns: Sequence[str] = ROW_IDS, seed: int = SEED) -> Column:
     """A uniform number below ``2 ** 60`` that depends only on the seed and the integer ids."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_identity(id_columns)), 64 - _DRAW_BITS)

@@ -9,7 +9,7 @@ these combined rows, not accounts. Jobs that only aggregate them should use
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -53,6 +53,14 @@ class LinkedBook:
     def sides(self) -> dict[str, DataFrame]:
         return {side: getattr(self, side) for side in SIDES}
 
+    def restricted_to(self, accounts: DataFrame) -> LinkedBook:
+        """The part of the book that belongs to the given distinct ``keys``."""
+        sides = {
+            side: joins.lookup(rows, accounts, self.keys, "semi", f"{side}_row")
+            for side, rows in self.sides.items()
+        }
+        return replace(self, **sides)
+
 
 def as_side(rows: DataFrame, side: str, keys: Sequence[str] = ("account_key",)) -> DataFrame:
     """Reduce deposit, payment or person rows to what the feature table takes from them."""

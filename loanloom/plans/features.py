@@ -22,7 +22,7 @@ from loanloom.operators.encoding import (
 from loanloom.operators.joins import join_on, lookup
 from loanloom.operators.labelling import DELAY_SCALE, DELAY_THRESHOLD, column_bounds, label_delays
 from loanloom.operators.ordering import number_rows
-from loanloom.operators.scaling import reject_infinite, standardize
+from loanloom.operators.scaling import reject_infinite
 from loanloom.operators.weighting import RowWeights, pooled_moments, summarize_accounts
 from loanloom.operators.widening import (
     SIDE_COLUMNS,
@@ -168,7 +168,7 @@ def standardized_train_test(
     split = split_features(book)
     preprocessing = Preprocessing.fit(split, book.bounds)
     columns = (*ROW_IDS, LABEL, "indicators", "split_name", *MEASURES)
-    prepared = preprocessing.apply(split).select(*columns)
+    prepared = preprocessing.prepare(split).select(*columns)
     stored = write_table(prepared, output, "model_inputs", "split_name")
     preprocessing.save(spark, output)
     return stored.select(*columns)
@@ -201,7 +201,7 @@ def prepare_with(fitted: Preprocessing, book: LinkedBook) -> DataFrame:
         reject_infinite(_infinite_measures(book))
     else:
         rows = rows.where(F.lit(False))
-    return one_hot(standardize(rows, fitted.scaler), fitted.levels).select(
+    return fitted.prepare(rows).select(
         *ROW_IDS,
         "scaled_delay",
         *MEASURES,

@@ -33,6 +33,25 @@ class _Part(NamedTuple):
     path: str
 
 
+def difference(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that differ, with a ``change`` of 'inserted', 'updated' or 'deleted'.
+
+    A deleted row keeps its old values.
+    """
+    values = [name for name in new.columns if name not in keys]
+    old = old.select(*keys, F.struct(*values).alias("_old"))
+    new = new.select(*keys, F.struct(*values).alias("_new"))
+    return (
+        join_on(new, old, keys, "full")
+        .where("NOT _new <=> _old")
+        .selectExpr(
+            *keys,
+            *(f"coalesce(_new, _old).{name} AS {name}" for name in values),
+            f"IF(_old IS NULL, 'inserted', IF(_new IS NULL, 'deleted', 'updated')) AS {CHANGE}",
+        )
+    )
+
+
 class VersionedTable:
     """A table at ``path`` with the DDL ``schema``, in which the null-safe ``keys`` are unique."""
 
@@ -64,30 +83,25 @@ class VersionedTable:
         """Add rows whose keys are new, and return them as stored."""
         return self._commit(version, "append", self._conform(rows)).drop(CHANGE)
 
+    def append_new(self, version: int, rows: DataFrame) -> DataFrame:
+        """Add and return those of the rows whose keys the table lacks."""
+        known = self.read(version).select(*self.keys)
+        return self.append(version, join_on(rows, known, self.keys, "anti"))
+
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
         self._commit(version, "snapshot", self._conform(rows))
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Insert the rows, replacing stored ones of the same key."""
-        self._merge(version, rows.withColumn(CHANGE, F.lit("upserted")))
+        self.merge(version, rows.withColumn(CHANGE, F.lit("upserted")))
 
     def revise(self, version: int, old: DataFrame, new: DataFrame) -> DataFrame:
-        """Turn the stored rows ``old`` into ``new``, writing and returning only the difference.
-
-        Its ``change`` column is 'inserted', 'updated' or 'deleted'; a deleted row keeps its values.
-        """
-        values = [name for name in self.columns if name not in self.keys]
-        old, new = (
-            self._conform(rows).select(*self.keys, F.struct(*values).alias(name))
-            for rows, name in ((old, "_old"), (new, "_new"))
-        )
-        changes = join_on(new, old, self.keys, "full").where("NOT _new <=> _old")
-        kind = "IF(_old IS NULL, 'inserted', IF(_new IS NULL, 'deleted', 'updated'))"
-        latest = (f"coalesce(_new, _old).{name} AS {name}" for name in values)
-        return self._merge(version, changes.selectExpr(*self.keys, *latest, f"{kind} AS {CHANGE}"))
+        """Turn the stored rows ``old`` into ``new``, writing and returning their ``difference``."""
+        return self.merge(version, difference(self._conform(old), self._conform(new), self.keys))
 
-    def _merge(self, version: int, changes: DataFrame) -> DataFrame:
+    def merge(self, version: int, changes: DataFrame) -> DataFrame:
+        """Delete the rows whose ``change`` is 'deleted', upsert the others; return them as stored."""
         stored = self._commit(version, "merge", self._conform(changes, CHANGE))
         if len(self._parts(version + 1)) > SNAPSHOT_EVERY:
             self.replace(version, self.read(version + 1))

@@ -1,0 +1,111 @@
+"""Upload folders and run requests, kept current as the service logs arrive.
+
+The files of one call can come in different micro-batches, and an unacceptable name that comes
+late takes back the files sent after it. So the logs are stored, and every micro-batch judges the
+sessions that it touches afresh.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loanloom.operators.joins import lookup
+from loanloom.operators.requests import distinct_requests, release_requests
+from loanloom.operators.uploads import FOLDER_ENTRY, admit_files, current_files, stored_files
+from loanloom.sources.storage import materialize, output_folder
+from loanloom.sources.versioned import VersionedTable, difference
+from loanloom.streaming.runner import Pace, consume, interleave, table_stream
+
+_UPLOAD = (
+    "file_id bigint, session_id bigint, batch_no int, received_at timestamp_ntz, file_name string"
+)
+_REQUEST = "request_id bigint, session_id bigint, received_at timestamp_ntz"
+
+
+def stream_upload_landing(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep every session's upload folder current; list its files with their size and checksum."""
+    output = output_folder(spark, output)
+    folders = UploadFolders(spark, output)
+    uploads = table_stream(spark, data_dir, "upload_files", folders.log.schema, pace)
+    consume(uploads, folders.merge, output, pace)
+    return folders.landing.read().selectExpr(
+        *FOLDER_ENTRY,
+        "file_id",
+        "version_count",
+        "bigint(octet_length(coalesce(file_text, ''))) AS size_bytes",
+        "sha2(coalesce(file_text, ''), 256) AS sha256",
+    )
+
+
+class UploadFolders:
+    """The upload log, and the landing table with the current version and text of each file."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.log = VersionedTable(spark, f"{folder}/log", f"{_UPLOAD}, file_text string", ["file_id"])
+        self.landing = VersionedTable(
+            spark,
+            f"{folder}/landing",
+            "session_id bigint, file_name string, file_id bigint, version_count bigint, "
+            "file_text string",
+            FOLDER_ENTRY,
+        )
+
+    def merge(self, uploads: DataFrame, version: int) -> None:
+        """Texts of unacceptable files are never stored; others move only if their entry changes."""
+        text = F.when(F.col("is_admitted"), F.col("file_text"))
+        arrived = self.log.append(version, admit_files(uploads).withColumn("file_text", text))
+        sessions = arrived.select("session_id").distinct()
+        log = self.log.read(version + 1)
+        new = current_files(stored_files(_within(sessions, log.drop("file_text"), "file_id")))
+        old = _within(sessions, self.landing.read(version).drop("file_text"), "file_id")
+        changes = difference(old, new, FOLDER_ENTRY)
+        self.landing.merge(version, changes.join(log.select("file_id", "file_text"), "file_id"))
+
+
+def stream_run_triggers(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Hold each run request until its session has the five required files, then release it."""
+    output = output_folder(spark, output)
+    logs = {
+        name: table_stream(spark, data_dir, name, schema, pace)
+        for name, schema in (("upload_files", _UPLOAD), ("run_requests", _REQUEST))
+    }
+    queue = RunQueue(spark, output)
+    consume(interleave(logs), queue.merge, output, pace)
+    return queue.triggers.read()
+
+
+class RunQueue:
+    """Both logs, and ``triggers``, which has one row per request, waiting or released."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.uploads = VersionedTable(spark, f"{folder}/uploads", _UPLOAD, ["file_id"])
+        self.requests = VersionedTable(spark, f"{folder}/requests", _REQUEST, ["request_id"])
+        self.triggers = VersionedTable(
+            spark,
+            f"{folder}/triggers",
+            "request_id bigint, session_id bigint, files_present int, status string, "
+            "released_at timestamp_ntz",
+            ["request_id"],
+        )
+
+    def merge(self, events: DataFrame, version: int) -> None:
+        uploads = self.uploads.append(version, events.where("source = 'upload_files'"))
+        requests = distinct_requests(events.where("source = 'run_requests'"))
+        requests = self.requests.append_new(version, requests)
+        sessions = uploads.select("session_id").union(requests.select("session_id")).distinct()
+        sessions = materialize(sessions, "sessions")
+        new = release_requests(
+            _within(sessions, self.requests.read(version + 1), "request_id"),
+            stored_files(_within(sessions, self.uploads.read(version + 1), "file_id")),
+        )
+        old = _within(sessions, self.triggers.read(version), "request_id")
+        self.triggers.revise(version, old, new)
+
+
+def _within(sessions: DataFrame, rows: DataFrame, row_id: str) -> DataFrame:
+    return lookup(rows, sessions, ["session_id"], "semi", spread_by=row_id)
