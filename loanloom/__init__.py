@@ -4,4 +4,11 @@ Five extracts of a loan book go in; a linked feature table, a random forest that
 payment delay, and the reports around both come out. See ``README.md`` for a tour.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the few Python functions they run, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

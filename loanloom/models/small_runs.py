@@ -7,10 +7,8 @@ from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-import loanloom
 from loanloom.models.forest import ForestSettings
 from loanloom.models.metrics import format_report
 from loanloom.models.preprocessing import Preprocessing
@@ -20,9 +18,6 @@ from loanloom.operators.scaling import Moments
 from loanloom.operators.splitting import draw, train_quotas
 from loanloom.schemas import CATEGORIES, LABEL, MEASURES, ROW_IDS
 
-# Tasks carry the few functions they need, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(loanloom)
-
 # The largest feature matrix, in rows times features, that is given to one task.
 MAX_CELLS = 500_000
 

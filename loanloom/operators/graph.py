@@ -6,15 +6,21 @@ not a trillion. Every iteration is stored, so plans stay small and lost executor
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.joins import join_on, lookup
+from loanloom.operators import sizing
+from loanloom.operators.joins import lookup
 from loanloom.sources.storage import materialize
 
+# Searches of ordinary loan books end well before this many hops.
+LONG_SEARCH = 16
+
 
 def holdings(relations: DataFrame) -> DataFrame:
     """The distinct pairs of a person and an account, stored. Null keys connect nothing."""
@@ -45,28 +51,105 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components.withColumnRenamed("leader", "component")
 
 
+def group_accounts(pairs: DataFrame) -> DataFrame:
+    """The connected groups of the accounts in distinct ``(person_key, account_key)`` pairs.
+
+    A person is represented by their lowest account, their anchor. Tying their other accounts to
+    it keeps the groups and leaves most accounts, which share nobody, out of the search.
+    """
+    anchors = pairs.groupBy("person_key").agg(F.min("account_key").alias("anchor"))
+    ties = lookup(pairs, anchors, ["person_key"], spread_by="account_key")
+    ties = materialize(ties.selectExpr("account_key AS node", "anchor AS neighbour"), "ties")
+    members = (
+        ties.groupBy("node")
+        .agg(F.expr("count_if(node = neighbour) AS anchored_persons"))
+        .join(connected_components(ties), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    members = materialize(members, "members")
+    groups = members.groupBy("component").agg(
+        F.min("node").alias("group_key"),
+        F.count("*").alias("group_accounts"),
+        F.sum("anchored_persons").alias("group_persons"),
+    )
+    return lookup(members, groups, ["component"], spread_by="node").selectExpr(
+        "node AS account_key", "group_key", "group_accounts", "group_persons"
+    )
+
+
 def nearest_sources(pairs: DataFrame, sources: DataFrame) -> DataFrame:
-    """``hops`` and ``nearest_account_key`` of every account that a source account can reach.
+    """``nearest_account_key`` and ``hops`` of every account that a source account can reach.
 
-    Breadth-first search from all sources at once; the lowest source wins a tie. Edges that lead
-    to an account already reached are dropped, so each step searches a smaller graph.
+    Breadth-first search from all sources at once; the lowest source wins a tie. A search that
+    goes on for long is following chains, one job per loan, so from time to time the groups that
+    are left and fit a task are searched to their end there.
     """
-    frontier = sources.selectExpr("account_key", "account_key AS nearest_account_key")
-    levels = []
+    frontier = materialize(
+        sources.selectExpr("account_key", "account_key AS nearest_account_key"), "frontier"
+    )
+    levels, previous = [], frontier
     for hops in count():
-        frontier = materialize(frontier, "frontier")
         levels.append(frontier.withColumn("hops", F.lit(hops)))
         if frontier.isEmpty():
             return reduce(DataFrame.unionByName, levels)
-        marked = materialize(lookup(pairs, frontier, ["account_key"], "left", "person_key"), "pairs")
-        holders = _lowest_source(marked.where("nearest_account_key IS NOT NULL"), "person_key")
-        pairs = marked.where("nearest_account_key IS NULL").drop("nearest_account_key")
-        reached = lookup(pairs, holders, ["person_key"], spread_by="account_key")
-        frontier = _lowest_source(reached, "account_key")
+        if hops >= LONG_SEARCH and hops.bit_count() == 1:
+            finished, pairs = _finish_small_groups(pairs, frontier, previous)
+            levels.append(finished.withColumn("hops", F.col("hops") + hops))
+        holders = materialize(_step(pairs, frontier, "account_key", "person_key"), "holders")
+        # The neighbours of a level lie in the level before it, in itself or in the next one.
+        known = previous.union(frontier).select("account_key")
+        reached = _step(pairs, holders, "person_key", "account_key").join(known, "account_key", "anti")
+        previous, frontier = frontier, materialize(reached, "frontier")
+
+
+def _step(pairs: DataFrame, reached: DataFrame, start: str, end: str) -> DataFrame:
+    """Pass the lowest source along the pairs, from accounts to persons or back."""
+    passed = lookup(pairs, reached, [start], spread_by=end)
+    return passed.groupBy(end).agg(F.min("nearest_account_key").alias("nearest_account_key"))
+
 
+def _finish_small_groups(
+    pairs: DataFrame, frontier: DataFrame, previous: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The accounts beyond the frontier in groups that fit a task, and the other groups' pairs.
 
-def _lowest_source(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.min("nearest_account_key").alias("nearest_account_key"))
+    Taking out the previous level cuts the searched part of the graph off from the frontier.
+    """
+    ahead = materialize(lookup(pairs, previous, ["account_key"], "anti", "person_key"), "pairs")
+    accounts = group_accounts(ahead).select("account_key", "group_key")
+    accounts = accounts.join(frontier, "account_key", "left")
+    ahead = materialize(lookup(ahead, accounts, ["account_key"], spread_by="person_key"), "pairs")
+    groups = ahead.groupBy("group_key").agg(
+        (F.count("*") <= sizing.rows_per_task(pairs.sparkSession)).alias("is_small"),
+        (F.count("nearest_account_key") > 0).alias("is_reached"),
+    )
+    small, large = (
+        lookup(ahead, groups.where(f"is_reached AND {size}"), ["group_key"], "semi", "account_key")
+        for size in ("is_small", "NOT is_small")
+    )
+    schema = "account_key bigint, nearest_account_key bigint, hops int"
+    finished = small.groupBy("group_key").applyInArrow(_search_group, schema)
+    return finished, materialize(large.select(*pairs.columns), "pairs")
+
+
+def _search_group(pairs: pa.Table) -> pa.Table:
+    """Continue the search in one group. A queue that starts in source order settles the ties."""
+    accounts_of, holders_of, reached = defaultdict(list), defaultdict(list), {}
+    for pair in pairs.to_pylist():
+        accounts_of[pair["person_key"]].append(pair["account_key"])
+        holders_of[pair["account_key"]].append(pair["person_key"])
+        if pair["nearest_account_key"] is not None:
+            reached[pair["account_key"]] = (pair["nearest_account_key"], 0)
+    queue, found = sorted(reached, key=reached.get), []
+    for account in queue:
+        source, hops = reached[account]
+        for other in (a for person in holders_of[account] for a in accounts_of.pop(person, ())):
+            if other not in reached:
+                reached[other] = (source, hops + 1)
+                queue.append(other)
+                found.append({"account_key": other, "nearest_account_key": source, "hops": hops + 1})
+    keys = {"account_key": pa.int64(), "nearest_account_key": pa.int64()}
+    return pa.Table.from_pylist(found, pa.schema({**keys, "hops": pa.int32()}))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

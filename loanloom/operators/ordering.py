@@ -31,7 +31,7 @@ def running_sum(
     """
 
     def add(own: Column, carried: Column) -> Column:
-        return own + F.coalesce(carried, F.lit(0))
+        return F.coalesce(own + carried, own, carried)
 
     return _running(parts, groups, order, sums, F.sum, add)
 

@@ -4,8 +4,8 @@ from loanloom.schemas import ACCOUNTS, DEPOSITS, PAYMENTS, PERSONS, Extract
 
 
 def known(value: str) -> str:
-    """Null for NaN. Comparing with NaN would not do: Parquet statistics rule that out unseen."""
-    return f"IF(isnan({value}), NULL, {value})"
+    """Null for NaN, found by its text: DuckDB folds ``isnan`` away on Parquet statistics."""
+    return f"IF(contains(({value})::VARCHAR, 'nan'), NULL, {value})"
 
 
 def without_nan(*columns: str) -> str:

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loanloom.operators.graph import connected_components, holdings, nearest_sources
-from loanloom.operators.joins import lookup
+from loanloom.operators.graph import group_accounts, holdings, nearest_sources
 from loanloom.plans.features import labelled_accounts
 from loanloom.schemas import LABEL, RELATIONS
-from loanloom.sources.storage import materialize
 from loanloom.sources.tables import load_extract
 
 
@@ -18,32 +15,6 @@ def borrower_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_accounts(holdings(load_extract(spark, data_dir, RELATIONS)))
 
 
-def group_accounts(pairs: DataFrame) -> DataFrame:
-    """The connected groups of the accounts in distinct ``(person_key, account_key)`` pairs.
-
-    A person is represented by their lowest account, their anchor. Tying their other accounts to
-    it keeps the groups and leaves most accounts, which share nobody, out of the search.
-    """
-    anchors = pairs.groupBy("person_key").agg(F.min("account_key").alias("anchor"))
-    ties = lookup(pairs, anchors, ["person_key"], spread_by="account_key")
-    ties = materialize(ties.selectExpr("account_key AS node", "anchor AS neighbour"), "ties")
-    members = (
-        ties.groupBy("node")
-        .agg(F.expr("count_if(node = neighbour) AS anchored_persons"))
-        .join(connected_components(ties), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    members = materialize(members, "members")
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("group_key"),
-        F.count("*").alias("group_accounts"),
-        F.sum("anchored_persons").alias("group_persons"),
-    )
-    return lookup(members, groups, ["component"], spread_by="node").selectExpr(
-        "node AS account_key", "group_key", "group_accounts", "group_persons"
-    )
-
-
 def delinquency_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared holders separate each loan from the nearest heavily delayed one.
 

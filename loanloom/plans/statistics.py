@@ -26,10 +26,10 @@ SMALLEST_SHARE = 0.0001
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 
-# An account is heavy above this share of all payments. A frequent-items sketch that tracks
-# TRACKED_ACCOUNTS keys errs by less than a quarter of that share, and never underestimates.
-HEAVY_SHARE = 0.002
-TRACKED_ACCOUNTS = 4096
+# Frequent-items sketches that track this many keys err by less than 0.05% of all rows. Listing
+# estimates above 0.15% therefore finds every account above 0.2% and none below 0.1%.
+TRACKED_ACCOUNTS = 8192
+LISTED_SHARE = 0.0015
 
 
 def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,25 +138,24 @@ def approx_monthly_paying_accounts(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts with more than 0.2% of all payments, from one pass that shuffles no keys.
+    """The accounts with more than 0.2% of all payments, found without shuffling the payments.
 
     Accounts just below that share may be listed too. All null keys count as one account.
     """
     payments = load_extract(spark, data_dir, PAYMENTS)
-    # Sketches are merged in two steps, so that no task has to take one from every input split.
+    total_rows = payments.count()
+    # Sketches are merged in groups, so that no task has to take one from every input split.
     sketches = payments.groupBy(F.spark_partition_id() % 256).agg(
-        F.count("*").alias("payment_rows"),
-        F.expr(f"approx_top_k_accumulate(account_key, {TRACKED_ACCOUNTS}) AS sketch"),
-    )
-    merged = sketches.selectExpr(
-        "sum(payment_rows) AS total_rows",
-        f"approx_top_k_combine(sketch, {TRACKED_ACCOUNTS}) AS sketch",
+        F.expr(f"approx_top_k(account_key, {TRACKED_ACCOUNTS}, {TRACKED_ACCOUNTS}) AS frequent")
     )
     return (
-        merged.where("total_rows > 0")
-        .selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {TRACKED_ACCOUNTS}))")
-        .where(F.col("count") > F.col("total_rows") * HEAVY_SHARE)
-        .selectExpr("item AS account_key", "total_rows", "count AS estimated_rows")
+        sketches.select(F.inline("frequent"))
+        .groupBy(F.col("item").alias("account_key"))
+        .agg(
+            F.lit(total_rows).cast("bigint").alias("total_rows"),
+            F.sum("count").alias("estimated_rows"),
+        )
+        .where(F.col("estimated_rows") > total_rows * LISTED_SHARE)
     )
 
 

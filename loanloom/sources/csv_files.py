@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.errors import InputError
@@ -22,7 +22,7 @@ from loanloom.sources.records import type_records
 from loanloom.sources.tables import small_table
 
 _SPLIT = ["file", "block"]
-_SO_FAR = Window.partitionBy(*_SPLIT).orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
+_SO_FAR = "OVER (PARTITION BY file, block ORDER BY line_id ROWS UNBOUNDED PRECEDING)"
 
 
 def read_extract(spark: SparkSession, path: str, extract: Extract) -> DataFrame:
@@ -109,7 +109,7 @@ def _join_broken_records(lines: DataFrame, splits: list[Row], path: str) -> Data
         odd_lines += split.odd_lines
     if odd_lines % 2:
         raise InputError(f"{path} has a quote that is never closed")
-    odd_before = F.col("odd_before") + F.sum("odd_quotes").over(_SO_FAR) - F.col("odd_quotes")
+    odd_before = F.expr(f"odd_before + sum(odd_quotes) {_SO_FAR} - odd_quotes")
     counted = _attach(lines, offsets, "odd_before bigint").withColumn("odd_before", odd_before)
 
     resumed = """IF(odd_before % 2 = 1, concat('"', line), line)"""
@@ -164,6 +164,6 @@ def _number_records(placed: DataFrame, splits: list[Row]) -> DataFrame:
     if all(split.filled == split.last_id - split.first_id + 1 for split in splits if split.filled):
         within_split = F.expr("line_id - first_id + 1")
     else:
-        within_split = F.count("*").over(_SO_FAR)
+        within_split = F.expr(f"row_number() {_SO_FAR}")
     numbered = placed.withColumn("row_ord", F.col("ahead") + within_split)
     return numbered.where("NOT is_header").select("row_ord", "record")
