@@ -39,7 +39,7 @@ def fit_small_runs(features: DataFrame, settings: ForestSettings = ForestSetting
     drawn = features.select("run_id", draw().alias("draw"), *ROW_IDS, *MEASURES, *CATEGORIES, LABEL)
     # Training costs far more per byte than a shuffle, so the partitions must not be merged.
     spark = features.sparkSession
-    partitions = max(sizing.shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    partitions = max(sizing.shuffle_partitions(spark), sizing.cores(spark))
     return drawn.repartition(partitions, "run_id").groupBy("run_id").applyInPandas(fit, MODEL_SCHEMA)
 
 

@@ -27,6 +27,10 @@ def rows_per_task(spark: SparkSession) -> int:
     return max(1, bytes_per_task(spark) // ROW_BYTES)
 
 
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -46,13 +50,15 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def fits_one_wave(rows: DataFrame) -> bool:
+    """Whether one task per core is enough for ``rows``."""
+    spark = rows.sparkSession
+    return estimated_bytes(rows) <= cores(spark) * bytes_per_task(spark)
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Deal a small input over all cores ahead of a step that multiplies or parses its rows.
+    """Deal a small input over all cores ahead of a step that costs much per row.
 
     A large input has enough partitions already and is left alone.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(rows) > cores * bytes_per_task(spark):
-        return rows
-    return rows.repartition(cores, *columns)
+    return rows.repartition(cores(rows.sparkSession), *columns) if fits_one_wave(rows) else rows

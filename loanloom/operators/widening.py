@@ -128,7 +128,10 @@ def join_wide(book: LinkedBook) -> DataFrame:
     hot = joins.hot_keys(loads, "wide_rows")
     if hot is not None:
         return _join_in_slices(book, hot)
-    return _join_sides({**book.sides, "account": sizing.spread(book.account, "account_row")}, book.keys)
+    spark = loads.sparkSession
+    is_small = sizing.fits_one_wave(book.account) and sizing.fits_one_wave(book.payment)
+    partitions = sizing.cores(spark) if is_small else sizing.shuffle_partitions(spark)
+    return _join_sides(book.sides, book.keys, partitions)
 
 
 def feature_table(book: LinkedBook) -> DataFrame:
@@ -136,9 +139,14 @@ def feature_table(book: LinkedBook) -> DataFrame:
     return drop_columns(fill_missing(join_wide(book)), ["delay_days", "scaled_delay"])
 
 
-def _join_sides(sides: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Payments multiply the rows most, so they come last."""
-    wide = sides["account"]
+def _join_sides(sides: dict[str, DataFrame], keys: Sequence[str], partitions: int) -> DataFrame:
+    """Payments multiply the rows most, so they come last.
+
+    The accounts' shuffle is spelled out to fix the number of tasks. Adaptive execution would
+    merge partitions by the size of the inputs, and the output is many times that.
+    """
+    accounts = sides["account"]
+    wide = accounts.repartition(partitions, *joins.null_safe_terms(accounts, keys))
     for side in ("person", "deposit", "payment"):
         wide = joins.join_on(wide, sides[side], keys, "left")
     return wide
@@ -153,12 +161,8 @@ def _join_in_slices(book: LinkedBook, hot: DataFrame) -> DataFrame:
         slices = F.when(F.col("_largest") == side, own).otherwise(joins.all_slices())
         salted = joins.with_slices(rows, hot, book.keys).withColumn(joins.SALT, F.explode(slices))
         sides[side] = salted.drop("_slices", *(() if side == "account" else ("_largest",)))
-
-    # Without this the slices would stay in one task whenever the other sides are broadcast.
-    partitions = sizing.shuffle_partitions(hot.sparkSession)
-    terms = joins.null_safe_terms(sides["account"], keys)
-    sides["account"] = sides["account"].repartition(partitions, *terms)
+    wide = _join_sides(sides, keys, sizing.shuffle_partitions(hot.sparkSession))
 
     # A slice that happens to get no row of the largest side must not pass for an absent side.
     empty_slice = " OR ".join(f"(_largest <=> '{side}' AND {side}_row IS NULL)" for side in SIDES)
-    return _join_sides(sides, keys).where(f"NOT ({empty_slice})").drop("_largest", joins.SALT)
+    return wide.where(f"NOT ({empty_slice})").drop("_largest", joins.SALT)
