@@ -26,14 +26,12 @@ def records(text: str) -> str:
 
 
 def fields(record: str) -> str:
-    """The fields of a record, still quoted, as an array."""
+    """The unquoted fields of a record, as an array. Most records have no quotes and just split."""
     quoted = f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
-    return f"""IF(contains({record}, '"'), {quoted}, split({record}, ',', -1))"""
-
-
-def unquote(field: str) -> str:
-    content = rf"""regexp_replace({field}, r'\A"((?:[^"]++|"")*+)"', '$1')"""
-    return f"""IF(startswith({field}, '"'), replace({content}, '""', '"'), {field})"""
+    content = r"""regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', '$1')"""
+    unquoted = f"""IF(startswith(field, '"'), replace({content}, '""', '"'), field)"""
+    return f"""IF(contains({record}, '"'),
+                  transform({quoted}, field -> {unquoted}), split({record}, ',', -1))"""
 
 
 def first_record(text: str) -> str:
@@ -42,8 +40,8 @@ def first_record(text: str) -> str:
 
 
 def column_names(header: str) -> str:
-    """The unquoted fields of a header line; none for an empty line."""
-    return f"IF({header} = '', array(), transform({fields(header)}, name -> {unquote('name')}))"
+    """The fields of a header line; none for an empty line."""
+    return f"IF({header} = '', array(), {fields(header)})"
 
 
 def ends_in_quotes(line: str) -> str:

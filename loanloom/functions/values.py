@@ -47,14 +47,17 @@ def as_key(field: str) -> str:
     """A number whose exact value is whole and fits 64 bits; otherwise null.
 
     Such a value has at most 19 significant digits, so ``decimal(38, 19)`` holds any candidate
-    exactly. The check as a double keeps absurd exponents away from the decimal cast.
+    exactly. The check as a double keeps absurd exponents away from the decimal cast. All this is
+    for rare spellings and sits in a lambda, outside the generated code, which would otherwise
+    grow too long for the JVM to compile.
     """
-    significant = f"btrim(regexp_replace({field}, r'[eE].*|[^0-9]', ''), '0')"
-    exact = f"try_cast({field} AS decimal(38, 19))"
-    return f"""CASE
-        WHEN {field} IS NULL OR {field} RLIKE r'{_SHORT_INTEGER}' THEN try_cast({field} AS bigint)
-        WHEN {field} NOT RLIKE r'{_NUMBER}' OR length({significant}) > 19 THEN NULL
+    significant = "btrim(regexp_replace(key, r'[eE].*|[^0-9]', ''), '0')"
+    exact = "try_cast(key AS decimal(38, 19))"
+    any_spelling = f"""CASE
+        WHEN key NOT RLIKE r'{_NUMBER}' OR length({significant}) > 19 THEN NULL
         WHEN {significant} = '' THEN 0
-        WHEN abs(try_cast({field} AS double)) NOT BETWEEN 1 AND 1e19 THEN NULL
+        WHEN abs(try_cast(key AS double)) NOT BETWEEN 1 AND 1e19 THEN NULL
         WHEN {exact} % 1 = 0 THEN try_cast({exact} AS bigint)
     END"""
+    return f"""IF({field} IS NULL OR {field} RLIKE r'{_SHORT_INTEGER}', try_cast({field} AS bigint),
+                  transform(array({field}), key -> {any_spelling})[0])"""

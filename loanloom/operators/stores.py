@@ -6,14 +6,16 @@ Batch jobs and streams share these. ``merge(delivery, version)`` reads only what
 
 from __future__ import annotations
 
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.operators.joins import join_on, lookup
 from loanloom.operators.linking import LINK_COLUMNS, attach_account, keep_first
-from loanloom.operators.widening import feature_table, link_book
+from loanloom.operators.widening import as_side, feature_table, link_book
 from loanloom.schemas import ACCOUNTS, EXTRACTS, LABEL, MEASURES, RELATIONS, ROW_IDS, LoanBook
 from loanloom.session import concurrently
 from loanloom.sources.storage import materialize
@@ -97,6 +99,7 @@ class FeatureStore:
             VersionedTable(spark, f"{folder}/{e.table}", f"row_ord bigint, {e.schema}", ["row_ord"])
             for e in EXTRACTS[1:]
         ]
+        _, _, self.payments, _ = self.extracts
         labels = f"account_row bigint, account_key bigint, {LABEL} int"
         self.labels = VersionedTable(spark, f"{folder}/labels", labels, ["account_row"])
         self.features = VersionedTable(spark, f"{folder}/features", _FEATURE_SCHEMA, ROW_IDS)
@@ -104,25 +107,34 @@ class FeatureStore:
     def merge(self, delivery: LoanBook, version: int | None = None) -> DataFrame:
         """Take in new rows of the five extracts; return the feature rows that changed.
 
-        Only touched accounts are joined again: those with new rows, a new link, or a label that
-        flips because the delay bounds moved. A row delivered before is ignored.
+        An account is joined afresh only if it gets new records, deposits or person rows, a new
+        link, or a label that flips because the delay bounds moved. For the many accounts that
+        merely get payments, just those payments are joined. A row delivered before is ignored.
         """
         version = self.features.next_version() if version is None else version
-        _, deposits, payments, persons = concurrently(
-            self.spark,
-            lambda load: load[0].append_new(version, load[1]),
-            zip(self.extracts, delivery[1:]),
-        )
-        relinked = self.links.merge(delivery.relations, version)
+        loads = [
+            partial(self.links.merge, delivery.relations, version),
+            *(partial(t.append_new, version, rows) for t, rows in zip(self.extracts, delivery[1:])),
+        ]
+        arrived = LoanBook(*concurrently(self.spark, call, loads))
         link = materialize(self.links.link.read(version + 1), "link")
         book = link_book(LoanBook(link, *(each.read(version + 1) for each in self.extracts)), link)
         relabelled = self.labels.revise(version, self.labels.read(version), book.account)
 
-        owners = deposits.select("row_ord", "person_key").union(
-            persons.select("row_ord", "person_key")
-        )
-        causes = (relinked, relabelled, payments, attach_account(owners, link))
-        touched = reduce(DataFrame.union, (rows.select("account_key") for rows in causes))
-        touched = materialize(touched.distinct(), "touched")
-        old = lookup(self.features.read(version), touched, book.keys, "semi", ", ".join(ROW_IDS))
-        return self.features.revise(version, old, feature_table(book.restricted_to(touched)))
+        owned = (attach_account(rows, link) for rows in (arrived.deposits, arrived.persons))
+        rebuilt = _account_keys(arrived.relations, relabelled, *owned)
+        touched = _account_keys(rebuilt, arrived.payments)
+        earlier_payments = lookup(self.payments.read(version), rebuilt, book.keys, "semi")
+        payments = as_side(earlier_payments.unionByName(arrived.payments), "payment")
+        new = feature_table(replace(book.restricted_to(touched), payment=payments))
+
+        # Rows without a payment give way as soon as their account gets one.
+        stored, identity = self.features.read(version), ", ".join(ROW_IDS)
+        unpaid = lookup(stored.where("payment_row IS NULL"), touched, book.keys, "semi", identity)
+        paid = lookup(stored.where("payment_row IS NOT NULL"), rebuilt, book.keys, "semi", identity)
+        return self.features.revise(version, unpaid.union(paid), new)
+
+
+def _account_keys(*tables: DataFrame) -> DataFrame:
+    keys = reduce(DataFrame.union, (rows.select("account_key") for rows in tables))
+    return materialize(keys.distinct(), "account-keys")

@@ -43,6 +43,7 @@ from loanloom.schemas import (
     PERSONS,
     ROW_IDS,
 )
+from loanloom.session import concurrently
 from loanloom.sources.storage import materialize, output_folder, write_table
 from loanloom.sources.tables import load_book
 
@@ -161,17 +162,21 @@ def standardized_train_test(
 ) -> DataFrame:
     """Encode, split and standardize the feature rows, using the moments of the train rows only.
 
-    Overwrites ``model_inputs``, which has a partition for each set, and ``preprocessing.json``.
+    Overwrites the tables ``train`` and ``test``, and ``preprocessing.json`` with what was fitted.
     """
     output = output_folder(spark, output)
     book = load_linked(spark, data_dir)
     split = split_features(book)
     preprocessing = Preprocessing.fit(split, book.bounds)
     columns = (*ROW_IDS, LABEL, "indicators", "split_name", *MEASURES)
-    prepared = preprocessing.prepare(split).select(*columns)
-    stored = write_table(prepared, output, "model_inputs", "split_name")
+    rows = preprocessing.prepare(split).select(*columns)
+
+    def write_set(name: str) -> DataFrame:
+        return write_table(rows.where(F.col("split_name") == name), output, name)
+
+    train, test = concurrently(spark, write_set, ("train", "test"))
     preprocessing.save(spark, output)
-    return stored.select(*columns)
+    return train.union(test)
 
 
 def frozen_preprocessing(

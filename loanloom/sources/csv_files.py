@@ -22,6 +22,7 @@ from loanloom.sources.records import type_records
 from loanloom.sources.tables import small_table
 
 _SPLIT = ["file", "block"]
+_RECORD = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
 _SO_FAR = "OVER (PARTITION BY file, block ORDER BY line_id ROWS UNBOUNDED PRECEDING)"
 
 
@@ -38,20 +39,23 @@ def read_extract(spark: SparkSession, path: str, extract: Extract) -> DataFrame:
     if any(split.has_open_quote for split in splits):
         lines = _join_broken_records(lines, splits, path)
         splits = _splits(lines)
-    placed = _place(lines, splits)
-    header = _header(placed, path)
+    starts = _file_starts(splits)
+    header = _header(lines, starts, path)
     require_columns(header, extract.columns, path)
 
+    records = _numbered_records(lines, splits, starts)
     positions = {name: str(header.index(name)) for name in extract.columns}
-    typed = type_records(_number_records(placed, splits), [extract], positions, str(len(header)))
-    message = F.format_string("%s, record %d: %s in %s", F.lit(path), "row_ord", "problem", "record")
+    typed = type_records(records, [extract], positions, str(len(header)))
+    place = F.format_string("%s, record %d: ", F.lit(path), "row_ord")
+    message = F.concat(place, "problem", F.lit(" in "), "record")
     checked = F.when(F.isnull("problem"), F.col("row_ord")).otherwise(F.raise_error(message))
     return typed.select(checked.alias("row_ord"), *extract.columns)
 
 
 def read_book(spark: SparkSession, folder: str, extracts: Sequence[Extract] = EXTRACTS) -> LoanBook:
     """Read and check the five extracts in a folder. Each is parsed once, into a scratch table."""
-    missing = [e.file_name for e in extracts if not storage.exists(spark, f"{folder}/{e.file_name}")]
+    names = [extract.file_name for extract in extracts]
+    missing = [name for name in names if not storage.exists(spark, f"{folder}/{name}")]
     if missing:
         raise InputError(f"{folder} lacks the required files: {', '.join(missing)}")
 
@@ -134,36 +138,40 @@ def _join_broken_records(lines: DataFrame, splits: list[Row], path: str) -> Data
     return storage.materialize(whole.unionByName(joined), "records")
 
 
-def _place(lines: DataFrame, splits: list[Row]) -> DataFrame:
-    """The records, with ``is_header`` and the ``row_ord`` of the record ahead of their split."""
-    offsets, seen_files, records = [], set(), 0
-    for split in splits:
-        if split.filled:
-            has_header = split.file not in seen_files
-            seen_files.add(split.file)
-            records -= has_header
-            offsets.append((split.file, split.block, split.first_id, has_header, records))
-            records += split.filled
-    return (
-        _attach(lines.where("is_filled"), offsets, "first_id bigint, has_header boolean, ahead bigint")
-        .withColumn("is_header", F.expr("has_header AND line_id = first_id"))
-        .withColumn("record", F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"))
-    )
+def _file_starts(splits: list[Row]) -> set[Row]:
+    """Each file's first split that is not blank. Its first line is the header."""
+    return set({split.file: split for split in reversed(splits) if split.filled}.values())
 
 
-def _header(placed: DataFrame, path: str) -> list[str]:
-    headers = placed.where("is_header").selectExpr(csv_text.column_names("record")).distinct()
-    header, *others = [names for (names,) in headers.take(2)] or [[]]
+def _header(lines: DataFrame, starts: set[Row], path: str) -> list[str]:
+    first_lines = [(split.file, split.block, split.first_id) for split in starts]
+    last_id = max((split.first_id for split in starts), default=-1)
+    headers = (
+        _attach(lines.where(F.col("line_id") <= last_id), first_lines, "first_id bigint")
+        .where("line_id = first_id")
+        .selectExpr(_RECORD)
+        .selectExpr(csv_text.column_names("record"))
+    )
+    header, *others = [names for (names,) in headers.distinct().take(2)] or [[]]
     if others:
         raise InputError(f"The files in {path} have different headers")
     return header
 
 
-def _number_records(placed: DataFrame, splits: list[Row]) -> DataFrame:
+def _numbered_records(lines: DataFrame, splits: list[Row], starts: set[Row]) -> DataFrame:
     """Line ids give positions without a shuffle, unless skipped or joined lines left gaps."""
-    if all(split.filled == split.last_id - split.first_id + 1 for split in splits if split.filled):
-        within_split = F.expr("line_id - first_id + 1")
-    else:
-        within_split = F.expr(f"row_number() {_SO_FAR}")
-    numbered = placed.withColumn("row_ord", F.col("ahead") + within_split)
-    return numbered.where("NOT is_header").select("row_ord", "record")
+    splits = [split for split in splits if split.filled]
+    offsets, ahead = [], 0
+    for split in splits:
+        ahead -= split in starts
+        offsets.append((split.file, split.block, split.first_id, split in starts, ahead))
+        ahead += split.filled
+    has_gaps = any(split.filled <= split.last_id - split.first_id for split in splits)
+    within_split = f"row_number() {_SO_FAR}" if has_gaps else "line_id - first_id + 1"
+    return (
+        _attach(lines, offsets, "first_id bigint, has_header boolean, ahead bigint")
+        .where("is_filled")
+        .withColumn("row_ord", F.expr(f"ahead + {within_split}"))
+        .where("NOT (has_header AND line_id = first_id)")
+        .selectExpr("row_ord", _RECORD)
+    )

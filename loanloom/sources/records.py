@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.functions import csv_text, values
 from loanloom.schemas import Extract
 
+_FINDING = "struct<column_name: string, raw_value: string, reason: string>"
+
 
 def required_columns(extracts: Sequence[Extract]) -> list[str]:
     return list(dict.fromkeys(name for extract in extracts for name in extract.columns))
@@ -38,7 +41,6 @@ def type_records(
             f"size(_fields) > {width} AS _too_long",
             *(f"get(_fields, {positions[name]}) AS {name}" for name in names),
         )
-        .selectExpr(*kept, *(f"{csv_text.unquote(name)} AS {name}" for name in names))
         .selectExpr(*kept, *(f"{values.unless_missing(name)} AS _raw_{name}" for name in names))
     )
     typed = raw.selectExpr(
@@ -47,15 +49,15 @@ def type_records(
         *(f"_raw_{name} AS {name}" for name in names if name not in readers),
     )
 
-    findings, reasons = [], []
-    for name, (_, reason) in readers.items():
-        failed = f"{name} IS NULL AND _raw_{name} IS NOT NULL"
-        finding = f"struct('{name}' AS column_name, _raw_{name} AS raw_value, '{reason}' AS reason)"
-        findings.append(f"IF({failed}, array({finding}), array())")
-        reasons.append(f"WHEN {failed} THEN '{reason}'")
-    return typed.selectExpr(
+    findings = ", ".join(
+        f"IF({name} IS NULL AND _raw_{name} IS NOT NULL, ('{name}', _raw_{name}, '{reason}'), NULL)"
+        f"::{_FINDING}"
+        for name, (_, reason) in readers.items()
+    )
+    unreadable = F.expr(f"array_compact(array({findings}))::array<{_FINDING}>")
+    return typed.withColumn("unreadable", unreadable).selectExpr(
         *records.columns,
         *names,
-        f"concat(array(), {', '.join(findings) or 'array()'}) AS unreadable",
-        f"CASE WHEN _too_long THEN 'too_many_fields' {' '.join(reasons)} END AS problem",
+        "unreadable",
+        "IF(_too_long, 'too_many_fields', get(unreadable, 0).reason) AS problem",
     )
