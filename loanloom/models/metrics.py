@@ -1,4 +1,4 @@
-"""Hold-out accuracy and the sentence that reports it."""
+"""Measures of how well scored rows were predicted, and the sentence that reports accuracy."""
 
 from __future__ import annotations
 
@@ -54,6 +54,18 @@ def threshold_curve(scored: DataFrame, step: int = 5) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """The predicted and the observed rate of label 1 in each occupied band of the probability."""
+    band = F.expr(f"int(least(floor(probability * {bands}), {bands - 1}))")
+    return scored.groupBy(band.alias("band")).agg(
+        F.count("*").alias("test_rows"),
+        F.sum(LABEL).alias("test_positives"),
+        F.avg("probability").alias("predicted_rate"),
+        F.avg(LABEL).alias("observed_rate"),
+        F.expr(f"avg(pow(probability - {LABEL}, 2)) AS brier_score"),
+    )
+
+
 def errors_by_group(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows and errors per value of each text column. Only rows with a prediction count as test."""
     groups = (

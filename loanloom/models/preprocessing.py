@@ -16,7 +16,7 @@ from loanloom.operators.encoding import (
 )
 from loanloom.operators.labelling import Bounds
 from loanloom.operators.scaling import Moments, Scaler, fit_scaler, standardize, standardized
-from loanloom.sources import storage
+from loanloom.sources.storage import read_text, write_text
 
 IS_TRAIN = "split_name = 'train'"
 IS_TEST = "split_name = 'test'"
@@ -69,8 +69,8 @@ class Preprocessing:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Overwrite ``<folder>/preprocessing.json``."""
         text = json.dumps(self.to_dict(), indent=2)
-        storage.write_text(spark, f"{folder}/preprocessing.json", text)
+        write_text(spark, f"{folder}/preprocessing.json", text)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Preprocessing:
-        return cls.from_dict(json.loads(storage.read_text(spark, f"{folder}/preprocessing.json")))
+        return cls.from_dict(json.loads(read_text(spark, f"{folder}/preprocessing.json")))

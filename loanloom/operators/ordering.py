@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.operators.joins import join_on, lookup
+from loanloom.operators.joins import join_on
 from loanloom.sources.storage import materialize
 
 PART = "_part"
@@ -87,13 +87,14 @@ def with_ranks(counts: DataFrame, groups: Sequence[str], weight: str) -> DataFra
     """Place the distinct values of a frequency table in their group's sorted order.
 
     ``counts`` has one row per group and ``value``, which occurs ``weight`` times. The value then
-    takes the positions ``rows_below + 1 .. rows_through`` out of ``group_rows``.
+    takes the positions ``rows_below + 1 .. rows_through`` out of ``group_rows``. The groups may
+    be of any size but must be few, such as the columns of a table: their totals are broadcast.
     """
     parts = in_ranges(counts, *groups, "value")
     totals = parts.groupBy(*groups).agg(F.sum(weight).alias("group_rows"))
     ranked = running_sum(parts, groups, ["value"], {"rows_through": weight}).drop(PART)
     ranked = ranked.withColumn("rows_below", F.expr(f"rows_through - {weight}"))
-    return lookup(ranked, materialize(totals, "totals"), groups, spread_by="value")
+    return join_on(ranked, F.broadcast(totals), groups)
 
 
 def holds_position(position: str) -> str:

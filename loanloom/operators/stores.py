@@ -6,7 +6,6 @@ Batch jobs and streams share these. ``merge(delivery, version)`` reads only what
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial, reduce
 from operator import call
 
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loanloom.operators.joins import join_on, lookup
 from loanloom.operators.linking import LINK_COLUMNS, attach_account, keep_first
-from loanloom.operators.widening import as_side, feature_table, link_book
+from loanloom.operators.widening import feature_table, link_book
 from loanloom.schemas import ACCOUNTS, EXTRACTS, LABEL, MEASURES, RELATIONS, ROW_IDS, LoanBook
 from loanloom.session import concurrently
 from loanloom.sources.storage import materialize
@@ -125,8 +124,7 @@ class FeatureStore:
         rebuilt = _account_keys(arrived.relations, relabelled, *owned)
         touched = _account_keys(rebuilt, arrived.payments)
         earlier_payments = lookup(self.payments.read(version), rebuilt, book.keys, "semi")
-        payments = as_side(earlier_payments.unionByName(arrived.payments), "payment")
-        new = feature_table(replace(book.restricted_to(touched), payment=payments))
+        new = feature_table(book.narrowed(touched, earlier_payments.union(arrived.payments)))
 
         # Rows without a payment give way as soon as their account gets one.
         stored, identity = self.features.read(version), ", ".join(ROW_IDS)

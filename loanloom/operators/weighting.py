@@ -9,7 +9,7 @@ their product is.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loanloom.operators.columns import fill_missing
 from loanloom.operators.joins import join_on, lookup, null_safe_terms
 from loanloom.operators.scaling import Moments
-from loanloom.operators.widening import LinkedBook, combinations, fan_out
+from loanloom.operators.widening import SIDES, LinkedBook, combinations, fan_out
 from loanloom.sources.storage import materialize
 
 
@@ -56,7 +56,8 @@ class RowWeights:
 
     def totals(self) -> DataFrame:
         """``wide_rows`` per cohort."""
-        return self._counts.groupBy(*self._cohort).agg(F.expr(f"sum({combinations()}) AS wide_rows"))
+        wide_rows = F.expr(f"sum({combinations()}) AS wide_rows")
+        return self._counts.groupBy(*self._cohort).agg(wide_rows)
 
     def values(self, columns: Sequence[str]) -> DataFrame:
         """Each filled ``value`` of same-typed columns, with ``column_name`` and ``wide_rows``."""
@@ -74,24 +75,24 @@ class RowWeights:
         return grouped.agg(F.sum("wide_rows").alias("wide_rows"))
 
 
-def summarize_accounts(book: LinkedBook, aggregates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per linked account: ``<side>_rows`` and each side's named SQL ``aggregates``.
+def with_summaries(book: LinkedBook, aggregates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The account records, each with its ``wide_rows`` and a summary of every other side.
 
-    Aggregates of a side without rows are null. Every side is reduced before it is shuffled, and
-    the joins reuse the partitioning of the aggregations.
+    A summary is ``<side>_rows`` and the side's named SQL ``aggregates``, which are null if it has
+    no rows. Every side is reduced before it is shuffled, and the summaries are joined to each
+    other in the partitioning that their aggregation left them in.
     """
     terms = [
         term.alias(f"_key_{n}") for n, term in enumerate(null_safe_terms(book.account, book.keys))
     ]
     names = [f"_key_{n}" for n in range(len(terms))]
-    summary = None
-    for side, rows in book.sides.items():
-        wanted = [f"count(*) AS {side}_rows", *aggregates.get(side, ())]
-        if summary is None:
-            wanted += [f"first({key}) AS {key}" for key in book.keys]
-        grouped = rows.groupBy(*terms).agg(*map(F.expr, wanted))
-        summary = grouped if summary is None else summary.join(grouped, names, "left")
-    return summary.drop(*names).fillna(0, [f"{side}_rows" for side in book.sides])
+    summaries = book.account.groupBy(*terms).agg(*(F.first(key).alias(key) for key in book.keys))
+    for side in SIDES[1:]:
+        wanted = (f"count(*) AS {side}_rows", *aggregates.get(side, ()))
+        summary = book.sides[side].groupBy(*terms).agg(*map(F.expr, wanted))
+        summaries = summaries.join(summary, names, "left").fillna({f"{side}_rows": 0})
+    records = lookup(book.account, summaries.drop(*names), book.keys, spread_by="account_row")
+    return records.withColumn("wide_rows", F.expr(combinations("account")))
 
 
 @dataclass(frozen=True)
@@ -108,30 +109,31 @@ def pooled_moments(
 ) -> PooledMoments:
     """Moments of the filled ``columns``, and covariances of ``pairs`` of them.
 
-    By the law of total covariance, a pair's covariance is that of the accounts' means plus the
-    mean covariance inside an account, which is zero for columns of different sides. The means
-    are subtracted in a second pass, so large balances lose no precision.
+    By the law of total covariance, a pair's covariance is that of its means per account record
+    plus the mean covariance within a record's rows, which is zero unless both columns are of the
+    same deposits or payments. The overall means are subtracted in a second pass, so large
+    balances lose no precision.
     """
     pairs = [*((name, name) for name in columns), *pairs]
-    accounts = materialize(_account_moments(book, columns, pairs), "account-moments")
-    totals = accounts.selectExpr(
+    records = materialize(_moments_per_record(book, columns, pairs), "record-moments")
+
+    def stored(name: str, otherwise: str) -> str:
+        return name if name in records.columns else otherwise
+
+    totals = records.selectExpr(
         "sum(wide_rows) AS wide_rows",
         *(
-            f"array({_weighted_mean(f'mean_{name}')}, min(low_{name}), max(high_{name})) AS {name}"
+            f"""array({_weighted_mean(name)}, min({stored(f"low_{name}", name)}),
+                      max({stored(f"high_{name}", name)})) AS {name}"""
             for name in columns
         ),
     ).first()
     if totals.wide_rows is None:
         return PooledMoments(0, {}, {})
 
-    centred = accounts.withColumns(
-        {f"mean_{name}": F.col(f"mean_{name}") - totals[name][0] for name in columns}
-    )
-    products = []
-    for n, (a, b) in enumerate(pairs):
-        within = f"within_{n}" if f"within_{n}" in accounts.columns else "0"
-        products.append(_weighted_mean(f"mean_{a} * mean_{b} + {within}"))
-    covariances = dict(zip(pairs, centred.selectExpr(*products).first()))
+    centred = records.withColumns({name: F.col(name) - totals[name][0] for name in columns})
+    products = (f"{a} * {b} + {stored(f'within_{a}_{b}', '0')}" for a, b in pairs)
+    covariances = dict(zip(pairs, centred.selectExpr(*map(_weighted_mean, products)).first()))
     moments = {}
     for name in columns:
         mean, low, high = totals[name]
@@ -139,23 +141,28 @@ def pooled_moments(
     return PooledMoments(totals.wide_rows, moments, covariances)
 
 
-def _account_moments(
+def _moments_per_record(
     book: LinkedBook, columns: Sequence[str], pairs: Sequence[tuple[str, str]]
 ) -> DataFrame:
-    """Means, extremes and same-side covariances per account; an absent side is one row of zeros."""
+    """Account records with the means, extremes and covariances of their other sides' columns.
+
+    An absent side is one row of zeros.
+    """
+    names_by_side = _by_side(book, columns)
+    records = book.account.select("account_row", *book.keys, *names_by_side.pop("account"))
     aggregates = {}
-    for side, names in _by_side(book, columns).items():
+    for side, names in names_by_side.items():
         aggregates[side] = [
-            f"double({function}(coalesce({name}, 0))) AS {prefix}_{name}"
+            f"{function}(coalesce({name}, 0)) AS {prefix}{name}"
             for name in names
-            for prefix, function in (("mean", "avg"), ("low", "min"), ("high", "max"))
+            for prefix, function in (("", "avg"), ("low_", "min"), ("high_", "max"))
         ] + [
-            f"covar_pop(coalesce({a}, 0), coalesce({b}, 0)) AS within_{n}"
-            for n, (a, b) in enumerate(pairs)
+            f"covar_pop(coalesce({a}, 0), coalesce({b}, 0)) AS within_{a}_{b}"
+            for a, b in pairs
             if a in names and b in names
         ]
-    summary = summarize_accounts(book, aggregates).drop(*book.keys)
-    return summary.fillna(0).withColumn("wide_rows", F.expr(combinations()))
+    summarized = with_summaries(replace(book, account=records), aggregates)
+    return summarized.drop("account_row", *book.keys).fillna(0)
 
 
 def _weighted_mean(value: str) -> str:
@@ -164,5 +171,6 @@ def _weighted_mean(value: str) -> str:
 
 def _by_side(book: LinkedBook, columns: Sequence[str]) -> dict[str, list[str]]:
     return {
-        side: [name for name in columns if name in rows.columns] for side, rows in book.sides.items()
+        side: [name for name in columns if name in rows.columns]
+        for side, rows in book.sides.items()
     }

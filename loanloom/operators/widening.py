@@ -53,16 +53,16 @@ class LinkedBook:
     def sides(self) -> dict[str, DataFrame]:
         return {side: getattr(self, side) for side in SIDES}
 
-    def restricted_to(self, accounts: DataFrame) -> LinkedBook:
-        """The part of the book that belongs to the given distinct ``keys``."""
+    def narrowed(self, accounts: DataFrame, payments: DataFrame) -> LinkedBook:
+        """The book of just the ``accounts``, given as distinct keys, with just these payments."""
         sides = {
-            side: joins.lookup(rows, accounts, self.keys, "semi", f"{side}_row")
-            for side, rows in self.sides.items()
+            side: joins.lookup(self.sides[side], accounts, self.keys, "semi", f"{side}_row")
+            for side in ("account", "deposit", "person")
         }
-        return replace(self, **sides)
+        return replace(self, payment=_as_side(payments, "payment", self.keys), **sides)
 
 
-def as_side(rows: DataFrame, side: str, keys: Sequence[str] = ("account_key",)) -> DataFrame:
+def _as_side(rows: DataFrame, side: str, keys: Sequence[str] = ("account_key",)) -> DataFrame:
     """Reduce deposit, payment or person rows to what the feature table takes from them."""
     return rows.selectExpr(f"row_ord AS {side}_row", *keys, *SIDE_COLUMNS[side])
 
@@ -88,9 +88,9 @@ def link_book(
     keys = (*scope, "account_key")
     return LinkedBook(
         account=accounts.withColumnRenamed("row_ord", "account_row"),
-        deposit=as_side(attach_account(book.deposits, link, scope), "deposit", keys),
-        payment=as_side(book.payments, "payment", keys),
-        person=as_side(attach_account(book.persons, link, scope), "person", keys),
+        deposit=_as_side(attach_account(book.deposits, link, scope), "deposit", keys),
+        payment=_as_side(book.payments, "payment", keys),
+        person=_as_side(attach_account(book.persons, link, scope), "person", keys),
         keys=keys,
         bounds=bounds,
     )

@@ -8,10 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.operators.ordering import holds_position, with_ranks
-from loanloom.operators.weighting import summarize_accounts
-from loanloom.operators.widening import SIDE_COLUMNS, combinations, fan_out
+from loanloom.operators.splitting import stratified_split
+from loanloom.operators.weighting import with_summaries
+from loanloom.operators.widening import SIDE_COLUMNS, SIDES, combinations, fan_out, join_wide
 from loanloom.plans.features import load_linked
-from loanloom.schemas import ACCOUNT_MEASURES, ACCOUNTS, DEPOSITS, PAYMENTS, PERSONS, Extract
+from loanloom.schemas import (
+    ACCOUNT_MEASURES,
+    ACCOUNTS,
+    DEPOSITS,
+    LABEL,
+    PAYMENTS,
+    PERSONS,
+    ROW_IDS,
+    Extract,
+)
 from loanloom.sources.storage import materialize
 from loanloom.sources.tables import load_extract, small_table
 
@@ -23,14 +33,42 @@ def join_fanout_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("wide_share", F.col("wide_rows") / total)
 
 
+def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label, how many test rows belong to a loan that the model also saw in training.
+
+    The forest can recognise those rows instead of predicting them, which flatters its accuracy.
+    """
+    rows = join_wide(load_linked(spark, data_dir)).select(*ROW_IDS, "account_key", LABEL)
+    is_test = "split_name = 'test'"
+    tested = ", ".join(f"count_if({is_test} AND {LABEL} = {label})" for label in (0, 1))
+    return (
+        stratified_split(materialize(rows, "row-ids"))
+        .groupBy("account_key")
+        .agg(F.expr(f"any(NOT {is_test}) AS is_seen"), F.expr(f"array({tested}) AS by_label"))
+        .select("is_seen", F.posexplode("by_label").alias(LABEL, "tested"))
+        .where("tested > 0")
+        .groupBy(LABEL)
+        .agg(
+            F.expr("sum(tested) AS test_rows"),
+            F.expr("sum(IF(is_seen, tested, 0)) AS seen_rows"),
+            F.expr("count(*) AS test_accounts"),
+            F.expr("count_if(is_seen) AS seen_accounts"),
+        )
+        .withColumn("seen_share", F.col("seen_rows") / F.col("test_rows"))
+    )
+
+
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each model column is a filled-in default.
 
     A default stands for a source row that is absent or for a value missing from its row.
     """
-    audited = {**SIDE_COLUMNS, "account": (*ACCOUNT_MEASURES, "scaled_delay")}
-    known = {side: [f"count({name}) AS {name}" for name in names] for side, names in audited.items()}
-    accounts = summarize_accounts(load_linked(spark, data_dir), known)
+    own = (*ACCOUNT_MEASURES, "scaled_delay")
+    audited = {**SIDE_COLUMNS, "account": own}
+    known = {side: [f"count({name}) AS {name}" for name in audited[side]] for side in SIDES[1:]}
+    accounts = with_summaries(load_linked(spark, data_dir), known).withColumns(
+        {"account_rows": F.lit(1), **{name: F.expr(f"int({name} IS NOT NULL)") for name in own}}
+    )
 
     def feature_rows(side: str, source_rows: str) -> str:
         return f"coalesce(sum(({source_rows}) * {combinations(side)}), 0)"

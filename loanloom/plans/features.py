@@ -19,11 +19,11 @@ from loanloom.operators.encoding import (
     has_unseen_level,
     one_hot,
 )
-from loanloom.operators.joins import join_on, lookup
+from loanloom.operators.joins import join_on
 from loanloom.operators.labelling import DELAY_SCALE, DELAY_THRESHOLD, column_bounds, label_delays
 from loanloom.operators.ordering import number_rows
 from loanloom.operators.scaling import reject_infinite
-from loanloom.operators.weighting import RowWeights, pooled_moments, summarize_accounts
+from loanloom.operators.weighting import RowWeights, pooled_moments, with_summaries
 from loanloom.operators.widening import (
     SIDE_COLUMNS,
     LinkedBook,
@@ -107,8 +107,7 @@ def account_level_features(spark: SparkSession, data_dir: str) -> DataFrame:
         for side in ("deposit", "payment")
     }
     aggregates["person"] = [f"min_by({name}, person_row) AS {name}" for name in PERSONS.texts]
-    totals = summarize_accounts(book, aggregates)
-    return fill_missing(lookup(book.account, totals, book.keys, spread_by="account_row")).select(
+    return fill_missing(with_summaries(book, aggregates)).select(
         "account_row",
         "account_key",
         *ACCOUNT_MEASURES,
@@ -224,8 +223,9 @@ def _levels(book: LinkedBook) -> Levels:
 
 def _infinite_measures(book: LinkedBook) -> list[str]:
     extremes = {
-        side: [f"max(abs({name})) AS {name}" for name in names if name in MEASURES]
-        for side, names in SIDE_COLUMNS.items()
+        side: [f"max(abs({name})) AS {name}" for name in SIDE_COLUMNS[side]]
+        for side in ("deposit", "payment")
     }
-    largest = summarize_accounts(book, extremes).groupBy().max(*MEASURES).first()
+    records = with_summaries(book, extremes)
+    largest = records.selectExpr(*(f"max(abs({name}))" for name in MEASURES)).first()
     return [name for name, value in zip(MEASURES, largest) if value == math.inf]

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.periods import DEFAULT_CUTOVER, recorded_before
+from loanloom.operators.divergence import compare_cohorts
 from loanloom.operators.ordering import holds_position, with_ranks
 from loanloom.operators.scaling import reject_infinite
 from loanloom.operators.weighting import PooledMoments, RowWeights, pooled_moments
@@ -19,10 +19,6 @@ from loanloom.sources.tables import load_extract, small_table
 
 PERCENT_POINTS = (1, 5, 25, 50, 75, 95, 99)
 
-# Drift is measured over deciles; a bin's share is raised to this floor so its logarithm exists.
-DRIFT_BINS = 10
-SMALLEST_SHARE = 0.0001
-
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -85,32 +81,27 @@ def feature_drift(spark: SparkSession, data_dir: str, cutover: str = DEFAULT_CUT
     thumb, an index above 0.25 calls for retraining.
     """
     book = load_linked(spark, data_dir, "recorded_at")
-    dated = book.account.withColumn("is_earlier", recorded_before(cutover))
-    weights = RowWeights(replace(book, account=dated), ["is_earlier"])
-    sizes = dict(weights.totals().collect())
-    earlier_rows, newer_rows = sizes.get(True, 0), sizes.get(False, 0)
-    inputs = small_table(
-        spark,
-        [(name, earlier_rows, newer_rows) for name in (*MEASURES, *CATEGORIES)],
-        "column_name string, earlier_rows bigint, newer_rows bigint",
-    )
-    if not (earlier_rows and newer_rows):
-        return inputs.selectExpr("*", "int(NULL) AS bin_count", "double(NULL) AS stability_index")
-
-    deciles_below = f"least(rows_below * {DRIFT_BINS} DIV group_rows, {DRIFT_BINS - 1})"
-    measures = (
-        with_ranks(_by_period(weights.values(MEASURES)), ["column_name"], "earlier")
-        .groupBy("column_name", F.expr(deciles_below).alias("value"))
-        .agg(F.sum("earlier").alias("earlier"), F.sum("newer").alias("newer"))
-    )
-    bins = measures.drop("value").unionByName(_by_period(weights.values(CATEGORIES)).drop("value"))
-    before = F.greatest(F.col("earlier") / earlier_rows, F.lit(SMALLEST_SHARE))
-    after = F.greatest(F.col("newer") / newer_rows, F.lit(SMALLEST_SHARE))
-    drift = bins.groupBy("column_name").agg(
-        F.count("*").cast("int").alias("bin_count"),
-        F.sum((after - before) * F.ln(after / before)).alias("stability_index"),
-    )
-    return inputs.join(drift, "column_name")
+    names = {
+        "base_rows": "earlier_rows",
+        "other_rows": "newer_rows",
+        "divergence": "stability_index",
+    }
+    return compare_cohorts(book, recorded_before(cutover)).withColumnsRenamed(names)
+
+
+def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each input alone tells delayed loans from the others, without training a model.
+
+    Measures are binned at the deciles of the other loans. As a rule of thumb, a value below 0.02
+    is useless, and one above 0.5 should be checked for leaking the label.
+    """
+    names = {
+        "base_rows": "negative_rows",
+        "other_rows": "positive_rows",
+        "divergence": "information_value",
+    }
+    compared = compare_cohorts(load_linked(spark, data_dir), F.col(LABEL) == 0)
+    return compared.withColumnsRenamed(names)
 
 
 def approx_monthly_paying_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,10 +156,3 @@ def _correlation(pooled: PooledMoments, a: str, b: str) -> float | None:
         return None
     correlation = pooled.covariances[a, b] / fits[0].deviation / fits[1].deviation
     return None if math.isnan(correlation) else max(-1.0, min(1.0, correlation))
-
-
-def _by_period(values: DataFrame) -> DataFrame:
-    return values.groupBy("column_name", "value").agg(
-        F.expr("sum(IF(is_earlier, wide_rows, 0)) AS earlier"),
-        F.expr("sum(IF(is_earlier, 0, wide_rows)) AS newer"),
-    )

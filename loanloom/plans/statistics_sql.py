@@ -39,35 +39,45 @@ FROM (SELECT *, unnest([1, 5, 25, 50, 75, 95, 99]) AS percent_point FROM ranked)
 WHERE place = ceil(wide_rows * percent_point / 100)
 """
 
-FEATURE_DRIFT = f"""
-WITH features AS MATERIALIZED ({DATED_FEATURE_ROWS}),
+
+def _divergence(is_base: str, base: str, other: str, figure: str) -> str:
+    return f"""
+WITH features AS MATERIALIZED (SELECT *, {is_base} AS is_base FROM ({DATED_FEATURE_ROWS})),
 inputs AS (
     SELECT unnest([{each("'{0}'")}, 'gender', 'marital_status']) AS column_name,
-           count(*) FILTER (is_earlier) AS earlier_rows,
-           count(*) FILTER (NOT is_earlier) AS newer_rows
+           count(*) FILTER (is_base) AS base_rows,
+           count(*) FILTER (NOT is_base) AS other_rows
     FROM features),
 measures AS (
-    SELECT column_name, x, is_earlier FROM features UNPIVOT (x FOR column_name IN ({each("{0}")}))),
+    SELECT column_name, x, is_base FROM features UNPIVOT (x FOR column_name IN ({each("{0}")}))),
 edges AS (
     SELECT column_name, list(DISTINCT x) AS edges
     FROM (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY x) AS place,
                  count(*) OVER (PARTITION BY column_name) AS n
-          FROM measures WHERE is_earlier)
+          FROM measures WHERE is_base)
     WHERE list_contains([ceil(k * n / 10) FOR k IN range(1, 10)], place)
     GROUP BY column_name),
 binned AS (
-    SELECT column_name, len([edge FOR edge IN edges IF edge < x])::VARCHAR AS bin, is_earlier
+    SELECT column_name, len([edge FOR edge IN edges IF edge < x])::VARCHAR AS bin, is_base
     FROM measures JOIN edges USING (column_name)
     UNION ALL
-    SELECT column_name, bin, is_earlier
+    SELECT column_name, bin, is_base
     FROM features UNPIVOT (bin FOR column_name IN (gender, marital_status))),
 shares AS (
-    SELECT column_name, greatest(count(*) FILTER (is_earlier) / earlier_rows, 0.0001) AS p,
-           greatest(count(*) FILTER (NOT is_earlier) / newer_rows, 0.0001) AS q
-    FROM binned JOIN inputs USING (column_name) WHERE earlier_rows > 0 AND newer_rows > 0
-    GROUP BY column_name, bin, earlier_rows, newer_rows),
-drift AS (
-    SELECT column_name, count(*)::INTEGER AS bin_count, sum((q - p) * ln(q / p)) AS stability_index
+    SELECT column_name, greatest(count(*) FILTER (is_base) / base_rows, 0.0001) AS p,
+           greatest(count(*) FILTER (NOT is_base) / other_rows, 0.0001) AS q
+    FROM binned JOIN inputs USING (column_name) WHERE base_rows > 0 AND other_rows > 0
+    GROUP BY column_name, bin, base_rows, other_rows),
+compared AS (
+    SELECT column_name, count(*)::INTEGER AS bin_count, sum((q - p) * ln(q / p)) AS divergence
     FROM shares GROUP BY column_name)
-SELECT * FROM inputs LEFT JOIN drift USING (column_name)
+SELECT column_name, base_rows AS {base}, other_rows AS {other}, bin_count, divergence AS {figure}
+FROM inputs LEFT JOIN compared USING (column_name)
 """
+
+
+FEATURE_DRIFT = _divergence("is_earlier", "earlier_rows", "newer_rows", "stability_index")
+
+FEATURE_INFORMATION_VALUE = _divergence(
+    "target_variable = 0", "negative_rows", "positive_rows", "information_value"
+)

@@ -21,6 +21,9 @@ from loanloom.sources import storage
 from loanloom.sources.records import type_records
 from loanloom.sources.tables import small_table
 
+# A table with one row per split is broadcast up to this many rows, about 128 TB of text.
+_BROADCAST_SPLITS = 1_000_000
+
 _SPLIT = ["file", "block"]
 _RECORD = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
 _SO_FAR = "OVER (PARTITION BY file, block ORDER BY line_id ROWS UNBOUNDED PRECEDING)"
@@ -98,7 +101,7 @@ def _splits(lines: DataFrame) -> list[Row]:
 
 def _attach(lines: DataFrame, per_split: list[tuple], schema: str) -> DataFrame:
     table = small_table(lines.sparkSession, per_split, f"file string, block bigint, {schema}")
-    return lines.join(F.broadcast(table), _SPLIT)
+    return lines.join(F.broadcast(table) if len(per_split) <= _BROADCAST_SPLITS else table, _SPLIT)
 
 
 def _join_broken_records(lines: DataFrame, splits: list[Row], path: str) -> DataFrame:

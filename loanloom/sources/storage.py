@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SCRATCH_FOLDER = f"loanloom-{uuid.uuid4().hex}"
+_current_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 class FileInfo(NamedTuple):
@@ -78,7 +82,24 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     if not system.exists(location):
         system.mkdirs(location)
         system.deleteOnExit(location)
-    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_current_scope.get() or root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch tables into a new folder, and remove that folder afterwards.
+
+    This keeps an endless stream from filling the storage. DataFrames that read those tables must
+    not be used after the block.
+    """
+    folder = scratch_path(spark, "scope")
+    token = _current_scope.set(folder)
+    try:
+        yield
+    finally:
+        _current_scope.reset(token)
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -86,10 +107,10 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch_path(spark, "output")
 
 
-def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Overwrite the Parquet table ``name`` inside ``folder`` and return the stored rows."""
     path = f"{folder}/{name}"
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

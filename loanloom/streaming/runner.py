@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.schemas import Extract
+from loanloom.sources.storage import scratch_scope
 from loanloom.sources.tables import conform
 
 
@@ -55,9 +56,14 @@ def consume(
     stream: DataFrame, apply: Callable[[DataFrame, int], object], output: str, pace: Pace
 ) -> None:
     """Call ``apply(batch, version)`` for each micro-batch, keeping progress in ``output``."""
+
+    def apply_and_tidy_up(batch: DataFrame, version: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            apply(batch, version)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(apply)
+        stream.writeStream.foreachBatch(apply_and_tidy_up)
         .outputMode("update")
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**trigger)

@@ -15,7 +15,7 @@ from loanloom.models.metrics import accuracy, format_report
 from loanloom.models.preprocessing import IS_TEST
 from loanloom.operators.splitting import stratified_split
 from loanloom.operators.stores import FeatureStore
-from loanloom.operators.widening import LinkedBook, as_side, feature_table
+from loanloom.operators.widening import LinkedBook, feature_table
 from loanloom.plans.features import load_linked, split_features
 from loanloom.schemas import EXTRACTS, LABEL, PAYMENTS, ROW_IDS, LoanBook
 from loanloom.sources.storage import materialize, output_folder
@@ -36,9 +36,8 @@ def stream_payment_scoring(
     """
     output = output_folder(spark, output)
     book = load_linked(spark, data_dir)
-    book = replace(
-        book, deposit=materialize(book.deposit, "deposits"), person=materialize(book.person, "persons")
-    )
+    fixed = {side: materialize(book.sides[side], side) for side in ("deposit", "person")}
+    book = replace(book, **fixed)
     if not DelinquencyModel.is_saved(spark, output):
         DelinquencyModel.fit(split_features(book), book.bounds).save(spark, output)
     model = DelinquencyModel.load(spark, output)
@@ -59,8 +58,7 @@ def stream_payment_scoring(
 
 def score_payments(payments: DataFrame, book: LinkedBook, model: DelinquencyModel) -> DataFrame:
     """Per payment of a linked loan, the mean probability over the feature rows that it forms."""
-    paying = book.restricted_to(payments.select("account_key").distinct())
-    rows = feature_table(replace(paying, payment=as_side(payments, "payment")))
+    rows = feature_table(book.narrowed(payments.select("account_key").distinct(), payments))
     return with_prediction(
         model.score(rows)
         .groupBy("payment_row", "account_key")

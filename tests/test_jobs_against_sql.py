@@ -53,6 +53,7 @@ EXPECTED = {
     statistics.feature_correlations: statistics_sql.FEATURE_CORRELATIONS,
     statistics.approx_feature_quantiles: statistics_sql.FEATURE_QUANTILES,
     statistics.feature_drift: statistics_sql.FEATURE_DRIFT,
+    statistics.feature_information_value: statistics_sql.FEATURE_INFORMATION_VALUE,
     networks.borrower_groups: networks_sql.BORROWER_GROUPS,
     networks.delinquency_distance: networks_sql.DELINQUENCY_DISTANCE,
     uploads.admit_upload_files: uploads_sql.ADMIT_UPLOAD_FILES,

@@ -101,6 +101,10 @@ def test_metrics_on_known_scores(spark):
         metrics.threshold_curve(tested, step=50),
         [(0, 2, 2, 2, 1, 2 / 3, 1, 0.75), (50, 2, 2, 1, 1, 0.5, 0.5, 0.5), (100, 2, 2, 0, 0, None, 0, 0.5)],
     )
+    assert_rows(
+        metrics.calibration(tested),
+        [(0, 1, 0, 0, 0, 0), (5, 2, 1, 0.525, 0.5, (0.25 + 0.3025) / 2), (9, 1, 1, 1, 1, 0)],
+    )
     assert_rows(
         metrics.errors_by_group(scored, ["gender"]).drop("column_name"),
         [("F", 3, 2, 3, 2, 1, 1, 1 / 3), ("M", 1, 0, 1, 0, 0, 0, 1), ("X", 1, 1, 0, 0, 0, 0, None)],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanloom.errors import SplitError
 from loanloom.operators.splitting import can_split, shuffled_keys, stratified_split, train_quotas
-from loanloom.plans import features, features_sql
+from loanloom.plans import audits, features, features_sql
 from loanloom.sources.tables import small_table
 from tests.comparing import assert_rows, sql_rows
 
@@ -78,6 +78,19 @@ def test_the_split_job_covers_every_feature_row_once(spark, odd_dir):
     assert_rows(in_train, train_quotas(Counter(row[-1] for row in expected)).items())
 
 
+def test_the_leakage_audit_counts_test_rows_of_loans_seen_in_training(spark, odd_dir):
+    account_of = {row[0]: row[1] for row in sql_rows(odd_dir, features_sql.RESCALED_DELAY_LABELS)}
+    split = features.stratified_split(spark, odd_dir).collect()
+    seen = {account_of[row.account_row] for row in split if row.split_name == "train"}
+    expected = []
+    for label in (0, 1):
+        tested = [account_of[row.account_row] for row in split if row[-2:] == (label, "test")]
+        leaked = [account for account in tested if account in seen]
+        counts = (len(tested), len(leaked), len(set(tested)), len(set(leaked)))
+        expected.append((label, *counts, len(leaked) / len(tested)))
+    assert_rows(audits.split_leakage_audit(spark, odd_dir), expected)
+
+
 def test_no_rows_cannot_be_split(spark, empty_dir):
     with pytest.raises(SplitError):
         features.stratified_split(spark, empty_dir)

@@ -1,6 +1,5 @@
 from pyspark.sql import functions as F
 
-from loanloom.models.delinquency import DelinquencyModel
 from loanloom.models.forest import ForestSettings, with_prediction
 from loanloom.schemas import LABEL
 from loanloom.streaming.scoring import stream_model_refresh, stream_payment_scoring
