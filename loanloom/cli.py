@@ -28,8 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Train on a folder of the five CSV extracts; save the model and its report."""
-    summary = run_model(_book(spark, arguments), arguments.output, _settings(arguments))
-    print(json.dumps({"computation_ID": arguments.computation_id, "result": summary.first().report}))
+    summary = run_model(_book(spark, arguments), arguments.output, _settings(arguments)).first()
+    print(json.dumps({"computation_ID": arguments.computation_id, "result": summary.report}))
 
 
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:

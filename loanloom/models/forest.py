@@ -99,8 +99,8 @@ class Forest:
         names = [f"_grove_{n}" for n in range(len(self.groves))]
         silent = dict.fromkeys(("rawPredictionCol", "probabilityCol", "predictionCol"), "")
         for grove, name in zip(self.groves, names):
-            outputs = {grove.getParam(key): value for key, value in (silent | {output: name}).items()}
-            rows = grove.transform(rows, outputs)
+            outputs = {**silent, output: name}
+            rows = grove.transform(rows, {grove.getParam(key): outputs[key] for key in outputs})
         return rows, names
 
 

@@ -34,7 +34,9 @@ class SmallForest(NamedTuple):
         return self.value[node].reshape(-1, self.trees).mean(axis=1)
 
 
-def fit_small_forest(features: np.ndarray, labels: np.ndarray, settings: ForestSettings) -> SmallForest:
+def fit_small_forest(
+    features: np.ndarray, labels: np.ndarray, settings: ForestSettings
+) -> SmallForest:
     random = np.random.default_rng(settings.seed)
     size = len(labels)
     draws = random.multinomial(size, np.full(size, 1 / size), settings.trees)

@@ -40,7 +40,8 @@ def fit_small_runs(features: DataFrame, settings: ForestSettings = ForestSetting
     # Training costs far more per byte than a shuffle, so the partitions must not be merged.
     spark = features.sparkSession
     partitions = max(sizing.shuffle_partitions(spark), sizing.cores(spark))
-    return drawn.repartition(partitions, "run_id").groupBy("run_id").applyInPandas(fit, MODEL_SCHEMA)
+    runs = drawn.repartition(partitions, "run_id").groupBy("run_id")
+    return runs.applyInPandas(fit, MODEL_SCHEMA)
 
 
 def score_small_run(saved: Mapping, rows: pd.DataFrame) -> np.ndarray:

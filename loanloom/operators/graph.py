@@ -98,7 +98,8 @@ def nearest_sources(pairs: DataFrame, sources: DataFrame) -> DataFrame:
         holders = materialize(_step(pairs, frontier, "account_key", "person_key"), "holders")
         # The neighbours of a level lie in the level before it, in itself or in the next one.
         known = previous.union(frontier).select("account_key")
-        reached = _step(pairs, holders, "person_key", "account_key").join(known, "account_key", "anti")
+        neighbours = _step(pairs, holders, "person_key", "account_key")
+        reached = neighbours.join(known, "account_key", "anti")
         previous, frontier = frontier, materialize(reached, "frontier")
 
 
@@ -140,16 +141,20 @@ def _search_group(pairs: pa.Table) -> pa.Table:
         holders_of[pair["account_key"]].append(pair["person_key"])
         if pair["nearest_account_key"] is not None:
             reached[pair["account_key"]] = (pair["nearest_account_key"], 0)
-    queue, found = sorted(reached, key=reached.get), []
+    queue = sorted(reached, key=reached.get)
     for account in queue:
         source, hops = reached[account]
         for other in (a for person in holders_of[account] for a in accounts_of.pop(person, ())):
             if other not in reached:
                 reached[other] = (source, hops + 1)
                 queue.append(other)
-                found.append({"account_key": other, "nearest_account_key": source, "hops": hops + 1})
-    keys = {"account_key": pa.int64(), "nearest_account_key": pa.int64()}
-    return pa.Table.from_pylist(found, pa.schema({**keys, "hops": pa.int32()}))
+    found = [
+        {"account_key": account, "nearest_account_key": source, "hops": hops}
+        for account, (source, hops) in reached.items()
+        if hops
+    ]
+    types = {"account_key": pa.int64(), "nearest_account_key": pa.int64(), "hops": pa.int32()}
+    return pa.Table.from_pylist(found, pa.schema(types))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

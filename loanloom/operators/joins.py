@@ -12,7 +12,9 @@ from loanloom.operators import sizing
 SALT = "_salt"
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Null-safe join that returns the key columns once, for sides with few rows per key."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())

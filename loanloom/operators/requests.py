@@ -77,11 +77,11 @@ def release_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
     sessions = (
         stored.where(F.col("file_name").isin(*REQUIRED_FILES))
         .groupBy("session_id", "file_name")
-        .agg(F.min("received_at").alias("first_received_at"))
+        .agg(F.min("received_at").alias("first_at"))
         .groupBy("session_id")
         .agg(
             F.count("*").cast("int").alias("files_present"),
-            F.expr(f"IF(count(*) = {len(REQUIRED_FILES)}, max(first_received_at), NULL) AS ready_at"),
+            F.expr(f"IF(count(*) = {len(REQUIRED_FILES)}, max(first_at), NULL) AS ready_at"),
         )
     )
     return lookup(requests, sessions, ["session_id"], "left", "request_id").selectExpr(

@@ -106,12 +106,9 @@ def fan_out(book: LinkedBook) -> DataFrame:
 
     The keys of all sides are counted in one aggregation, so there is one narrow shuffle.
     """
-    tagged = reduce(
-        DataFrame.unionByName,
-        (rows.selectExpr(*book.keys, f"{n} AS _side") for n, rows in enumerate(book.sides.values())),
-    )
-    counts = tagged.groupBy(*book.keys).agg(
-        *(F.expr(f"count_if(_side = {n}) AS {side}_rows") for n, side in enumerate(SIDES))
+    tagged = [book.sides[side].selectExpr(*book.keys, f"{n} AS _n") for n, side in enumerate(SIDES)]
+    counts = reduce(DataFrame.union, tagged).groupBy(*book.keys).agg(
+        *(F.expr(f"count_if(_n = {n}) AS {side}_rows") for n, side in enumerate(SIDES))
     )
     return counts.where("account_rows > 0").withColumn("wide_rows", F.expr(combinations()))
 

@@ -129,18 +129,16 @@ def input_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts and people with several records, which multiply feature rows, and how they differ."""
-    accounts, persons = (
-        _conflicts(load_extract(spark, data_dir, extract), extract) for extract in (ACCOUNTS, PERSONS)
-    )
-    return accounts.unionByName(persons)
+    """Accounts and people with several records, which multiply feature rows, and what differs."""
+    return _conflicts(spark, data_dir, ACCOUNTS).union(_conflicts(spark, data_dir, PERSONS))
 
 
-def _conflicts(rows: DataFrame, extract: Extract) -> DataFrame:
+def _conflicts(spark: SparkSession, data_dir: str, extract: Extract) -> DataFrame:
     (key,) = extract.keys
     compared = sorted(extract.numbers + extract.texts)
     variants = (
-        rows.where(F.isnotnull(key))
+        load_extract(spark, data_dir, extract)
+        .where(F.isnotnull(key))
         .groupBy(key, *compared)
         .agg(
             F.count("*").alias("records"),

@@ -26,7 +26,8 @@ def upsert_account_records(
     records = load_extract(spark, data_dir, ACCOUNTS, "recorded_at")
     store.merge(records.where(recorded_before(cutover)))
     changes = store.merge(records.where(~recorded_before(cutover)))
-    current = store.accounts.read().join(changes.select("account_key", CHANGE), "account_key", "left")
+    kinds = changes.select("account_key", CHANGE)
+    current = store.accounts.read().join(kinds, "account_key", "left")
     kind = f"coalesce({CHANGE}, 'unchanged') AS change_kind"
     return current.selectExpr("account_key", "row_ord", *ACCOUNTS.numbers, kind)
 

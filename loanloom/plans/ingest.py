@@ -66,9 +66,8 @@ class IngestStore:
         self.spark = spark
         self.tables = {extract: table(extract.table, extract.schema) for extract in EXTRACTS}
         self.quarantine = table("quarantine", "file_name string, reason string, record string")
-        self.ledger = VersionedTable(
-            spark, f"{folder}/files", "file_id bigint, file_name string, is_usable boolean", ["file_id"]
-        )
+        ledger = "file_id bigint, file_name string, is_usable boolean"
+        self.ledger = VersionedTable(spark, f"{folder}/files", ledger, ["file_id"])
 
     def ingest(self, uploads: DataFrame) -> None:
         """Take in the files that the ledger lacks.

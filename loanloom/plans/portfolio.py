@@ -91,11 +91,11 @@ def person_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     relations = load_extract(spark, data_dir, RELATIONS)
     pairs = holdings(relations)
     records = load_extract(spark, data_dir, ACCOUNTS)
-    balances = keep_first(records.select("account_key", "row_ord", "total_balance"), ["account_key"])
+    balances = keep_first(records, ["account_key"]).select("account_key", "total_balance")
     accounts = (
         pairs.groupBy("account_key")
         .agg(F.count("*").alias("holders"))
-        .join(balances.drop("row_ord"), "account_key", "left")
+        .join(balances, "account_key", "left")
         .join(
             build_link(relations).selectExpr("account_key", "person_key AS linked_person"),
             "account_key",

@@ -14,7 +14,7 @@ from loanloom.operators.ordering import holds_position, with_ranks
 from loanloom.operators.scaling import reject_infinite
 from loanloom.operators.weighting import PooledMoments, RowWeights, pooled_moments
 from loanloom.plans.features import load_linked
-from loanloom.schemas import CATEGORIES, LABEL, MEASURES, PAYMENTS
+from loanloom.schemas import LABEL, MEASURES, PAYMENTS
 from loanloom.sources.tables import load_extract, small_table
 
 PERCENT_POINTS = (1, 5, 25, 50, 75, 95, 99)

@@ -101,7 +101,7 @@ class VersionedTable:
         return self.merge(version, difference(self._conform(old), self._conform(new), self.keys))
 
     def merge(self, version: int, changes: DataFrame) -> DataFrame:
-        """Delete the rows whose ``change`` is 'deleted', upsert the others; return them as stored."""
+        """Delete the rows whose ``change`` is 'deleted', upsert the others, and return both."""
         stored = self._commit(version, "merge", self._conform(changes, CHANGE))
         if len(self._parts(version + 1)) > SNAPSHOT_EVERY:
             self.replace(version, self.read(version + 1))

@@ -58,7 +58,8 @@ class Watchlist:
             self.listed.append(version, _heavily_delayed(arrived, bounds))
         else:
             self.listed.replace(version, _heavily_delayed(self.delays.read(version + 1), bounds))
-            self.extremes.replace(version, small_table(self.spark, zip(bounds), "delay_days double"))
+            moved = small_table(self.spark, zip(bounds), self.extremes.schema)
+            self.extremes.replace(version, moved)
 
 
 def _heavily_delayed(delays: DataFrame, bounds: Bounds) -> DataFrame:

@@ -36,8 +36,8 @@ def stream_account_payment_totals(
         "last_paid_at timestamp_ntz",
         ["account_key"],
     )
-    payments = fill_numeric(extract_stream(spark, data_dir, PAYMENTS, pace, paid_at="timestamp_ntz"))
-    totals = payments.groupBy("account_key").agg(
+    stream = extract_stream(spark, data_dir, PAYMENTS, pace, paid_at="timestamp_ntz")
+    totals = fill_numeric(stream).groupBy("account_key").agg(
         F.count("*").alias("payment_rows"),
         *(F.sum(name).alias(name) for name in AMOUNTS),
         F.max("paid_at").alias("last_paid_at"),

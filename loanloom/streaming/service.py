@@ -44,7 +44,9 @@ class UploadFolders:
     """The upload log, and the landing table with the current version and text of each file."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.log = VersionedTable(spark, f"{folder}/log", f"{_UPLOAD}, file_text string", ["file_id"])
+        self.log = VersionedTable(
+            spark, f"{folder}/log", f"{_UPLOAD}, file_text string", ["file_id"]
+        )
         self.landing = VersionedTable(
             spark,
             f"{folder}/landing",

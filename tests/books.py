@@ -156,6 +156,7 @@ def odd_tables(seed):
         rows = [{**row, "row_ord": 3 * n} for n, row in enumerate(rows)]
         return draw.sample(rows, len(rows))
 
+    delays = [None, math.nan, -4.0, 0.0, 56.0, 57.0, 66.0]
     statuses = [None, "married", "Married", "single", "single ", "séparé", "", "it's", "\U0001f600"]
     names = [each.file_name for each in EXTRACTS] * 5
     names += [None, "", "csv", ".csv", "A.CSV", "a.csv", "a.csv ", "notes.", "../up.csv"]
@@ -181,9 +182,7 @@ def odd_tables(seed):
             first=relations((5, 5), (8, None), (None, 20)),
             holder_role=lambda: draw.choice([None, "owner", "guarantor"]),
         ),
-        "loan_accounts": table(
-            ACCOUNTS, 70, delay_days=lambda: draw.choice([None, math.nan, -4.0, 0.0, 56.0, 57.0, 66.0])
-        ),
+        "loan_accounts": table(ACCOUNTS, 70, delay_days=lambda: draw.choice(delays)),
         "deposit_accounts": table(DEPOSITS, 25),
         "loan_payments": table(
             PAYMENTS,

@@ -31,14 +31,18 @@ def read_persons(spark, tmp_path, text):
     ],
     ids=["plain", "blank lines", "quoted line breaks"],
 )
-def test_round_trip_however_the_file_is_split(spark, settings, tmp_path, split_bytes, statuses, ends):
+def test_round_trip_however_the_file_is_split(
+    spark, settings, tmp_path, split_bytes, statuses, ends
+):
     draw = random.Random(3)
     weights = [1 if len(status) > 100 else 30 for status in statuses]
     rows = [(n, draw.randrange(9), *draw.choices(statuses, weights, k=2)) for n in range(1, 300)]
     text = io.StringIO()
     text.write('﻿gender,"extra",marital_status,person_key\r\n')
     for _, key, status, gender in rows:
-        csv.writer(text, lineterminator=draw.choice(ends)).writerow([gender, "?", status, f"{key}.0"])
+        csv.writer(text, lineterminator=draw.choice(ends)).writerow(
+            [gender, "?", status, f"{key}.0"]
+        )
     with settings({"spark.sql.files.maxPartitionBytes": split_bytes}):
         assert_rows(read_persons(spark, tmp_path, text.getvalue()), rows)
 

@@ -33,7 +33,9 @@ def test_null_keys_match_each_other_but_a_null_partner_is_no_link(spark, tmp_pat
 
 @pytest.mark.parametrize("delays", [(5.0, 5.0), (None, math.nan), (-math.inf, 3.0)])
 def test_an_undefined_scale_labels_nothing(spark, tmp_path, delays):
-    labels = features.rescaled_delay_labels(spark, books.write_tables(tmp_path, books.loans(*delays)))
+    labels = features.rescaled_delay_labels(
+        spark, books.write_tables(tmp_path, books.loans(*delays))
+    )
     assert_rows(labels.select("scaled_delay", LABEL), [(None, 0), (None, 0)])
 
 
@@ -118,7 +120,8 @@ def test_standardized_inputs_match_numpy(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize("infinite_loan", [0, 9])
 @pytest.mark.parametrize(
-    "job", [features.standardized_train_test, features.frozen_preprocessing, statistics.feature_moments]
+    "job",
+    [features.standardized_train_test, features.frozen_preprocessing, statistics.feature_moments],
 )
 def test_an_infinite_measure_cannot_be_scaled(spark, tmp_path, job, infinite_loan):
     balances = [-math.inf if n == infinite_loan else n for n in range(10)]

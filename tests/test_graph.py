@@ -31,7 +31,8 @@ def search(pairs, sources):
     reached = {source: (0, source) for source in sources}
     queue = sorted(sources)
     for account in queue:
-        for other in {a for person in holders_of[account] for a in accounts_of[person]} - set(reached):
+        neighbours = {other for person in holders_of[account] for other in accounts_of[person]}
+        for other in neighbours - reached.keys():
             reached[other] = (reached[account][0] + 1, reached[account][1])
             queue.append(other)
     return reached

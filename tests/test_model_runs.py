@@ -32,7 +32,9 @@ def test_an_unreadable_number_fails_the_run_even_on_an_unlinked_row(spark, tmp_p
     files = {**books.WORKED_EXAMPLE}
     files["payment_typed.csv"] += "777,12d,0,0\n"
     with pytest.raises(PySparkException, match="record 8: bad_number"):
-        model_runs.run_from_csv(spark, books.write_files(tmp_path / "in", files), str(tmp_path / "out"))
+        model_runs.run_from_csv(
+            spark, books.write_files(tmp_path / "in", files), str(tmp_path / "out")
+        )
     assert not (tmp_path / "out").exists()
 
 
@@ -54,13 +56,20 @@ def test_the_command_line_trains_scores_lands_and_runs_jobs(spark, tmp_path, cap
 
 def test_results_are_published_once_per_valid_request(spark, small_dir, tmp_path, trained_report):
     published = model_runs.publish_run_results(spark, small_dir, str(tmp_path))
-    bodies = {row["request_id"]: parse_body(row["request_body"]) for row in table_rows(small_dir, "run_requests")}
-    expected = [(n, name, trained_report) for n, (status, name) in bodies.items() if status == "valid"]
+    bodies = {
+        row["request_id"]: parse_body(row["request_body"])
+        for row in table_rows(small_dir, "run_requests")
+    }
+    expected = [
+        (n, name, trained_report) for n, (status, name) in bodies.items() if status == "valid"
+    ]
     assert_rows(published, expected)
 
     again = spark.createDataFrame([*expected, (-1, None, "new")], published.schema)
     assert_rows(publish_results(again, str(tmp_path)), [*expected, (-1, None, "new")])
-    lines = [line for part in tmp_path.glob("results/*.json") for line in part.read_text().splitlines()]
+    lines = [
+        line for part in tmp_path.glob("results/*.json") for line in part.read_text().splitlines()
+    ]
     assert {"request_id": -1, "computation_ID": None, "result": "new"} in map(json.loads, lines)
 
 

@@ -30,12 +30,15 @@ def test_the_default_forest(trained):
     for grove in model.forest.groves:
         assert grove.numFeatures == len(model.preprocessing.feature_names)
         assert grove.getFeatureSubsetStrategy() == str(int(grove.numFeatures**0.5))
-        assert (grove.getImpurity(), grove.getMaxDepth(), grove.getBootstrap()) == ("gini", 30, True)
+        assert (grove.getImpurity(), grove.getMaxDepth()) == ("gini", 30)
+        assert grove.getBootstrap()
     assert len({grove.getSeed() for grove in model.forest.groves}) == len(model.forest.groves)
 
 
 def test_another_partitioning_grows_the_same_forest(spark, small_dir, trained, settings):
-    with settings({"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(
+        {"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    ):
         again = train(LoanBook(*(rows.repartition(5) for rows in load_book(spark, small_dir))))
     assert_rows(probabilities(*again), probabilities(*trained).collect())
 
@@ -57,20 +60,26 @@ def test_a_loaded_model_scores_alike_and_a_torn_save_is_refused(spark, trained,
 def test_reasons_add_up_to_the_predicted_probability(trained):
     model, split = trained
     reasons = explain_scores(model, split, "account_row").toPandas().groupby("account_row")
-    scored = model.score(split).select("account_row", "probability").toPandas().groupby("account_row")
+    scored = model.score(split).toPandas().groupby("account_row")
     assert (reasons.size() == 13).all()
     assert (reasons.wide_rows.first() == scored.size()).all()
     expected = scored.probability.mean()
     np.testing.assert_allclose(reasons.probability.first(), expected, atol=1e-9)
-    np.testing.assert_allclose(reasons.base_rate.first() + reasons.contribution.sum(), expected, atol=1e-9)
+    np.testing.assert_allclose(
+        reasons.base_rate.first() + reasons.contribution.sum(), expected, atol=1e-9
+    )
 
 
 def test_the_only_informative_input_gets_all_the_credit(spark, tmp_path):
     delays = [0, 0, 0, 100] * 15
     tables = books.loans(*delays, overdue_expenses=delays)
-    model, split = train(load_book(spark, books.write_tables(tmp_path, tables)), ForestSettings(trees=30))
+    model, split = train(
+        load_book(spark, books.write_tables(tmp_path, tables)), ForestSettings(trees=30)
+    )
     assert model.forest.tree_count == 30
-    assert_rows(rank_features(spark, model).where("importance > 0"), [(3, "overdue_expenses", 1.0, 1)])
+    assert_rows(
+        rank_features(spark, model).where("importance > 0"), [(3, "overdue_expenses", 1.0, 1)]
+    )
     credited = explain_scores(model, split, "account_row").where("contribution != 0")
     assert_rows(credited.select("column_name").distinct(), [("overdue_expenses",)])
 
@@ -92,14 +101,24 @@ def test_the_report_rounds_ties_to_even(share, text):
 def test_metrics_on_known_scores(spark):
     scored = small_table(
         spark,
-        [("F", 1, 1.0, 1), ("F", 1, 0.5, 0), ("F", 0, 0.55, 1), ("M", 0, 0.0, 0), ("X", 1, None, None)],
+        [
+            ("F", 1, 1.0, 1),
+            ("F", 1, 0.5, 0),
+            ("F", 0, 0.55, 1),
+            ("M", 0, 0.0, 0),
+            ("X", 1, None, None),
+        ],
         f"gender string, {LABEL} int, probability double, prediction int",
     )
     tested = scored.where("prediction IS NOT NULL")
     assert metrics.accuracy(tested) == (4, 2)
     assert_rows(
         metrics.threshold_curve(tested, step=50),
-        [(0, 2, 2, 2, 1, 2 / 3, 1, 0.75), (50, 2, 2, 1, 1, 0.5, 0.5, 0.5), (100, 2, 2, 0, 0, None, 0, 0.5)],
+        [
+            (0, 2, 2, 2, 1, 2 / 3, 1, 0.75),
+            (50, 2, 2, 1, 1, 0.5, 0.5, 0.5),
+            (100, 2, 2, 0, 0, None, 0, 0.5),
+        ],
     )
     assert_rows(
         metrics.calibration(tested),
@@ -113,7 +132,9 @@ def test_metrics_on_known_scores(spark):
 
 def test_the_small_forest_is_as_accurate_as_the_distributed_one(trained):
     model, split = trained
-    rows = model.preprocessing.apply(split).orderBy(*ROW_IDS).select("features", LABEL, "split_name")
+    rows = model.preprocessing.apply(split).orderBy(*ROW_IDS).select(
+        "features", LABEL, "split_name"
+    )
     features, labels, names = map(np.array, zip(*rows.collect()))
     small = fit_small_forest(features[names == "train"], labels[names == "train"], ForestSettings())
     share = np.mean((small.probability(features[names == "test"]) > 0.5) == labels[names == "test"])
@@ -128,7 +149,10 @@ def test_the_small_forest_takes_the_best_gini_cut():
     forest = fit_small_forest(values[:, None], labels, stumps)
 
     def impurity(cut, weights):
-        sides = [(weights[side].sum(), weights[side] @ labels[side]) for side in (values < cut, values > cut)]
+        sides = [
+            (weights[side].sum(), weights[side] @ labels[side])
+            for side in (values < cut, values > cut)
+        ]
         return sum(positive * (total - positive) / total for total, positive in sides if total)
 
     bootstraps = np.random.default_rng(stumps.seed).multinomial(200, np.full(200, 1 / 200), 5)

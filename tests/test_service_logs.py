@@ -18,14 +18,49 @@ NOON = datetime(2024, 1, 1, 12)
 
 # Valid and deliberately broken request bodies, made up for the test.
 BODIES = [
-    *(None, "", " ", "null", "7", '"ID"', "true", "[]", "{}", '[{"ID": 1}]', '{"id": 1}'),
-    *('{"ID": "a"}', '{"ID": ""}', '{"ID": null}', '{"ID": "null"}', '{"ID": false}', '{"ID": -12}'),
-    *('{"ID": 1, "ID": 2}', '{"ID": 1, "ID": null}', '{"ID": null, "ID": "x"}', '{"\\u0049D": 5}'),
-    *(' {\n"meta": {"ID": 1},\t"ID": " Pr\\u00fcf \\"b\\"\\n\\ud83d\\ude00 "}\r\n', '{"x": {"ID": 1}}'),
-    *('{"ID": { "b" : [1, null, "a b"], "a": {} }}', '{"ID": 123456789012345678901234567890123456789012}'),
-    *("{'ID': 1}", "{ID: 1}", '{"ID": NaN}', '{"ID": 01}', '{"ID": 1,}', '{"ID": "a', '{"ID": "a\nb"}'),
-    *('{"ID": 1} x', '{"ID": 1}{"ID": 2}', '{"ID": 1}, 2', '{"ID": 1}]', '{"ID": 1}] [0', "1, 2"),
-    *('{"ID": 1} // c', '{"ID": 1, "x": [tru]}', '{"ID": 1, "x": "\\q"}', '{"ID": +1}', '{"ID": .5}'),
+    None,
+    "",
+    " ",
+    "null",
+    "7",
+    '"ID"',
+    "true",
+    "[]",
+    "{}",
+    '[{"ID": 1}]',
+    '{"id": 1}',
+    '{"ID": "a"}',
+    '{"ID": ""}',
+    '{"ID": null}',
+    '{"ID": "null"}',
+    '{"ID": false}',
+    '{"ID": -12}',
+    '{"ID": 1, "ID": 2}',
+    '{"ID": 1, "ID": null}',
+    '{"ID": null, "ID": "x"}',
+    '{"\\u0049D": 5}',
+    ' {\n"meta": {"ID": 1},\t"ID": " Pr\\u00fcf \\"b\\"\\n\\ud83d\\ude00 "}\r\n',
+    '{"x": {"ID": 1}}',
+    '{"ID": { "b" : [1, null, "a b"], "a": {} }}',
+    '{"ID": 123456789012345678901234567890123456789012}',
+    "{'ID': 1}",
+    "{ID: 1}",
+    '{"ID": NaN}',
+    '{"ID": 01}',
+    '{"ID": 1,}',
+    '{"ID": "a',
+    '{"ID": "a\nb"}',
+    '{"ID": 1} x',
+    '{"ID": 1}{"ID": 2}',
+    '{"ID": 1}, 2',
+    '{"ID": 1}]',
+    '{"ID": 1}] [0',
+    "1, 2",
+    '{"ID": 1} // c',
+    '{"ID": 1, "x": [tru]}',
+    '{"ID": 1, "x": "\\q"}',
+    '{"ID": +1}',
+    '{"ID": .5}',
     '{"note": "' + "ж" * 200_000 + '", "ID": "long"}',
 ]
 

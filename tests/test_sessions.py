@@ -35,10 +35,14 @@ def run_alone(files, folder):
 
 def test_every_request_gets_what_its_files_alone_would_give(spark, medium_dir, tmp_path):
     output = tmp_path / "out"
-    answers = {row.request_id: row for row in session_model_runs(spark, medium_dir, str(output)).collect()}
+    answers = {
+        row.request_id: row for row in session_model_runs(spark, medium_dir, str(output)).collect()
+    }
     models = {row["run_id"]: row for row in pd.read_parquet(output / "models").to_dict("records")}
     files = parsed_files(medium_dir)
-    bodies = {row["request_id"]: row["request_body"] for row in table_rows(medium_dir, "run_requests")}
+    bodies = {
+        row["request_id"]: row["request_body"] for row in table_rows(medium_dir, "run_requests")
+    }
     assert answers.keys() == bodies.keys()
 
     results, correct, majority = {}, 0, 0
@@ -80,7 +84,14 @@ def service_dir(tmp_path):
     noon = datetime(2024, 1, 1, 12)
     files = [(session, *file) for session, texts in sessions.items() for file in texts.items()]
     uploads = [
-        dict(file_id=n, session_id=session, batch_no=1, received_at=noon, file_name=name, file_text=text)
+        dict(
+            file_id=n,
+            session_id=session,
+            batch_no=1,
+            received_at=noon,
+            file_name=name,
+            file_text=text,
+        )
         for n, (session, name, text) in enumerate(files)
     ]
     calls = [*((n, f'{{"ID": {n}}}') for n in sessions), (1, '{"ID": null}'), (1, "{}")]
@@ -88,10 +99,14 @@ def service_dir(tmp_path):
         dict(request_id=n, session_id=session, received_at=noon, request_body=body)
         for n, (session, body) in enumerate(calls, 1)
     ]
-    return books.write_tables(tmp_path / "in", {"upload_files": uploads, "run_requests": requests * 2})
+    return books.write_tables(
+        tmp_path / "in", {"upload_files": uploads, "run_requests": requests * 2}
+    )
 
 
-def test_failures_stay_apart_and_a_large_run_goes_to_the_cluster(spark, service_dir, tmp_path, monkeypatch, cramped):
+def test_failures_stay_apart_and_a_large_run_goes_to_the_cluster(
+    spark, service_dir, tmp_path, monkeypatch, cramped
+):
     monkeypatch.setattr(small_runs, "MAX_CELLS", 1000)
     answers = session_model_runs(spark, service_dir, str(tmp_path))
     assert_rows(
@@ -109,8 +124,11 @@ def test_failures_stay_apart_and_a_large_run_goes_to_the_cluster(spark, service_
     )
     assert list(pd.read_parquet(tmp_path / "models").run_id) == [1]
     assert DelinquencyModel.load(spark, str(tmp_path / "large_models/2")).forest.tree_count == 100
-    lines = [line for part in tmp_path.glob("results/*.json") for line in part.read_text().splitlines()]
-    assert Counter(json.loads(line)["computation_ID"] for line in lines) == {"1": 1, "2": 1, None: 1}
+    lines = [
+        line for part in tmp_path.glob("results/*.json") for line in part.read_text().splitlines()
+    ]
+    published = Counter(json.loads(line)["computation_ID"] for line in lines)
+    assert published == {"1": 1, "2": 1, None: 1}
 
 
 def test_no_requests(spark, empty_dir):

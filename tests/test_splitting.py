@@ -51,7 +51,9 @@ def test_the_column_check_agrees_with_the_quotas(spark):
             return False
 
     sizes = [(rows, positives) for rows in range(13) for positives in range(rows + 1)]
-    checked = small_table(spark, sizes, "n bigint, p bigint").select("*", can_split(F.col("n"), F.col("p")))
+    checked = small_table(spark, sizes, "n bigint, p bigint").select(
+        "*", can_split(F.col("n"), F.col("p"))
+    )
     assert_rows(checked, [(*size, is_accepted(*size)) for size in sizes])
 
 
@@ -61,7 +63,9 @@ def drawn_for_test(rows, seed=42):
 
 
 def test_the_draw_is_exact_and_ignores_partitioning_and_task_size(spark, settings):
-    rows = spark.range(100_001).selectExpr("id", "bigint(NULL) AS other", "int(id % 10 = 3) AS label")
+    rows = spark.range(100_001).selectExpr(
+        "id", "bigint(NULL) AS other", "int(id % 10 = 3) AS label"
+    )
     drawn = drawn_for_test(rows)
     assert Counter(row.label for row in drawn) == {0: 18_001, 1: 2_000}
     assert sum(row.id < 50_000 for row in drawn) == pytest.approx(10_000, rel=0.03)
@@ -72,7 +76,9 @@ def test_the_draw_is_exact_and_ignores_partitioning_and_task_size(spark, setting
 
 def test_the_split_job_covers_every_feature_row_once(spark, odd_dir):
     split = features.stratified_split(spark, odd_dir)
-    expected = [(*row[:4], row[-1]) for row in sql_rows(odd_dir, features_sql.LABELLED_FEATURE_TABLE)]
+    expected = [
+        (*row[:4], row[-1]) for row in sql_rows(odd_dir, features_sql.LABELLED_FEATURE_TABLE)
+    ]
     assert_rows(split.drop("split_name"), expected)
     in_train = split.where("split_name = 'train'").groupBy("target_variable").count()
     assert_rows(in_train, train_quotas(Counter(row[-1] for row in expected)).items())

@@ -11,7 +11,9 @@ from tests.failures import crash_after_first_commit
 
 def batch_scores(trained):
     model, split = trained
-    payments = model.score(split).where("payment_row IS NOT NULL").groupBy("payment_row", "account_key")
+    payments = model.score(split).where("payment_row IS NOT NULL").groupBy(
+        "payment_row", "account_key"
+    )
     means = payments.agg(F.count("*"), F.max(LABEL), F.avg("probability").alias("probability"))
     return with_prediction(means).collect()
 
@@ -40,7 +42,10 @@ def test_each_delivery_is_scored_by_the_version_before_it(spark, tmp_path, monke
     data_dir, output = str(tmp_path / "in"), str(tmp_path / "out")
 
     def deliver(start, stop):
-        rows = {name: [{**rows[n], "row_ord": n} for n in range(start, stop)] for name, rows in tables.items()}
+        rows = {
+            name: [{**rows[n], "row_ord": n} for n in range(start, stop)]
+            for name, rows in tables.items()
+        }
         books.write_tables(data_dir, rows, f"from-{start}")
 
     def refresh():

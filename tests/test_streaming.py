@@ -12,7 +12,9 @@ from tests.comparing import assert_matches_sql
 STREAMS = {
     loans.stream_one_to_one_link: (ONE_TO_ONE_LINK, ["loan_relations"]),
     loans.stream_delinquency_watchlist: (loans_sql.DELINQUENCY_WATCHLIST, ["loan_accounts"]),
-    payments.stream_account_payment_totals: (payments_sql.ACCOUNT_PAYMENT_TOTALS, ["loan_payments"]),
+    payments.stream_account_payment_totals: (
+        payments_sql.ACCOUNT_PAYMENT_TOTALS, ["loan_payments"]
+    ),
     payments.stream_daily_repayments: (payments_sql.DAILY_REPAYMENTS, ["loan_payments"]),
     service.stream_upload_landing: (service_sql.UPLOAD_LANDING, ["upload_files"]),
     service.stream_run_triggers: (service_sql.RUN_TRIGGERS, ["upload_files", "run_requests"]),
@@ -38,7 +40,9 @@ def test_out_of_order_with_a_stop_and_a_crash(spark, tmp_path, monkeypatch, job)
 
     def deliver(*portions):
         for n in portions:
-            books.write_tables(data_dir, {name: tables[name][n::4] for name in streamed}, f"late-{n}")
+            books.write_tables(
+                data_dir, {name: tables[name][n::4] for name in streamed}, f"late-{n}"
+            )
 
     deliver(0)
     assert_matches_sql(job(spark, data_dir, output), data_dir, sql)

@@ -49,7 +49,9 @@ def awkward_dir(tmp_path_factory):
     files = [(each, awkward_text(draw, each)) for each in EXTRACTS for _ in range(60)]
     files += [(PERSONS, text) for text in (None, "", "﻿", "\r\n", '""', ",".join(PERSONS.columns))]
     long_field = 'say ""hello"",\n' * 30_000
-    files.append((PERSONS, f'person_key,marital_status,gender\n1,"{long_field}",F\n' + "2,,M\n" * 9_999))
+    files.append(
+        (PERSONS, f'person_key,marital_status,gender\n1,"{long_field}",F\n' + "2,,M\n" * 9_999)
+    )
     uploads = [
         {
             "file_id": n,
@@ -146,7 +148,9 @@ def test_ingest_accounts_for_every_file(spark, data_dir):
     assert_rows(ingest.ingest_uploaded_tables(spark, data_dir), expected_report(data_dir))
 
 
-def test_ingest_adds_no_record_twice_after_a_stop_or_a_repeat(spark, awkward_dir, tmp_path, monkeypatch):
+def test_ingest_adds_no_record_twice_after_a_stop_or_a_repeat(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     uploads = read_table(spark, awkward_dir, "upload_files")
     store = ingest.IngestStore(spark, str(tmp_path))
     store.ingest(uploads.where("file_id < 100"))

@@ -39,7 +39,9 @@ def test_only_the_difference_is_written(spark, table):
 
 def test_a_half_written_version_is_invisible_and_can_be_redone(spark, table):
     table.upsert(0, small_table(spark, [(1, "a")], SCHEMA))
-    small_table(spark, [(1, "torn"), (9, "torn")], SCHEMA).write.parquet(f"{table.path}/0000000001-merge")
+    small_table(spark, [(1, "torn"), (9, "torn")], SCHEMA).write.parquet(
+        f"{table.path}/0000000001-merge"
+    )
     assert table.next_version() == 1
     assert_rows(table.read(), [(1, "a")])
     for _ in range(2):

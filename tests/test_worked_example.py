@@ -58,7 +58,8 @@ def test_split_and_indicators(linked):
     assert_rows(split.groupBy("split_name", LABEL).count(), sizes)
 
     fitted = Preprocessing.fit(split)
-    assert fitted.feature_names[11:] == ["gender_M", "marital_status_married", "marital_status_single"]
+    indicators = ["gender_M", "marital_status_married", "marital_status_single"]
+    assert fitted.feature_names[11:] == indicators
     vectors = [row.features for row in fitted.apply(split).collect()]
     assert [sum(column) for column in zip(*vectors)][11:] == [4, 8, 2]
 
