@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return edges.selectExpr("node", "neighbour AS component")
     components = merges.pop()
     for leaders in reversed(merges):
-        components = materialize(_replace(leaders, "leader", components, "node"), "components")
+        components = _replace(leaders, "leader", components, spread_by="node")
     return components.withColumnRenamed("leader", "component")
 
 

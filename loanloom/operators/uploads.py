@@ -32,7 +32,7 @@ def admit_files(files: DataFrame, extensions: Sequence[str] = ("csv",)) -> DataF
     return files.withColumn("extension", extension).withColumn("is_admitted", is_admitted)
 
 
-def judge_files(uploads: DataFrame) -> DataFrame:
+def screen_files(uploads: DataFrame) -> DataFrame:
     """Add the call's first unacceptable file as ``rejected_file_id``, and ``is_stored``.
 
     A row without a name stands for a call without files; it is neither stored nor rejected.
@@ -44,13 +44,13 @@ def judge_files(uploads: DataFrame) -> DataFrame:
         .agg(F.min("file_id").alias("rejected_file_id"))
     )
     is_stored = F.expr("is_admitted AND coalesce(file_id < rejected_file_id, true)")
-    judged = lookup(files, rejections, CALL, "left", spread_by="file_id")
-    return judged.select(*uploads.columns, "rejected_file_id", is_stored.alias("is_stored"))
+    screened = lookup(files, rejections, CALL, "left", spread_by="file_id")
+    return screened.select(*uploads.columns, "rejected_file_id", is_stored.alias("is_stored"))
 
 
 def stored_files(uploads: DataFrame) -> DataFrame:
     """The uploads that were stored, whether or not they were replaced later."""
-    return judge_files(uploads).where("is_stored").select(*uploads.columns)
+    return screen_files(uploads).where("is_stored").select(*uploads.columns)
 
 
 def current_files(stored: DataFrame) -> DataFrame:
@@ -60,11 +60,11 @@ def current_files(stored: DataFrame) -> DataFrame:
     )
 
 
-def answer_calls(judged: DataFrame, landed: DataFrame) -> DataFrame:
+def answer_calls(screened: DataFrame, landed: DataFrame) -> DataFrame:
     """The reply to each call, with how many of its files were sent, stored and are still there."""
     current = landed.selectExpr("file_id", "true AS is_current")
     calls = (
-        judged.join(current, "file_id", "left")
+        screened.join(current, "file_id", "left")
         .groupBy(*CALL)
         .agg(
             F.count("file_name").alias("files_sent"),

@@ -116,7 +116,7 @@ def fan_out(book: LinkedBook) -> DataFrame:
 def join_wide(book: LinkedBook) -> DataFrame:
     """Every combination of an account record with its deposits, payments and person records.
 
-    All three joins share one key, so each side is shuffled once. Accounts are judged by the rows
+    All three joins share one key, so each side is shuffled once. Accounts are sized by the rows
     they produce, not by the rows they bring: adaptive execution sees only the latter, and cannot
     split the right side of a left join.
     """

@@ -72,8 +72,8 @@ def link_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = lookup(holders, persons, ["person_key"]).selectExpr(
         "account_key", "row_ord AS account_first", "row_ord = person_first AS account_in_link"
     )
-    judged = lookup(lookup(relations, accounts, ["account_key"]), persons, ["person_key"], "left")
-    return judged.selectExpr(
+    traced = lookup(lookup(relations, accounts, ["account_key"]), persons, ["person_key"], "left")
+    return traced.selectExpr(
         *LINK_COLUMNS,
         """CASE WHEN row_ord > account_first THEN 'account_taken'
                 WHEN row_ord > person_first THEN 'person_taken'
@@ -93,7 +93,7 @@ def link_coverage_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     book = load_book(spark, data_dir)
     link = materialize(build_link(book.relations), "link")
-    judged = []
+    traced = []
     for key, partner in PARTNER.items():
         keys = reduce(
             DataFrame.unionByName,
@@ -106,13 +106,13 @@ def link_coverage_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
         partners = link.selectExpr(key, f"IF({partner} IS NULL, 'null_partner', 'kept') AS fate")
         fates = join_on(book.relations.select(key).distinct(), partners, [key], "left")
         counts = keys.groupBy("table_name", key).count()
-        judged.append(
+        traced.append(
             join_on(counts, fates.fillna({"fate": "lost"}), [key], "left")
             .fillna({"fate": "unknown"})
             .withColumnRenamed(key, "key")
         )
     return (
-        reduce(DataFrame.unionByName, judged)
+        reduce(DataFrame.unionByName, traced)
         .groupBy("table_name")
         .agg(
             F.sum("count").alias("total_rows"),

@@ -74,7 +74,7 @@ by_person AS (
     SELECT *, min(row_ord) FILTER (row_ord = account_first) OVER (PARTITION BY person_key)
               AS person_first
     FROM by_account),
-judged AS (
+traced AS (
     SELECT *, CASE WHEN row_ord <> account_first THEN 'account_taken'
                    WHEN row_ord <> person_first THEN 'person_taken' ELSE 'linked' END AS outcome
     FROM by_person)
@@ -83,7 +83,7 @@ SELECT row_ord, person_key, account_key, outcome,
                     WHEN 'person_taken' THEN person_first END AS winner_row,
        bool_or(outcome = 'linked') OVER (PARTITION BY account_key) AS account_in_link,
        bool_or(outcome = 'linked') OVER (PARTITION BY person_key) AS person_in_link
-FROM judged
+FROM traced
 """
 
 LINK_COMPLETION_ROUNDS = """

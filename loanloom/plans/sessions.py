@@ -48,7 +48,7 @@ def session_model_runs(spark: SparkSession, data_dir: str, output: str | None =
 
     book = LoanBook(*(_run_records(parsed.table(extract), clean_files) for extract in EXTRACTS))
     features = materialize(feature_table(link_book(book, scope=["run_id"])), "features")
-    runs = materialize(_judge_runs(clean_files.select("run_id").distinct(), features), "runs")
+    runs = materialize(_assess_runs(clean_files.select("run_id").distinct(), features), "runs")
     outcomes = runs.join(_train(runs.where("outcome = 'ok'"), features, output), "run_id", "left")
 
     answers = lookup(requests, outcomes, ["run_id"], "left", "request_id").selectExpr(
@@ -85,7 +85,7 @@ def _run_records(records: DataFrame, run_files: DataFrame) -> DataFrame:
     return lookup(ordered, run_files, ["file_id"]).drop("session_id", "file_id")
 
 
-def _judge_runs(runs: DataFrame, features: DataFrame) -> DataFrame:
+def _assess_runs(runs: DataFrame, features: DataFrame) -> DataFrame:
     """Each run's row counts, its ``outcome`` and whether it ``is_small`` enough for one task."""
     largest = f"greatest({', '.join(f'abs({name})' for name in MEASURES)})"
     counts = features.groupBy("run_id").agg(

@@ -10,7 +10,7 @@ from loanloom.operators.uploads import (
     admit_files,
     answer_calls,
     current_files,
-    judge_files,
+    screen_files,
     stored_files,
 )
 from loanloom.sources.storage import materialize, output_folder
@@ -42,15 +42,15 @@ def land_uploads(uploads: DataFrame, landing: VersionedTable) -> DataFrame:
     The decisions use names and ids only. Texts are fetched last, for the files that are newer
     than what has landed before, so landing the same calls again writes nothing.
     """
-    judged = materialize(judge_files(uploads.drop("file_text")), "judged-files")
+    screened = materialize(screen_files(uploads.drop("file_text")), "screened-files")
     landed = landing.read().selectExpr(*FOLDER_ENTRY, "file_id AS landed_id")
     newer = (
-        current_files(judged.where("is_stored"))
+        current_files(screened.where("is_stored"))
         .join(landed, list(FOLDER_ENTRY), "left")
         .where("landed_id IS NULL OR file_id > landed_id")
     )
     landing.upsert(landing.next_version(), uploads.join(newer.select("file_id"), "file_id", "semi"))
-    return answer_calls(judged, landing.read())
+    return answer_calls(screened, landing.read())
 
 
 def parse_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:

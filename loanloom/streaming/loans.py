@@ -50,7 +50,7 @@ class Watchlist:
         )
 
     def merge(self, accounts: DataFrame, version: int) -> None:
-        """While the bounds hold, only the new records are judged; once they move, all are."""
+        """While the bounds hold, only the new records are labelled; once they move, all are."""
         arrived = self.delays.append(version, attach_person(accounts, self.link))
         extremes = self.extremes.read(version)
         bounds = column_bounds(extremes.union(arrived.select("delay_days")))

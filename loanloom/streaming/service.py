@@ -1,7 +1,7 @@
 """Upload folders and run requests, kept current as the service logs arrive.
 
 The files of one call can come in different micro-batches, and an unacceptable name that comes
-late takes back the files sent after it. So the logs are stored, and every micro-batch judges the
+late takes back the files sent after it. So the logs are stored, and every micro-batch works out the
 sessions that it touches afresh.
 """
 

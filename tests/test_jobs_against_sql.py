@@ -1,6 +1,6 @@
 """Every job that SQL can state, compared with DuckDB on ordinary, odd and empty tables."""
 
-import pytest
+from concurrent.futures import ThreadPoolExecutor
 
 from loanloom.plans import (
     audits,
@@ -64,19 +64,27 @@ EXPECTED = {
     incremental.incremental_feature_refresh: incremental_sql.INCREMENTAL_FEATURE_REFRESH,
 }
 
-each_job = pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 
+def check_all_jobs(spark, data_dir, subtests):
+    """The jobs are mostly waiting on tables this small, so several run at a time."""
 
-@each_job
-def test_on_ordinary_tables(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), small_dir, EXPECTED[job])
+    def check(job):
+        assert_matches_sql(job(spark, data_dir), data_dir, EXPECTED[job])
 
+    with ThreadPoolExecutor(6) as pool:
+        outcomes = {job: pool.submit(check, job) for job in reversed(EXPECTED)}
+    for job, outcome in outcomes.items():
+        with subtests.test(job.__name__):
+            outcome.result()
 
-@each_job
-def test_on_odd_tables_with_hot_keys_salted(spark, odd_dir, cramped, job):
-    assert_matches_sql(job(spark, odd_dir), odd_dir, EXPECTED[job])
 
+def test_on_ordinary_tables(spark, small_dir, subtests):
+    check_all_jobs(spark, small_dir, subtests)
 
-@each_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, EXPECTED[job])
+
+def test_on_odd_tables_with_hot_keys_salted(spark, odd_dir, cramped, subtests):
+    check_all_jobs(spark, odd_dir, subtests)
+
+
+def test_on_empty_tables(spark, empty_dir, subtests):
+    check_all_jobs(spark, empty_dir, subtests)

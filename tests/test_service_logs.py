@@ -109,8 +109,8 @@ def test_admitted_names(spark, tmp_path):
     good = ["a.csv", "B.CSV", "e.tar.csv", "_d.csv", ".csv"]
     bad = ["", "csv", "c.txt", "a.csv.gz", "a.csv ", "a.", None]
     files = [upload(n, 1, name) for n, name in enumerate(good + bad)]
-    judged = admit_upload_files(spark, books.write_tables(tmp_path, {"upload_files": files}))
-    assert_rows(judged.select("file_name", "is_admitted"), [(n, n in good) for n in good + bad])
+    screened = admit_upload_files(spark, books.write_tables(tmp_path, {"upload_files": files}))
+    assert_rows(screened.select("file_name", "is_admitted"), [(n, n in good) for n in good + bad])
 
 
 def test_landing_replaces_files_and_ignores_repeats(spark, tmp_path):
