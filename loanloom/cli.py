@@ -90,5 +90,6 @@ def _parser() -> argparse.ArgumentParser:
     for trainer in (run, resume):
         for name, default in vars(ForestSettings()).items():
             option = f"--{name.replace('_', '-')}"
-            trainer.add_argument(option, type=int, default=default, help=f"default: {default}")
+            explanation = f"default: {default or 'by the size of the data'}"
+            trainer.add_argument(option, type=int, default=default, help=explanation)
     return parser

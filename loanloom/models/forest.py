@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import random
 from collections.abc import Sequence
@@ -18,8 +19,14 @@ from loanloom.schemas import LABEL, ROW_IDS
 from loanloom.session import concurrently
 from loanloom.sources.storage import shared_folder
 
+log = logging.getLogger(__name__)
+
 TREES_PER_GROVE = 25
-ROWS_PER_PARTITION = 100_000
+
+# Pure trees grow with the data, yet every scoring task has to hold the forest. Beyond this many
+# train rows a tree is therefore kept to MAX_LEAVES leaves, while still learning from all rows.
+FULLY_GROWN_ROWS = 1_000_000
+MAX_LEAVES = 10_000
 
 # Declaring both classes keeps probabilities two long even if only one label occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -29,16 +36,21 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 class ForestSettings:
     """Bootstrapped Gini trees that try the rounded-down square root of the features per split.
 
-    By default they grow until they are pure, up to MLlib's greatest depth. Such trees grow with
-    the data and must fit in memory; ``min_leaf_rows`` or ``max_depth`` limits their size.
+    They grow until they are pure, up to MLlib's greatest depth. Unless ``min_leaf_rows`` is set,
+    leaves get larger once there are more than ``FULLY_GROWN_ROWS`` train rows.
     """
 
     trees: int = 100
     max_depth: int = 30
     max_bins: int = 64
-    min_leaf_rows: int = 1
+    min_leaf_rows: int | None = None
     seed: int = 42
 
+    def leaf_rows(self, train_rows: int) -> int:
+        """The fewest rows that a leaf may hold."""
+        automatic = 1 if train_rows <= FULLY_GROWN_ROWS else math.ceil(train_rows / MAX_LEAVES)
+        return self.min_leaf_rows or automatic
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -118,7 +130,11 @@ def fit_forest(
     spark = train.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    partitions = max(2, math.ceil(train.count() / ROWS_PER_PARTITION))
+    train_rows = train.count()
+    if (leaf_rows := settings.leaf_rows(train_rows)) > 1:
+        log.info("Training on %d rows with at least %d in each leaf", train_rows, leaf_rows)
+    # Every partition sends a histogram per node, so partitions grow in size as fast as in number.
+    partitions = max(2, math.ceil(math.sqrt(train_rows / 50_000)))
     examples = (
         train.repartition(partitions, *id_columns)
         .sortWithinPartitions(*id_columns)
@@ -136,7 +152,7 @@ def fit_forest(
             numTrees=len(range(n, settings.trees, groves)),
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
-            minInstancesPerNode=settings.min_leaf_rows,
+            minInstancesPerNode=leaf_rows,
             featureSubsetStrategy=str(math.isqrt(feature_count)),
             impurity="gini",
             seed=seeds.getrandbits(62),

@@ -39,6 +39,7 @@ def fit_small_forest(
 ) -> SmallForest:
     random = np.random.default_rng(settings.seed)
     size = len(labels)
+    leaf_rows = settings.leaf_rows(size)
     draws = random.multinomial(size, np.full(size, 1 / size), settings.trees)
     # One entry per tree and drawn row, kept sorted by the node of the current level that it is in.
     node, row = np.nonzero(draws)
@@ -51,7 +52,7 @@ def fit_small_forest(
         mixed = ((positive > 0) & (positive < total))[node]
         if mixed.any() and len(levels) < settings.max_depth:
             entries = (node[mixed], features[row[mixed]], labels[row[mixed]], weight[mixed])
-            split, feature[split], threshold[split] = _best_splits(*entries, settings, random)
+            split, feature[split], threshold[split] = _best_splits(*entries, leaf_rows, random)
         grown += len(total)
         first_child = 2 * (np.cumsum(feature >= 0) - 1)
         left = np.where(feature >= 0, grown + first_child, -1)
@@ -64,7 +65,7 @@ def fit_small_forest(
     return SmallForest(settings.trees, *map(np.concatenate, zip(*levels)))
 
 
-def _best_splits(node, features, labels, weight, settings, random):
+def _best_splits(node, features, labels, weight, leaf_rows, random):
     """The nodes that can be split, each with the feature and threshold of lowest Gini impurity."""
     nodes, starts, slot = np.unique(node, return_index=True, return_inverse=True)
     varies = np.maximum.reduceat(features, starts) > np.minimum.reduceat(features, starts)
@@ -80,7 +81,7 @@ def _best_splits(node, features, labels, weight, settings, random):
         values = values[order]
         left = np.cumsum(tallies[order], axis=0) - (np.cumsum(totals, axis=0) - totals)[slot]
         right = totals[slot] - left
-        is_allowed = np.minimum(left[:-1, 0], right[:-1, 0]) >= settings.min_leaf_rows
+        is_allowed = np.minimum(left[:-1, 0], right[:-1, 0]) >= leaf_rows
         cuts = np.flatnonzero(is_allowed & (values[:-1] < values[1:]))
         impurity = _weighted_gini(left[cuts]) + _weighted_gini(right[cuts])
 

@@ -6,7 +6,7 @@ Everything follows from ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # About the size of one feature row in memory.
 ROW_BYTES = 256
@@ -56,7 +56,7 @@ def fits_one_wave(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= cores(spark) * bytes_per_task(spark)
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
+def spread(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """Deal a small input over all cores ahead of a step that costs much per row.
 
     A large input has enough partitions already and is left alone.

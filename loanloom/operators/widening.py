@@ -62,11 +62,6 @@ class LinkedBook:
         return replace(self, payment=_as_side(payments, "payment", self.keys), **sides)
 
 
-def _as_side(rows: DataFrame, side: str, keys: Sequence[str] = ("account_key",)) -> DataFrame:
-    """Reduce deposit, payment or person rows to what the feature table takes from them."""
-    return rows.selectExpr(f"row_ord AS {side}_row", *keys, *SIDE_COLUMNS[side])
-
-
 def link_book(
     book: LoanBook,
     link: DataFrame | None = None,
@@ -102,15 +97,8 @@ def combinations(*without: str) -> str:
 
 
 def fan_out(book: LinkedBook) -> DataFrame:
-    """Per linked account: ``<side>_rows`` for each side and the ``wide_rows`` they multiply to.
-
-    The keys of all sides are counted in one aggregation, so there is one narrow shuffle.
-    """
-    tagged = [book.sides[side].selectExpr(*book.keys, f"{n} AS _n") for n, side in enumerate(SIDES)]
-    counts = reduce(DataFrame.union, tagged).groupBy(*book.keys).agg(
-        *(F.expr(f"count_if(_n = {n}) AS {side}_rows") for n, side in enumerate(SIDES))
-    )
-    return counts.where("account_rows > 0").withColumn("wide_rows", F.expr(combinations()))
+    """Per linked account: ``<side>_rows`` for each side and the ``wide_rows`` they multiply to."""
+    return _rows_per_key(book).where("account_rows > 0")
 
 
 def join_wide(book: LinkedBook) -> DataFrame:
@@ -121,7 +109,8 @@ def join_wide(book: LinkedBook) -> DataFrame:
     split the right side of a left join.
     """
     sizes = ", ".join(f"named_struct('size', {side}_rows, 'side', '{side}')" for side in SIDES)
-    loads = fan_out(book).selectExpr(*book.keys, "wide_rows", f"greatest({sizes}).side AS _largest")
+    largest = f"IF(account_rows = 0, 'unlinked', greatest({sizes}).side) AS _largest"
+    loads = _rows_per_key(book).selectExpr(*book.keys, "wide_rows", largest)
     hot = joins.hot_keys(loads, "wide_rows")
     if hot is not None:
         return _join_in_slices(book, hot)
@@ -136,6 +125,18 @@ def feature_table(book: LinkedBook) -> DataFrame:
     return drop_columns(fill_missing(join_wide(book)), ["delay_days", "scaled_delay"])
 
 
+def _rows_per_key(book: LinkedBook) -> DataFrame:
+    """The keys of all sides are counted in one aggregation, so there is one narrow shuffle."""
+    tagged = [book.sides[side].selectExpr(*book.keys, f"{n} AS _n") for n, side in enumerate(SIDES)]
+    counts = (F.expr(f"count_if(_n = {n}) AS {side}_rows") for n, side in enumerate(SIDES))
+    per_key = reduce(DataFrame.union, tagged).groupBy(*book.keys).agg(*counts)
+    return per_key.withColumn("wide_rows", F.expr(combinations()))
+
+
+def _as_side(rows: DataFrame, side: str, keys: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(f"row_ord AS {side}_row", *keys, *SIDE_COLUMNS[side])
+
+
 def _join_sides(sides: dict[str, DataFrame], keys: Sequence[str], partitions: int) -> DataFrame:
     """Payments multiply the rows most, so they come last.
 
@@ -150,13 +151,17 @@ def _join_sides(sides: dict[str, DataFrame], keys: Sequence[str], partitions: in
 
 
 def _join_in_slices(book: LinkedBook, hot: DataFrame) -> DataFrame:
-    """Cut the largest side of each hot account into slices and copy its other sides to each."""
+    """Cut the largest side of each hot account into slices and copy its other sides to each.
+
+    A hot key without an account record would join nothing, so its rows are not shuffled at all.
+    """
     keys = [*book.keys, joins.SALT]
     sides = {}
     for side, rows in book.sides.items():
         own = F.array(joins.own_slice(f"{side}_row"))
         slices = F.when(F.col("_largest") == side, own).otherwise(joins.all_slices())
-        salted = joins.with_slices(rows, hot, book.keys).withColumn(joins.SALT, F.explode(slices))
+        marked = joins.with_slices(rows, hot, book.keys).where("NOT _largest <=> 'unlinked'")
+        salted = marked.withColumn(joins.SALT, F.explode(slices))
         sides[side] = salted.drop("_slices", *(() if side == "account" else ("_largest",)))
     wide = _join_sides(sides, keys, sizing.shuffle_partitions(hot.sparkSession))
 

@@ -79,7 +79,7 @@ class IngestStore:
         loads = [(table, parsed.table(extract)) for extract, table in self.tables.items()]
         loads.append((self.quarantine, parsed.quarantine()))
         concurrently(self.spark, lambda load: load[0].append(version, load[1]), loads)
-        self.ledger.append(version, parsed.files)
+        self.ledger.append(version, parsed.files())
 
     def report(self) -> DataFrame:
         """Per file, its status and how many records and null cells the stored tables hold."""

@@ -14,22 +14,20 @@ from loanloom.sources.records import required_columns, type_records
 from loanloom.sources.storage import materialize
 
 FILE_COLUMNS = ("session_id", "file_id", "file_name")
-QUARANTINE = "quarantine"
+
+# A long file is dealt out to tasks in runs of this many records.
+_RUN_LENGTH = 4096
 
 
 def with_headers(uploads: DataFrame, extracts: Sequence[Extract] = EXTRACTS) -> DataFrame:
     """The uploads named like one of ``extracts``, with their ``header`` and ``required`` names."""
     required = " ".join(f"WHEN '{each.file_name}' THEN array{each.columns}" for each in extracts)
     files = uploads.where(F.col("file_name").isin([each.file_name for each in extracts]))
-    return (
-        spread(files.select(*FILE_COLUMNS, "file_text"), "file_id")
-        .selectExpr("*", f"{csv_text.first_record('file_text')} AS header")
-        .selectExpr(
-            *FILE_COLUMNS,
-            "file_text",
-            f"{csv_text.column_names('header')} AS header",
-            f"CASE file_name {required} END AS required",
-        )
+    return files.withColumn("header", F.expr(csv_text.first_record("file_text"))).selectExpr(
+        *FILE_COLUMNS,
+        "file_text",
+        f"{csv_text.column_names('header')} AS header",
+        f"CASE file_name {required} END AS required",
     )
 
 
@@ -49,70 +47,79 @@ def check_headers(uploads: DataFrame) -> DataFrame:
 
 
 def read_records(uploads: DataFrame, extracts: Sequence[Extract] = EXTRACTS) -> DataFrame:
-    """One typed row per record, numbered by ``record_no``; see ``type_records`` for the rest.
-
-    Names are bound to positions once per file. The records are then read where the text lies,
-    without a shuffle.
-    """
-    names = required_columns(extracts)
-    positions = (
-        f"IF(array_contains(required, '{name}'), int(array_position(header, '{name}')), 0) - 1"
-        f" AS _at_{name}"
-        for name in names
-    )
-    files = with_headers(uploads, extracts).selectExpr(
-        *FILE_COLUMNS,
-        "file_text",
-        "size(header) AS _width",
-        "size(array_except(required, header)) = 0 AS is_usable",
-        *positions,
-    )
-    records = (
-        files.selectExpr("*", f"posexplode({csv_text.records('file_text')}) AS (record_no, record)")
-        .drop("file_text")
-        .where("record_no > 0")
-        .withColumn("record_no", F.col("record_no").cast("bigint"))
-    )
-    typed = type_records(records, extracts, {name: f"_at_{name}" for name in names}, "_width")
-    return typed.drop("_width", *(f"_at_{name}" for name in names))
+    """One typed row per record, numbered by ``record_no``; see ``type_records`` for the rest."""
+    return _headers_and_records(uploads, extracts).where("record_no > 0")
 
 
 class ParsedUploads:
-    """Uploaded extracts read once and sorted into five typed tables and a quarantine.
+    """Uploaded extracts read in one pass and sorted into five typed tables and a quarantine.
 
     A record is set aside if it has surplus fields or an unreadable key or number, or if its file
     lacks a required column.
     """
 
     def __init__(self, uploads: DataFrame):
-        tables = " ".join(f"WHEN '{each.file_name}' THEN '{each.table}'" for each in EXTRACTS)
-        records = (
-            read_records(uploads)
+        tables = " ".join(f"WHEN file_name = '{e.file_name}' THEN '{e.table}'" for e in EXTRACTS)
+        rows = (
+            _headers_and_records(uploads, EXTRACTS)
             .withColumn("reason", F.expr("IF(is_usable, problem, 'missing_columns')"))
             .selectExpr(
                 *FILE_COLUMNS,
+                "is_usable",
                 "record_no",
                 *required_columns(EXTRACTS),
                 "reason",
                 "IF(reason IS NULL, NULL, record) AS record",
-                f"IF(reason IS NULL, CASE file_name {tables} END, '{QUARANTINE}') AS destination",
+                f"""CASE WHEN record_no = 0 THEN 'files' WHEN reason IS NOT NULL THEN 'quarantine'
+                         {tables} END AS destination""",
             )
         )
-        self.files = check_headers(uploads).select("file_id", "file_name", "is_usable")
-        self._records = materialize(records, "records", "destination")
+        self._rows = materialize(rows, "records", "destination")
+
+    def files(self) -> DataFrame:
+        return self._bound_for("files").select("file_id", "file_name", "is_usable")
 
     def table(self, extract: Extract) -> DataFrame:
-        return self._bound_for(extract.table).select(
-            "session_id", "file_id", "record_no", *extract.columns
-        )
+        records = self._bound_for(extract.table)
+        return records.select("session_id", "file_id", "record_no", *extract.columns)
 
     def quarantine(self) -> DataFrame:
-        return self._bound_for(QUARANTINE).select(*FILE_COLUMNS, "record_no", "reason", "record")
+        return self._bound_for("quarantine").select(*FILE_COLUMNS, "record_no", "reason", "record")
 
     def faulty_files(self) -> DataFrame:
         """The ``file_id`` of every file that lacks a column or has a record in quarantine."""
-        unusable = self.files.where("NOT is_usable").select("file_id")
+        unusable = self.files().where("NOT is_usable").select("file_id")
         return unusable.union(self.quarantine().select("file_id")).distinct()
 
     def _bound_for(self, destination: str) -> DataFrame:
-        return self._records.where(F.col("destination") == destination)
+        return self._rows.where(F.col("destination") == destination)
+
+
+def _headers_and_records(uploads: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
+    """The typed records, and a record 0 for every file, even an empty one.
+
+    Names are bound to positions once per file. A large log is then read where it lies, without a
+    shuffle; in a small one a single file may be much of the work, so its records are dealt out.
+    """
+    names = required_columns(extracts)
+    positions = (
+        f"IF(array_contains(required, '{name}'), int(array_position(header, '{name}')), 0) - 1"
+        f" AS _at_{name}"
+        for name in names
+    )
+    files = with_headers(spread(uploads, "file_id"), extracts).selectExpr(
+        *FILE_COLUMNS,
+        "file_text",
+        "size(header) AS _width",
+        "size(array_except(required, header)) = 0 AS is_usable",
+        *positions,
+    )
+    exploded = f"posexplode_outer({csv_text.records('file_text')}) AS (record_no, record)"
+    records = (
+        files.selectExpr("*", exploded)
+        .drop("file_text")
+        .withColumn("record_no", F.expr("bigint(coalesce(record_no, 0))"))
+    )
+    records = spread(records, "file_id", F.expr(f"record_no DIV {_RUN_LENGTH}"))
+    typed = type_records(records, extracts, {name: f"_at_{name}" for name in names}, "_width")
+    return typed.drop("_width", *(f"_at_{name}" for name in names))

@@ -1,7 +1,5 @@
 """The forest has no exact expected result, so it is held to its invariants and to held-out rows."""
 
-from dataclasses import replace
-
 import numpy as np
 import pytest
 
@@ -84,6 +82,15 @@ def test_the_only_informative_input_gets_all_the_credit(spark, tmp_path):
     assert_rows(credited.select("column_name").distinct(), [("overdue_expenses",)])
 
 
+def test_the_forest_stops_growing_with_very_large_data(trained, monkeypatch):
+    monkeypatch.setattr("loanloom.models.forest.FULLY_GROWN_ROWS", 1000)
+    monkeypatch.setattr("loanloom.models.forest.MAX_LEAVES", 8)
+    full, split = trained
+    bounded = DelinquencyModel.fit_behind(full.preprocessing, split, ForestSettings(trees=5))
+    assert all(1 < tree.numNodes <= 15 for tree in bounded.forest.groves[0].trees)
+    assert full.forest.groves[0].totalNumNodes > 25 * 15
+
+
 def test_without_delayed_loans_every_probability_is_zero(spark, tmp_path):
     tables = books.loans(*[5] * 6, total_balance=range(6))
     model, split = train(load_book(spark, books.write_tables(tmp_path, tables)))
@@ -173,5 +180,5 @@ def test_small_trees_grow_until_pure_or_unsplittable():
     assert len(alike.left) == 100
     assert alike.probability(np.ones((1, 3))) == pytest.approx(0.5, abs=0.05)
 
-    coarse = fit_small_forest(features, labels, replace(ForestSettings(), min_leaf_rows=80))
+    coarse = fit_small_forest(features, labels, ForestSettings(min_leaf_rows=80))
     assert len(coarse.left) == 300
