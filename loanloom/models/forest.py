@@ -1,4 +1,11 @@
-"""The random forest, trained by MLlib across the cluster."""
+"""The random forest, trained by MLlib across the cluster.
+
+The classification trees are grown with MLlib's regression learner. For a 0/1 label the variance is
+half the Gini impurity and a leaf's mean is its probability, so the splits and votes are the same.
+The classification learner would go on to merge all neighbouring leaves of the same majority, which
+for a rare label throws away most of what the trees know about risk below one half. It also sends
+the whole forest along with every scoring task, where the regression model is broadcast once.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +16,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +35,6 @@ TREES_PER_GROVE = 25
 FULLY_GROWN_ROWS = 1_000_000
 MAX_LEAVES = 10_000
 
-# Declaring both classes keeps probabilities two long even if only one label occurs.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -60,7 +64,7 @@ class Forest:
     thread. Groves are trained, saved and loaded side by side, which fills those gaps.
     """
 
-    groves: Sequence[RandomForestClassificationModel]
+    groves: Sequence[RandomForestRegressionModel]
 
     @property
     def tree_count(self) -> int:
@@ -68,11 +72,11 @@ class Forest:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """From ``features``, add the trees' mean ``probability`` of label 1 and ``prediction``."""
-        voted, votes = self._transform(rows, "rawPredictionCol")
-        total = sum(vector_to_array(name)[1] for name in votes)
-        return with_prediction(
-            voted.select(*rows.columns, (total / self.tree_count).alias("probability"))
-        )
+        voted, means = self._transform(rows, "predictionCol")
+        votes = sum(F.col(name) * grove.getNumTrees for name, grove in zip(means, self.groves))
+        # Rounding keeps a tied vote from slipping over one half.
+        probability = F.round(votes / self.tree_count, 12).alias("probability")
+        return with_prediction(voted.select(*rows.columns, probability))
 
     def leaves(self, rows: DataFrame) -> DataFrame:
         """Add ``leaves``: for each tree in turn, the row's leaf, counted from the left."""
@@ -97,8 +101,8 @@ class Forest:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, grove_ids: Sequence[str]) -> Forest:
-        def load(n: int) -> RandomForestClassificationModel:
-            return RandomForestClassificationModel.read().session(spark).load(grove_path(folder, n))
+        def load(n: int) -> RandomForestRegressionModel:
+            return RandomForestRegressionModel.read().session(spark).load(grove_path(folder, n))
 
         groves = concurrently(spark, load, range(len(grove_ids)))
         if [grove.uid for grove in groves] != list(grove_ids):
@@ -109,10 +113,8 @@ class Forest:
         """Run every grove with only the named output switched on."""
         rows = rows.withColumn("_vector", _vector())
         names = [f"_grove_{n}" for n in range(len(self.groves))]
-        silent = dict.fromkeys(("rawPredictionCol", "probabilityCol", "predictionCol"), "")
         for grove, name in zip(self.groves, names):
-            outputs = {**silent, output: name}
-            rows = grove.transform(rows, {grove.getParam(key): outputs[key] for key in outputs})
+            rows = grove.transform(rows, {grove.predictionCol: "", grove.getParam(output): name})
         return rows, names
 
 
@@ -139,7 +141,7 @@ def fit_forest(
         train.repartition(partitions, *id_columns)
         .sortWithinPartitions(*id_columns)
         .select(
-            F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
+            F.col(LABEL).cast("double").alias("label"),
             _vector().alias("_vector", metadata={"ml_attr": {"num_attrs": feature_count}}),
         )
         .persist()
@@ -147,14 +149,13 @@ def fit_forest(
     groves = math.ceil(settings.trees / TREES_PER_GROVE)
     seeds = random.Random(settings.seed)
     learners = [
-        RandomForestClassifier(
+        RandomForestRegressor(
             featuresCol="_vector",
             numTrees=len(range(n, settings.trees, groves)),
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
             minInstancesPerNode=leaf_rows,
             featureSubsetStrategy=str(math.isqrt(feature_count)),
-            impurity="gini",
             seed=seeds.getrandbits(62),
             cacheNodeIds=True,
         )

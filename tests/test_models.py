@@ -1,6 +1,7 @@
 """The forest has no exact expected result, so it is held to its invariants and to held-out rows."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from loanloom.errors import InputError
@@ -28,11 +29,28 @@ def test_the_default_forest(trained):
     for grove in model.forest.groves:
         assert grove.numFeatures == len(model.preprocessing.feature_names)
         assert grove.getFeatureSubsetStrategy() == str(int(grove.numFeatures**0.5))
-        assert (grove.getImpurity(), grove.getMaxDepth()) == ("gini", 30)
+        assert grove.getMaxDepth() == 30
         assert grove.getBootstrap()
     assert len({grove.getSeed() for grove in model.forest.groves}) == len(model.forest.groves)
 
 
+def test_every_split_is_scored_by_its_decrease_in_gini_impurity(spark, trained, tmp_path):
+    trained[0].save(spark, str(tmp_path))
+    saved = pd.read_parquet(tmp_path / "model/grove-0/data")
+    nodes = {(tree, node["id"]): node for tree, node in zip(saved.treeID, saved.nodeData)}
+
+    def weighted_gini(node):
+        rows, positives, _ = node["impurityStats"]
+        assert node["prediction"] == pytest.approx(positives / rows)
+        return 2 * positives * (rows - positives) / rows
+
+    for (tree, _), node in nodes.items():
+        if node["leftChild"] >= 0:
+            children = (nodes[tree, node[side]] for side in ("leftChild", "rightChild"))
+            decrease = weighted_gini(node) - sum(map(weighted_gini, children))
+            assert 2 * node["gain"] * node["impurityStats"][0] == pytest.approx(decrease, abs=1e-9)
+
+
 def test_another_partitioning_grows_the_same_forest(spark, small_dir, trained, settings):
     with settings(
         {"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
