@@ -21,7 +21,8 @@ FROM features
 FEATURE_CORRELATIONS = _WITH_FEATURES + "UNION ALL".join(
     f"""
 SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS wide_rows,
-       IF(min({a}) < max({a}) AND min({b}) < max({b}), corr({a}, {b}), NULL) AS correlation
+       IF(min({a}) < max({a}) AND min({b}) < max({b}) AND bool_and(isfinite({a} + {b})),
+          corr({a}, {b}), NULL) AS correlation
 FROM features
 """
     for a, b in combinations(sorted((*MEASURES, LABEL)), 2)

@@ -113,7 +113,9 @@ def write_tables(folder, tables, part="part-0"):
         rows = [{"row_ord": n, **row} for n, row in enumerate(tables.get(name, ()), 1)]
         path = Path(folder) / f"{name}.parquet"
         path.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(rows, schema), path / f"{part}.parquet")
+        # A running stream must not see the file before it is complete.
+        pq.write_table(pa.Table.from_pylist(rows, schema), path / "_writing")
+        (path / "_writing").replace(path / f"{part}.parquet")
     return str(folder)
 
 

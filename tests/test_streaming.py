@@ -1,12 +1,16 @@
 """Streams must reach the batch result whatever the order, the portions and the failures."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+
 import pytest
 
 from loanloom.plans.links_sql import ONE_TO_ONE_LINK
 from loanloom.streaming import loans, loans_sql, payments, payments_sql, service, service_sql
 from loanloom.streaming.runner import Pace
 from tests import books
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.failures import crash_after_first_commit
 
 # Each job with its expected result and the tables that it reads as streams.
@@ -52,3 +56,39 @@ def test_out_of_order_with_a_stop_and_a_crash(spark, tmp_path, monkeypatch, job)
         job(spark, data_dir, output)
     deliver(2, 3)
     assert_matches_sql(job(spark, data_dir, output, Pace(files_per_batch=1)), data_dir, sql)
+
+
+def test_a_polling_job_revises_its_list_while_it_runs(spark, tmp_path):
+    tables = books.loans(0, 70, 700)
+    *first, outlier = tables["loan_accounts"]
+    data_dir = books.write_tables(tmp_path, {**tables, "loan_accounts": first})
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="1 second")
+        job = pool.submit(loans.stream_delinquency_watchlist, spark, data_dir, pace=pace)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            books.write_tables(data_dir, {"loan_accounts": [{**outlier, "row_ord": 3}]}, "late")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(job.result(), [(3, 2, 2, 700, 210)])
+
+
+def test_a_correction_empties_a_day_and_leaves_no_trace_of_a_huge_amount(spark, tmp_path):
+    def payment(row_ord, ref, day, amount):
+        paid_at = datetime(2024, 1, day)
+        return dict(row_ord=row_ord, payment_ref=ref, paid_at=paid_at, capital_amount=amount)
+
+    data_dir, output = str(tmp_path / "in"), str(tmp_path / "out")
+    deliveries = {
+        "first": [payment(7, "a", 1, 1e300), payment(8, "b", 1, 0.25), payment(9, "c", 2, 5)],
+        "second": [payment(1, "a", 3, 1), payment(2, "c", 3, 2), payment(10, "b", 4, 9)],
+    }
+    for name, rows in deliveries.items():
+        books.write_tables(data_dir, {"loan_payments": rows}, name)
+        days = payments.stream_daily_repayments(spark, data_dir, output)
+    totals = days.selectExpr("day(paid_on)", "payment_rows", "capital_amount")
+    assert_rows(totals, [(1, 1, 0.25), (3, 2, 3)])
