@@ -19,7 +19,7 @@ from loanloom.operators.splitting import draw, train_quotas
 from loanloom.schemas import CATEGORIES, LABEL, MEASURES, ROW_IDS
 
 # The largest feature matrix, in rows times features, that is given to one task.
-MAX_CELLS = 500_000
+MAX_CELLS = 250_000
 
 MODEL_SCHEMA = (
     "run_id bigint, test_rows bigint, accuracy double, report string, preprocessing string, "
