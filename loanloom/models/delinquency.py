@@ -58,7 +58,7 @@ class DelinquencyModel:
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
-        return storage.exists(spark, _description_path(folder))
+        return any(file.size for file in storage.find(spark, _description_path(folder)))
 
 
 def _description_path(folder: str) -> str:

@@ -52,7 +52,8 @@ def fit_small_forest(
         mixed = ((positive > 0) & (positive < total))[node]
         if mixed.any() and len(levels) < settings.max_depth:
             entries = (node[mixed], features[row[mixed]], labels[row[mixed]], weight[mixed])
-            split, feature[split], threshold[split] = _best_splits(*entries, leaf_rows, random)
+            split, by_feature, at_value = _best_splits(*entries, leaf_rows, random)
+            feature[split], threshold[split] = by_feature, at_value
         grown += len(total)
         first_child = 2 * (np.cumsum(feature >= 0) - 1)
         left = np.where(feature >= 0, grown + first_child, -1)
@@ -65,34 +66,55 @@ def fit_small_forest(
     return SmallForest(settings.trees, *map(np.concatenate, zip(*levels)))
 
 
-def _best_splits(node, features, labels, weight, leaf_rows, random):
+def _best_splits(
+    node: np.ndarray,
+    features: np.ndarray,
+    labels: np.ndarray,
+    weight: np.ndarray,
+    leaf_rows: int,
+    random: np.random.Generator,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The nodes that can be split, each with the feature and threshold of lowest Gini impurity."""
-    nodes, starts, slot = np.unique(node, return_index=True, return_inverse=True)
+    nodes, starts, group = np.unique(node, return_index=True, return_inverse=True)
+    # Each node tries a few features at random, taking those that vary within it first.
     varies = np.maximum.reduceat(features, starts) > np.minimum.reduceat(features, starts)
     tried = np.argsort(random.random(varies.shape) - varies)[:, : math.isqrt(features.shape[1])]
     tallies = np.column_stack([np.ones_like(weight), weight, weight * labels])
-    totals = np.add.reduceat(tallies, starts)
-
-    lowest = np.full(len(nodes), np.inf)
-    feature, threshold = np.zeros(len(nodes), int), np.zeros(len(nodes))
-    for candidate in tried.T:
-        values = features[np.arange(len(node)), candidate[slot]].astype(float)
-        order = np.lexsort((values, slot))
-        values = values[order]
-        left = np.cumsum(tallies[order], axis=0) - (np.cumsum(totals, axis=0) - totals)[slot]
-        right = totals[slot] - left
-        is_allowed = np.minimum(left[:-1, 0], right[:-1, 0]) >= leaf_rows
-        cuts = np.flatnonzero(is_allowed & (values[:-1] < values[1:]))
-        impurity = _weighted_gini(left[cuts]) + _weighted_gini(right[cuts])
-
-        ranked = np.lexsort((impurity, slot[cuts]))
-        best = ranked[np.unique(slot[cuts][ranked], return_index=True)[1]]
-        best = best[impurity[best] < lowest[slot[cuts[best]]]]
-        cut, improved = cuts[best], slot[cuts[best]]
-        lowest[improved], feature[improved] = impurity[best], candidate[improved]
-        threshold[improved] = (values[cut] + values[cut + 1]) / 2
-    found = np.isfinite(lowest)
-    return nodes[found], feature[found], threshold[found]
+
+    entries = np.arange(len(node))
+    cuts = [
+        _best_cuts(group, features[entries, each[group]], tallies, leaf_rows) for each in tried.T
+    ]
+    impurity, threshold = (np.column_stack(columns) for columns in zip(*cuts))
+    found = np.flatnonzero(np.isfinite(impurity).any(axis=1))
+    best = impurity[found].argmin(axis=1)
+    return nodes[found], tried[found, best], threshold[found, best]
+
+
+def _best_cuts(
+    group: np.ndarray, values: np.ndarray, tallies: np.ndarray, leaf_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per group, the lowest impurity of a cut through its values, or infinity, and its threshold.
+
+    ``tallies`` has three columns: rows, their weight, and the weight of those labelled 1.
+    """
+    order = np.lexsort((values, group))
+    values = values[order].astype(float)
+    totals = np.column_stack([np.bincount(group, column) for column in tallies.T])
+    left = np.cumsum(tallies[order], axis=0) - (np.cumsum(totals, axis=0) - totals)[group]
+    right = totals[group] - left
+
+    is_large_enough = np.minimum(left[:-1, 0], right[:-1, 0]) >= leaf_rows
+    cuts = np.flatnonzero(is_large_enough & (values[:-1] < values[1:]))
+    scores = _weighted_gini(left[cuts]) + _weighted_gini(right[cuts])
+    ranked = np.lexsort((scores, group[cuts]))
+    groups, firsts = np.unique(group[cuts][ranked], return_index=True)
+    best = ranked[firsts]
+
+    impurity, threshold = np.full(len(totals), np.inf), np.zeros(len(totals))
+    impurity[groups] = scores[best]
+    threshold[groups] = (values[cuts[best]] + values[cuts[best] + 1]) / 2
+    return impurity, threshold
 
 
 def _weighted_gini(tallies: np.ndarray) -> np.ndarray:

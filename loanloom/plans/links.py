@@ -17,7 +17,7 @@ from loanloom.operators.linking import (
 )
 from loanloom.schemas import ACCOUNTS, DEPOSITS, EXTRACTS, PAYMENTS, PERSONS, RELATIONS, Extract
 from loanloom.sources.storage import materialize
-from loanloom.sources.tables import load_book, load_extract, small_table
+from loanloom.sources.tables import load_book, load_extract
 
 PARTNER = {"account_key": "person_key", "person_key": "account_key"}
 
@@ -93,37 +93,36 @@ def link_coverage_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     book = load_book(spark, data_dir)
     link = materialize(build_link(book.relations), "link")
-    traced = []
-    for key, partner in PARTNER.items():
-        keys = reduce(
-            DataFrame.unionByName,
-            (
-                rows.select(F.lit(extract.table).alias("table_name"), key)
-                for extract, rows in zip(EXTRACTS, book)
-                if extract.keys == (key,)
-            ),
-        )
-        partners = link.selectExpr(key, f"IF({partner} IS NULL, 'null_partner', 'kept') AS fate")
-        fates = join_on(book.relations.select(key).distinct(), partners, [key], "left")
-        counts = keys.groupBy("table_name", key).count()
-        traced.append(
-            join_on(counts, fates.fillna({"fate": "lost"}), [key], "left")
-            .fillna({"fate": "unknown"})
-            .withColumnRenamed(key, "key")
-        )
-    return (
-        reduce(DataFrame.unionByName, traced)
-        .groupBy("table_name")
-        .agg(
-            F.sum("count").alias("total_rows"),
-            *(
-                F.expr(f"sum(IF(fate = '{fate}', count, 0)) AS {fate}_rows")
-                for fate in ("kept", "null_partner", "lost", "unknown")
-            ),
-            F.expr("sum(IF(key IS NULL, count, 0)) AS null_key_rows"),
-        )
-        .join(_table_names(spark), "table_name", "right")
-        .fillna(0)
+    coverage = (
+        _coverage(rows, extract, book.relations, link)
+        for extract, rows in zip(EXTRACTS, book)
+        if extract is not RELATIONS
+    )
+    return reduce(DataFrame.union, coverage)
+
+
+def _coverage(
+    rows: DataFrame, extract: Extract, relations: DataFrame, link: DataFrame
+) -> DataFrame:
+    (key,) = extract.keys
+    linked = link.selectExpr(key, f"IF({PARTNER[key]} IS NULL, 'null_partner', 'kept') AS fate")
+    related = relations.select(key).distinct()
+    known = join_on(related, linked, [key], "left").fillna({"fate": "lost"})
+    counts = rows.groupBy(key).agg(F.count("*").alias("key_rows"))
+    conditions = {
+        "total_rows": "true",
+        "kept_rows": "fate = 'kept'",
+        "null_partner_rows": "fate = 'null_partner'",
+        "lost_rows": "fate = 'lost'",
+        "unknown_rows": "fate IS NULL",
+        "null_key_rows": f"{key} IS NULL",
+    }
+    return join_on(counts, known, [key], "left").selectExpr(
+        f"'{extract.table}' AS table_name",
+        *(
+            f"coalesce(sum(key_rows) FILTER (WHERE {condition}), 0) AS {name}"
+            for name, condition in conditions.items()
+        ),
     )
 
 
@@ -132,8 +131,3 @@ def _linked(spark: SparkSession, data_dir: str, extract: Extract) -> DataFrame:
     rows = load_extract(spark, data_dir, extract)
     linked = attach_key(rows, one_to_one_link(spark, data_dir), key, PARTNER[key])
     return linked.select("row_ord", key, PARTNER[key], *extract.numbers, *extract.texts)
-
-
-def _table_names(spark: SparkSession) -> DataFrame:
-    names = [(extract.table,) for extract in EXTRACTS if extract is not RELATIONS]
-    return small_table(spark, names, "table_name string")

@@ -30,7 +30,10 @@ _MARKER = "_COMMITTED"
 class _Part(NamedTuple):
     version: int
     kind: str
-    path: str
+
+    @property
+    def folder(self) -> str:
+        return f"{self.version:010d}-{self.kind}"
 
 
 def difference(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,16 +71,7 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version."""
-        parts = self._parts(before)
-        if not parts:
-            blanks = (f"NULL AS {name}" for name in self.columns)
-            return self._conform(self.spark.range(0).selectExpr(*blanks)).limit(0)
-        base, *later = parts
-        if all(part.kind == "append" for part in later):
-            return self._load(*(part.path for part in parts)).drop(CHANGE)
-        changes = self._latest(later)
-        untouched = join_on(self._load(base.path), changes.select(*self.keys), self.keys, "anti")
-        return untouched.unionByName(changes.where(f"NOT {CHANGE} <=> 'deleted'")).drop(CHANGE)
+        return self._resolve(self._parts(before))
 
     def append(self, version: int, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are new, and return them as stored."""
@@ -103,41 +97,54 @@ class VersionedTable:
     def merge(self, version: int, changes: DataFrame) -> DataFrame:
         """Delete the rows whose ``change`` is 'deleted', upsert the others, and return both."""
         stored = self._commit(version, "merge", self._conform(changes, CHANGE))
-        if len(self._parts(version + 1)) > SNAPSHOT_EVERY:
-            self.replace(version, self.read(version + 1))
+        parts = [*self._parts(version), _Part(version, "merge")]
+        if len(parts) > SNAPSHOT_EVERY:
+            self.replace(version, self._resolve(parts))
         return stored
 
     def _commit(self, version: int, kind: str, rows: DataFrame) -> DataFrame:
-        name = f"{version:010d}-{kind}"
-        stored = storage.write_table(rows, self.path, name)
-        storage.write_text(self.spark, f"{self.path}/{name}/{_MARKER}", "")
-        return self._load(f"{self.path}/{name}").select(*stored.columns)
+        part = _Part(version, kind)
+        storage.write_table(rows, self.path, part.folder)
+        storage.write_text(self.spark, f"{self.path}/{part.folder}/{_MARKER}", "")
+        return self._load(part).select(*rows.columns)
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The committed folders from the newest snapshot on, oldest first."""
         parts: list[_Part] = []
         for marker in storage.find(self.spark, f"{self.path}/*/{_MARKER}"):
-            path = marker.path.removesuffix(f"/{_MARKER}")
-            version, kind = path.rpartition("/")[2].split("-")
-            if before is None or int(version) < before:
-                part = _Part(int(version), kind, path)
+            version, kind = marker.path.split("/")[-2].split("-")
+            part = _Part(int(version), kind)
+            if before is None or part.version < before:
                 parts = [part] if kind == "snapshot" else [*parts, part]
         return parts
 
+    def _resolve(self, parts: Sequence[_Part]) -> DataFrame:
+        """The oldest part is the large one; it is only filtered by the keys of the others."""
+        if not parts:
+            blanks = (f"NULL AS {name}" for name in self.columns)
+            return self._conform(self.spark.range(0).selectExpr(*blanks)).limit(0)
+        base, *later = parts
+        if all(part.kind == "append" for part in later):
+            return self._load(*parts).drop(CHANGE)
+        changes = self._latest(later)
+        untouched = join_on(self._load(base), changes.select(*self.keys), self.keys, "anti")
+        return untouched.unionByName(changes.where(f"NOT {CHANGE} <=> 'deleted'")).drop(CHANGE)
+
     def _latest(self, parts: Sequence[_Part]) -> DataFrame:
         """The last change of each key that the parts touch."""
         if len(parts) == 1:
-            return self._load(parts[0].path)
+            return self._load(parts[0])
         log = reduce(
             DataFrame.unionByName,
-            (self._load(part.path).withColumn("_version", F.lit(part.version)) for part in parts),
+            (self._load(part).withColumn("_version", F.lit(part.version)) for part in parts),
         )
         values = [name for name in (*self.columns, CHANGE) if name not in self.keys]
         return log.groupBy(*self.keys).agg(
             *(F.expr(f"max_by({name}, _version) AS {name}") for name in values)
         )
 
-    def _load(self, *paths: str) -> DataFrame:
+    def _load(self, *parts: _Part) -> DataFrame:
+        paths = (f"{self.path}/{part.folder}" for part in parts)
         return self.spark.read.schema(f"{self.schema}, {CHANGE} string").parquet(*paths)
 
     def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:

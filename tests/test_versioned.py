@@ -47,3 +47,10 @@ def test_a_half_written_version_is_invisible_and_can_be_redone(spark, table):
     for _ in range(2):
         table.upsert(1, small_table(spark, [(2, "b")], SCHEMA))
         assert_rows(table.read(), [(1, "a"), (2, "b")])
+
+
+def test_redoing_a_version_with_other_rows_redoes_its_snapshot(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "SNAPSHOT_EVERY", 1)
+    for version, row in [(0, (1, "a")), (1, (2, "abandoned")), (1, (3, "c"))]:
+        table.upsert(version, small_table(spark, [row], SCHEMA))
+    assert_rows(table.read(), [(1, "a"), (3, "c")])
