@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.functions.periods import DEFAULT_CUTOVER
 from loanloom.models.delinquency import DelinquencyModel
 from loanloom.models.forest import ForestSettings
 from loanloom.plans.ingest import land_batch
@@ -19,6 +20,7 @@ from loanloom.schemas import EXTRACTS, LoanBook
 from loanloom.session import build_session
 from loanloom.sources.csv_files import read_book
 from loanloom.sources.storage import write_table
+from loanloom.streaming.runner import Pace
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -54,7 +56,12 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run any job, such as plans.audits.imputation_audit, and store its rows in OUTPUT/result."""
     module, _, name = arguments.name.rpartition(".")
     job: Callable[..., DataFrame] = getattr(importlib.import_module(f"loanloom.{module}"), name)
-    options = {"output": arguments.output} if "output" in inspect.signature(job).parameters else {}
+    offered = {
+        "output": arguments.output,
+        "pace": Pace(arguments.files_per_batch, arguments.interval),
+        "cutover": arguments.cutover,
+    }
+    options = {key: offered[key] for key in inspect.signature(job).parameters if key in offered}
     write_table(job(spark, arguments.data_dir, **options), arguments.output, "result").show()
 
 
@@ -82,9 +89,12 @@ def _parser() -> argparse.ArgumentParser:
     score = add("score", _score, "source", "run_folder", "output")
     add("land", _land, "source", "data_dir")
     resume = add("resume", _resume, "data_dir", "output")
-    add("job", _job, "name", "data_dir", "output")
+    job = add("job", _job, "name", "data_dir", "output")
 
     run.add_argument("--computation-id", help="echoed in the printed result record")
+    job.add_argument("--cutover", default=DEFAULT_CUTOVER, help="first day of the newer period")
+    job.add_argument("--files-per-batch", type=int, help="size of a stream's micro-batches")
+    job.add_argument("--interval", help="keep a stream polling, such as every '5 minutes'")
     for reader in (run, score):
         reader.add_argument("--text-keys", action="store_true", help="keys are not numbers")
     for trainer in (run, resume):

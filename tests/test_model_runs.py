@@ -52,6 +52,9 @@ def test_the_command_line_trains_scores_lands_and_runs_jobs(spark, tmp_path, cap
     cli.main(["land", source, tables])
     cli.main(["job", "plans.features.delay_bounds", tables, output])
     assert_rows(spark.read.parquet(f"{output}/result"), [(5, 1, 10, 80, 70)])
+    stream = "streaming.loans.stream_delinquency_watchlist"
+    cli.main(["job", stream, tables, output, "--files-per-batch", "1"])
+    assert_rows(spark.read.parquet(f"{output}/result").select("account_key"), [(12,), (15,)])
 
 
 def test_results_are_published_once_per_valid_request(spark, small_dir, tmp_path, trained_report):
