@@ -30,10 +30,10 @@ def holdings(relations: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """One ``component`` id for every ``node`` of the undirected edges ``(node, neighbour)``.
 
-    Randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): every node merges into its
-    neighbour of lowest random rank, and the merged graph is contracted in turn. A constant share
-    of the nodes is expected to vanish each time, so a chain of any length takes logarithmically
-    many steps, on ever smaller tables.
+    Local contraction (Lacki, Mirrokni and Wlodarczyk, 2018): every node merges into the node of
+    lowest random rank within two steps, and the merged graph is contracted in turn. A hub and its
+    spokes merge at once, and a chain of any length in logarithmically many steps, on ever smaller
+    tables.
     """
     merges = []
     edges = materialize(_both_ways(edges), "edges")
@@ -163,12 +163,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one of lowest random rank among itself and its neighbours."""
-    lower = f"IF(xxhash64({seed}, neighbour) < xxhash64({seed}, node), neighbour, node)"
-    candidates = edges.selectExpr("node", f"{lower} AS candidate")
-    return candidates.groupBy("node").agg(
-        F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS leader")
-    )
+    """For each node, the one of lowest random rank within two steps of it."""
+
+    def lowest(candidates: DataFrame) -> DataFrame:
+        leader = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour"))
+        return candidates.groupBy("node").agg(leader.alias("leader"))
+
+    within_one = lowest(edges.withColumn("neighbour", F.explode(F.array("node", "neighbour"))))
+    return lowest(_replace(edges, "neighbour", within_one, spread_by="node"))
 
 
 def _replace(rows: DataFrame, column: str, leaders: DataFrame, spread_by: str) -> DataFrame:
