@@ -133,8 +133,9 @@ def fit_forest(
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     train_rows = train.count()
-    if (leaf_rows := settings.leaf_rows(train_rows)) > 1:
-        log.info("Training on %d rows with at least %d in each leaf", train_rows, leaf_rows)
+    leaf_rows = settings.leaf_rows(train_rows)
+    if leaf_rows > 1 and settings.min_leaf_rows is None:
+        log.warning("%d rows are too many for pure trees; leaves get %d", train_rows, leaf_rows)
     # Every partition sends a histogram per node, so partitions grow in size as fast as in number.
     partitions = max(2, math.ceil(math.sqrt(train_rows / 50_000)))
     examples = (

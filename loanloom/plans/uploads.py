@@ -49,7 +49,9 @@ def land_uploads(uploads: DataFrame, landing: VersionedTable) -> DataFrame:
         .join(landed, list(FOLDER_ENTRY), "left")
         .where("landed_id IS NULL OR file_id > landed_id")
     )
-    landing.upsert(landing.next_version(), uploads.join(newer.select("file_id"), "file_id", "semi"))
+    newer = materialize(newer.select("file_id"), "newer-files")
+    if not newer.isEmpty():
+        landing.upsert(landing.next_version(), uploads.join(newer, "file_id", "semi"))
     return answer_calls(screened, landing.read())
 
 

@@ -134,3 +134,4 @@ def test_landing_replaces_files_and_ignores_repeats(spark, tmp_path):
             ],
         )
         assert_rows(landing.read(), [(1, "a.csv", 4, "﻿new\r\n"), (1, "A.csv", 5, None)])
+        assert landing.next_version() == 2

@@ -71,6 +71,8 @@ def test_a_polling_job_revises_its_list_while_it_runs(spark, tmp_path):
         try:
             query.processAllAvailable()
             books.write_tables(data_dir, {"loan_accounts": [{**outlier, "row_ord": 3}]}, "late")
+            # The first wait can be ended by a poll that had begun before the file was there.
+            query.processAllAvailable()
             query.processAllAvailable()
         finally:
             query.stop()
