@@ -1,11 +1,17 @@
-"""Strict JSON, as column expressions."""
+"""Strict JSON, as column expressions. Spark refuses nesting of about 1,000 levels or more."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark's defaults accept some text that is not JSON, and reject JSON that is very long.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
 
 
 def is_json(text: Column) -> Column:
@@ -22,7 +28,8 @@ def is_json(text: Column) -> Column:
 
 def has_member(text: Column, name: str) -> Column:
     """Whether a JSON text is an object with a top-level member of exactly this name."""
-    return F.coalesce(F.array_contains(F.json_object_keys(text), name), F.lit(False))
+    members = F.from_json(text, "map<string, string>", _STRICT)
+    return F.coalesce(F.map_contains_key(members, name), F.lit(False))
 
 
 def member_text(text: Column, name: str) -> Column:

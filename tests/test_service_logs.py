@@ -4,12 +4,14 @@ from datetime import datetime
 
 import pytest
 
+from loanloom.operators.requests import parse_requests
 from loanloom.plans.uploads import (
     admit_upload_files,
     land_upload_batches,
     landing_table,
     parse_run_requests,
 )
+from loanloom.sources.tables import small_table
 from tests import books
 from tests.brute_force import parse_body, table_rows
 from tests.comparing import assert_rows
@@ -61,6 +63,8 @@ BODIES = [
     '{"ID": 1, "x": "\\q"}',
     '{"ID": +1}',
     '{"ID": .5}',
+    '{"ID": ' + "7" * 2_000 + "}",
+    '{"ID": ' + "[" * 990 + "]" * 990 + "}",
     '{"note": "' + "ж" * 200_000 + '", "ID": "long"}',
 ]
 
@@ -73,7 +77,7 @@ def damaged(draw, body):
 @pytest.fixture(scope="module")
 def awkward_dir(tmp_path_factory):
     draw = random.Random(5)
-    bodies = BODIES + [damaged(draw, body) for body in BODIES[3:-1] for _ in range(30)]
+    bodies = BODIES + [damaged(draw, body) for body in BODIES[3:-3] for _ in range(30)]
     # Damage can leave half a surrogate pair, which is no text at all.
     bodies = [body for body in bodies if body in BODIES or "ud" not in body]
     log = [
@@ -94,6 +98,12 @@ def test_requests_are_parsed_as_strict_json(spark, request, folder):
     assert_rows(parse_run_requests(spark, data_dir), expected)
 
 
+def test_a_body_nested_beyond_the_limit_is_refused_without_failing_the_job(spark):
+    body = '{"ID": ' + "[" * 100_000 + "]" * 100_000 + "}"
+    log = small_table(spark, [(1, 1, body)], "request_id int, session_id int, request_body string")
+    assert_rows(parse_requests(log), [(1, 1, 1, "bad_json", None)])
+
+
 def upload(file_id, batch_no, name, text=None):
     return {
         "file_id": file_id,
