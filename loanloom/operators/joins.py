@@ -30,17 +30,22 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: str = "row_ord",
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Null-safe inner, left, semi or anti join of skewed ``rows`` to a ``table`` of their keys.
 
     A key with more rows than one task should handle is cut into slices by the hash of
     ``spread_by``, an expression that tells its rows apart, and its few ``table`` rows are copied
     to each slice. Finding such keys takes one pre-aggregated pass over the key columns, which is
-    saved when ``table`` is small enough to be broadcast or ``rows`` too small to matter.
+    saved when ``table`` is small enough to be broadcast, when ``rows`` is too small to matter, or
+    when ``table`` has each key's number of rows in the column ``counted_in``.
     """
     hot = None
     if not (sizing.is_broadcastable(table) or sizing.fits_one_task(rows)):
-        hot = hot_keys(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), "_rows")
+        if counted_in:
+            hot = hot_keys(table.select(*keys, counted_in), counted_in)
+        else:
+            hot = hot_keys(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), "_rows")
     if hot is None:
         return join_on(rows, table, keys, how)
     sliced = with_slices(rows, hot, keys).withColumn(SALT, own_slice(spread_by))

@@ -31,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from its root, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def find(spark: SparkSession, pattern: str) -> list[FileInfo]:
     """The files and folders that match a glob pattern, hidden and empty ones included."""
     system, location = _locate(spark, pattern)
