@@ -13,6 +13,8 @@ TABLES = (
     "persons",
     "upload_files",
     "run_requests",
+    "documents",
+    "embeddings",
 )
 
 SPARK_TYPES = {
