@@ -28,7 +28,8 @@ class DelinquencyModel:
         settings: ForestSettings = ForestSettings(),
     ) -> DelinquencyModel:
         """Fit on the feature rows whose ``split_name`` is 'train'."""
-        return cls.fit_behind(Preprocessing.fit(split, bounds), split, settings)
+        preprocessing = Preprocessing.fit(split, bounds, settings.max_levels)
+        return cls.fit_behind(preprocessing, split, settings)
 
     @classmethod
     def fit_behind(
@@ -44,6 +45,8 @@ class DelinquencyModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Overwrite ``<folder>/model``. Its description is written last and names the groves."""
+        if self.preprocessing.bounds is None:
+            raise ValueError("A model cannot be saved without the delay bounds of its labels")
         description = {
             "groves": self.forest.save(spark, f"{folder}/model"),
             "preprocessing": self.preprocessing.to_dict(),

@@ -9,7 +9,6 @@ the whole forest along with every scoring task, where the regression model is br
 
 from __future__ import annotations
 
-import logging
 import math
 import random
 from collections.abc import Sequence
@@ -22,38 +21,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.errors import InputError
+from loanloom.operators.encoding import MAX_LEVELS
+from loanloom.operators.splitting import stratified_sample
 from loanloom.schemas import LABEL, ROW_IDS
 from loanloom.session import concurrently
 from loanloom.sources.storage import shared_folder
 
-log = logging.getLogger(__name__)
-
-TREES_PER_GROVE = 25
-
-# Pure trees grow with the data, yet every scoring task has to hold the forest. Beyond this many
-# train rows a tree is therefore kept to MAX_LEAVES leaves, while still learning from all rows.
-FULLY_GROWN_ROWS = 1_000_000
-MAX_LEAVES = 10_000
+ROWS_PER_PARTITION = 75_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """Bootstrapped Gini trees that try the rounded-down square root of the features per split.
 
-    They grow until they are pure, up to MLlib's greatest depth. Unless ``min_leaf_rows`` is set,
-    leaves get larger once there are more than ``FULLY_GROWN_ROWS`` train rows.
+    They grow until they are pure, up to MLlib's greatest depth, whatever the size of the data.
+    Pure trees grow with their rows and every scoring task holds the forest, so the trees learn
+    from ``max_fit_rows`` train rows at most, drawn at random within each label. Splitting, scaling
+    and scoring always cover all rows. ``groves`` is the number of parts trained side by side, and
+    a fit fails if the categories have more than ``max_levels`` values.
     """
 
     trees: int = 100
     max_depth: int = 30
     max_bins: int = 64
-    min_leaf_rows: int | None = None
+    min_leaf_rows: int = 1
     seed: int = 42
-
-    def leaf_rows(self, train_rows: int) -> int:
-        """The fewest rows that a leaf may hold."""
-        automatic = 1 if train_rows <= FULLY_GROWN_ROWS else math.ceil(train_rows / MAX_LEAVES)
-        return self.min_leaf_rows or automatic
+    max_fit_rows: int = 1_000_000
+    groves: int = 4
+    max_levels: int = MAX_LEVELS
 
 
 @dataclass(frozen=True)
@@ -124,7 +119,7 @@ def fit_forest(
     settings: ForestSettings = ForestSettings(),
     id_columns: Sequence[str] = ROW_IDS,
 ) -> Forest:
-    """Train on the ``features`` array and label of every row of ``train``.
+    """Train on the ``features`` array and label of ``train``, or of ``max_fit_rows`` of its rows.
 
     MLlib seeds its sampling per partition. The rows are therefore laid out by their ids, in a
     number of partitions that follows from their count, so any cluster grows the same forest.
@@ -133,13 +128,11 @@ def fit_forest(
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     train_rows = train.count()
-    leaf_rows = settings.leaf_rows(train_rows)
-    if leaf_rows > 1 and settings.min_leaf_rows is None:
-        log.warning("%d rows are too many for pure trees; leaves get %d", train_rows, leaf_rows)
-    # Every partition sends a histogram per node, so partitions grow in size as fast as in number.
-    partitions = max(2, math.ceil(math.sqrt(train_rows / 50_000)))
+    if train_rows > settings.max_fit_rows:
+        train_rows = settings.max_fit_rows
+        train = stratified_sample(train, train_rows, id_columns, settings.seed + 1)
     examples = (
-        train.repartition(partitions, *id_columns)
+        train.repartition(training_partitions(train_rows), *id_columns)
         .sortWithinPartitions(*id_columns)
         .select(
             F.col(LABEL).cast("double").alias("label"),
@@ -147,7 +140,7 @@ def fit_forest(
         )
         .persist()
     )
-    groves = math.ceil(settings.trees / TREES_PER_GROVE)
+    groves = min(settings.groves, settings.trees)
     seeds = random.Random(settings.seed)
     learners = [
         RandomForestRegressor(
@@ -155,7 +148,7 @@ def fit_forest(
             numTrees=len(range(n, settings.trees, groves)),
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
-            minInstancesPerNode=leaf_rows,
+            minInstancesPerNode=settings.min_leaf_rows,
             featureSubsetStrategy=str(math.isqrt(feature_count)),
             seed=seeds.getrandbits(62),
             cacheNodeIds=True,
@@ -168,6 +161,10 @@ def fit_forest(
         examples.unpersist()
 
 
+def training_partitions(rows: int) -> int:
+    return rows // ROWS_PER_PARTITION + 1
+
+
 def with_prediction(rows: DataFrame) -> DataFrame:
     """Predict a heavy delay where its ``probability`` is above one half."""
     return rows.withColumn("prediction", F.expr("int(probability > 0.5)"))

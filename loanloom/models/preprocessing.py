@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators.encoding import (
+    MAX_LEVELS,
     Levels,
     assemble_features,
     fit_levels,
@@ -31,9 +32,12 @@ class Preprocessing:
     bounds: Bounds | None = None
 
     @classmethod
-    def fit(cls, split: DataFrame, bounds: Bounds | None = None) -> Preprocessing:
+    def fit(
+        cls, split: DataFrame, bounds: Bounds | None = None, max_levels: int = MAX_LEVELS
+    ) -> Preprocessing:
         """Take the levels from all rows of a split feature table, the scaling from train only."""
-        return cls(fit_levels(split), fit_scaler(split, where=IS_TRAIN), bounds)
+        levels = fit_levels(split, max_levels=max_levels)
+        return cls(levels, fit_scaler(split, where=IS_TRAIN), bounds)
 
     @property
     def feature_names(self) -> list[str]:

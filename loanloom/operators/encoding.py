@@ -16,15 +16,17 @@ MAX_LEVELS = 10_000
 Levels = Mapping[str, Sequence[str]]
 
 
-def fit_levels(rows: DataFrame, columns: Sequence[str] = CATEGORIES) -> Levels:
+def fit_levels(
+    rows: DataFrame, columns: Sequence[str] = CATEGORIES, max_levels: int = MAX_LEVELS
+) -> Levels:
     """The distinct values of each filled category column, in code point order.
 
-    Fails rather than fetch a list of unbounded length.
+    Fails rather than fetch more than ``max_levels`` values in all.
     """
     values = rows.unpivot([], list(columns), "column_name", "value").distinct()
-    found = values.take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise InputError(f"{', '.join(columns)} have more than {MAX_LEVELS} different values")
+    found = values.take(max_levels + 1)
+    if len(found) > max_levels:
+        raise InputError(f"{', '.join(columns)} have more than {max_levels} different values")
     return {column: sorted(value for name, value in found if name == column) for column in columns}
 
 

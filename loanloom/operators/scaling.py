@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from loanloom.errors import InputError
 from loanloom.schemas import MEASURES
 
+# Dividing by this power of two is exact, and leaves any double small enough to be squared.
+_SHRINK = 2.0**600
+
 
 class Moments(NamedTuple):
     """Mean, population standard deviation and extremes of one measure."""
@@ -53,7 +56,8 @@ def reject_infinite(names: Sequence[str]) -> None:
 def fit_scaler(rows: DataFrame, columns: Sequence[str] = MEASURES, where: str = "true") -> Scaler:
     """The moments of the filled ``columns`` over the rows that meet ``where``, in one pass.
 
-    The same pass checks all rows for infinite values, since all will be scaled.
+    The same pass checks all rows for infinite values, since all will be scaled. A measure so
+    large that its sums overflow takes a second pass, in a larger unit.
     """
     summaries = []
     for name in columns:
@@ -63,10 +67,18 @@ def fit_scaler(rows: DataFrame, columns: Sequence[str] = MEASURES, where: str =
     reject_infinite([name for name in columns if found[name][0] == math.inf])
     if any(None in found[name] for name in columns):
         raise InputError("There are no rows to fit the scaling on")
-    return {name: Moments.of(*found[name][1:]) for name in columns}
+    scaler = {name: Moments.of(*found[name][1:]) for name in columns}
+    if huge := [name for name, m in scaler.items() if not math.isfinite(m.mean + m.deviation)]:
+        shrunk = rows.withColumns({name: F.col(name) / _SHRINK for name in huge})
+        for name, small in fit_scaler(shrunk, huge, where).items():
+            mean, deviation = small.mean * _SHRINK, small.deviation * _SHRINK
+            scaler[name] = scaler[name]._replace(mean=mean, deviation=deviation)
+    return scaler
 
 
 def standardized(column: str, moments: Moments) -> Column:
+    if math.isinf(moments.high - moments.low):
+        return F.col(column) / moments.divisor - moments.mean / moments.divisor
     return (F.col(column) - moments.mean) / moments.divisor
 
 

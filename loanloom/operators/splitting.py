@@ -7,9 +7,9 @@ the input is stored or partitioned, nor on which tasks had to be retried.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -27,6 +27,9 @@ TEST_SHARE = Fraction(1, 5)
 _DRAW_BITS = 60
 _BITS_PER_PASS = 12
 
+# From the rows that each label has to the rows that it gives.
+Quotas = Callable[[Mapping[int, int]], Mapping[int, int]]
+
 
 def train_quotas(counts: Mapping[int, int], test_share: Fraction = TEST_SHARE) -> dict[int, int]:
     """How many rows of each label go to train, given how many there are.
@@ -43,9 +46,14 @@ def train_quotas(counts: Mapping[int, int], test_share: Fraction = TEST_SHARE) -
         raise SplitError("A label with a single row cannot be on both sides of the split")
     if min(train_rows, test_rows) < len(counts):
         raise SplitError(f"{total} rows are too few to split {len(counts)} labels")
-    quotas = {label: rows * train_rows // total for label, rows in counts.items()}
-    by_remainder = sorted(counts, key=lambda label: (-(counts[label] * train_rows % total), label))
-    for label in by_remainder[: train_rows - sum(quotas.values())]:
+    return _apportion(counts, train_rows)
+
+
+def _apportion(counts: Mapping[int, int], places: int) -> dict[int, int]:
+    total = sum(counts.values())
+    quotas = {label: rows * places // total for label, rows in counts.items()}
+    by_remainder = sorted(counts, key=lambda label: (-(counts[label] * places % total), label))
+    for label in by_remainder[: places - sum(quotas.values())]:
         quotas[label] += 1
     return quotas
 
@@ -77,18 +85,18 @@ def stratified_split(
     train row, 4,096-fold per pass over the id columns; the split is then a comparison with that
     row. ``rows`` is read a few times, so it should be a stored table.
     """
-    ticket = F.array(draw(id_columns, seed), *_identity(id_columns))
-    tickets = rows.select(
-        F.col(label).alias("label"), draw(id_columns, seed).alias("draw"), ticket.alias("ticket")
-    )
-    last = _last_train_tickets(tickets, test_share)
-    in_train = _any_of(
-        (F.col(label) == value) & (ticket <= F.lit(cut).cast("array<bigint>"))
-        for value, cut in last.items()
-    )
+    quotas = partial(train_quotas, test_share=test_share)
+    in_train = _drawn_first(rows, quotas, label, id_columns, seed)
     return rows.withColumn("split_name", F.when(in_train, "train").otherwise("test"))
 
 
+def stratified_sample(
+    rows: DataFrame, size: int, id_columns: Sequence[str] = ROW_IDS, seed: int = SEED
+) -> DataFrame:
+    """Exactly ``size`` of at least as many rows, each label in proportion, drawn as for a split."""
+    return rows.where(_drawn_first(rows, partial(_apportion, places=size), LABEL, id_columns, seed))
+
+
 def shuffled_keys(rows: DataFrame, key: str, seed: int = SEED) -> DataFrame:
     """The distinct values of ``key``, null included, each with a random ``place`` from 1 on."""
     keys = rows.select(key).distinct().withColumn("_draw", F.xxhash64(F.lit(seed), key))
@@ -103,10 +111,24 @@ class _Boundary(NamedTuple):
     rank: int
 
 
-def _last_train_tickets(tickets: DataFrame, test_share: Fraction) -> dict[int, list[int]]:
+def _drawn_first(
+    rows: DataFrame, quotas: Quotas, label: str, id_columns: Sequence[str], seed: int
+) -> Column:
+    """Whether a row is among the lowest draws of its label that fill the label's quota."""
+    ticket = F.array(draw(id_columns, seed), *_identity(id_columns))
+    tickets = rows.select(
+        F.col(label).alias("label"), draw(id_columns, seed).alias("draw"), ticket.alias("ticket")
+    )
+    return _any_of(
+        (F.col(label) == value) & (ticket <= F.lit(cut).cast("array<bigint>"))
+        for value, cut in _last_train_tickets(tickets, quotas).items()
+    )
+
+
+def _last_train_tickets(tickets: DataFrame, quotas: Quotas) -> dict[int, list[int]]:
     shift = _DRAW_BITS - _BITS_PER_PASS
     histograms = _histograms(tickets, shift)
-    ranks = train_quotas({label: sum(h.values()) for label, h in histograms.items()}, test_share)
+    ranks = quotas({label: sum(h.values()) for label, h in histograms.items()})
     per_task = sizing.rows_per_task(tickets.sparkSession)
     while True:
         found = {label: _boundary(histograms[label], rank) for label, rank in ranks.items() if rank}

@@ -2,43 +2,65 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import logging
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.models import small_runs
+from loanloom.errors import InputError
 from loanloom.models.delinquency import DelinquencyModel
+from loanloom.models.forest import ForestSettings
 from loanloom.models.metrics import accuracy, format_report
 from loanloom.models.preprocessing import IS_TEST
-from loanloom.operators.encoding import MAX_LEVELS
+from loanloom.operators import sizing
 from loanloom.operators.joins import lookup
+from loanloom.operators.labelling import Bounds
 from loanloom.operators.requests import FILE_ID_COLUMNS, files_seen, parse_requests
 from loanloom.operators.splitting import can_split, stratified_split
 from loanloom.operators.uploads import stored_files
 from loanloom.operators.widening import feature_table, link_book
-from loanloom.schemas import CATEGORIES, EXTRACTS, LABEL, MEASURES, ROW_IDS, LoanBook
+from loanloom.schemas import EXTRACTS, LABEL, MEASURES, LoanBook
 from loanloom.session import concurrently
 from loanloom.sources.results import publish_results, write_report
-from loanloom.sources.storage import materialize, output_folder, write_table
+from loanloom.sources.storage import (
+    materialize,
+    output_folder,
+    scratch_path,
+    scratch_scope,
+    write_table,
+)
 from loanloom.sources.tables import read_table, small_table
 from loanloom.sources.uploaded_csv import ParsedUploads
 
+log = logging.getLogger(__name__)
+
+_RUNS_AT_ONCE = 64
+_RUNS_PER_WAVE = 1024
+_TRAINED = "run_id bigint, test_rows bigint, accuracy double, report string"
+
 
 def session_model_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer every run request with a model of its own session's files.
 
     Requests that see the same five files share one run, named by the lowest of their ids. All
-    runs are linked, joined and labelled together, with ``run_id`` as an extra key. Small runs
-    are then trained inside tasks and stored in the table ``models``; a large one is trained by
-    the whole cluster and stored in ``large_models/<run_id>``. Results go to ``results``.
+    runs are linked, joined and labelled together, with ``run_id`` as an extra key. Each then trains
+    the same model as a single loan book would, several at a time, and saves it with its report in
+    ``models/<run_id>``. Results go to ``results``.
 
     A request that cannot be served gets a status instead of failing the others: 'bad_request',
     'missing_files', 'bad_input' or 'too_few_rows'.
     """
     output = output_folder(spark, output)
-    uploads = read_table(spark, data_dir, "upload_files")
-    requests = _requests_with_runs(read_table(spark, data_dir, "run_requests"), uploads)
+    with scratch_scope(spark):
+        logs = (read_table(spark, data_dir, name) for name in ("run_requests", "upload_files"))
+        answers = write_table(_answer(*logs, output), output, "answers")
+    publish_results(answers.where("status = 'ok'"), output)
+    return answers
+
+
+def _answer(request_log: DataFrame, uploads: DataFrame, output: str) -> DataFrame:
+    requests = _requests_with_runs(request_log, uploads)
     run_files = requests.where("request_id = run_id").select(
         "run_id", F.explode(F.array(*FILE_ID_COLUMNS)).alias("file_id")
     )
@@ -47,11 +69,19 @@ def session_model_runs(spark: SparkSession, data_dir: str, output: str | None =
     clean_files = materialize(run_files.join(faulty, "run_id", "anti"), "run-files")
 
     book = LoanBook(*(_run_records(parsed.table(extract), clean_files) for extract in EXTRACTS))
-    features = materialize(feature_table(link_book(book, scope=["run_id"])), "features")
-    runs = materialize(_assess_runs(clean_files.select("run_id").distinct(), features), "runs")
+    linked = link_book(book, scope=["run_id"])
+    features = materialize(feature_table(linked), "features")
+    bounds = linked.account.groupBy("run_id").agg(
+        F.min("delay_days").alias("low"), F.max("delay_days").alias("high")
+    )
+    runs = clean_files.select("run_id").distinct().join(bounds, "run_id", "left")
+    runs = materialize(_assess_runs(runs, features), "runs")
     outcomes = runs.join(_train(runs.where("outcome = 'ok'"), features, output), "run_id", "left")
+    outcomes = outcomes.withColumn(
+        "outcome", F.expr("IF(outcome = 'ok' AND report IS NULL, 'bad_input', outcome)")
+    )
 
-    answers = lookup(requests, outcomes, ["run_id"], "left", "request_id").selectExpr(
+    return lookup(requests, outcomes, ["run_id"], "left", "request_id").selectExpr(
         "request_id",
         "session_id",
         "computation_id",
@@ -63,15 +93,13 @@ def session_model_runs(spark: SparkSession, data_dir: str, output: str | None =
         "accuracy",
         "report AS result",
     )
-    answers = write_table(answers, output, "answers")
-    publish_results(answers.where("status = 'ok'"), output)
-    return answers
 
 
-def _requests_with_runs(log: DataFrame, uploads: DataFrame) -> DataFrame:
+def _requests_with_runs(calls: DataFrame, uploads: DataFrame) -> DataFrame:
     """Parsed requests with their five files and, if they are valid and ready, their ``run_id``."""
-    seen = files_seen(log, stored_files(uploads.drop("file_text")))
-    requests = materialize(parse_requests(log).join(seen, ["request_id", "session_id"]), "requests")
+    seen = files_seen(calls, stored_files(uploads.drop("file_text")))
+    requests = parse_requests(calls).join(seen, ["request_id", "session_id"])
+    requests = materialize(requests, "requests")
     runs = (
         requests.where("status = 'valid' AND is_ready")
         .groupBy("status", *FILE_ID_COLUMNS)
@@ -86,54 +114,54 @@ def _run_records(records: DataFrame, run_files: DataFrame) -> DataFrame:
 
 
 def _assess_runs(runs: DataFrame, features: DataFrame) -> DataFrame:
-    """Each run's row counts, its ``outcome`` and whether it ``is_small`` enough for one task."""
+    """Each run's row counts, and the ``outcome`` that they foretell."""
     largest = f"greatest({', '.join(f'abs({name})' for name in MEASURES)})"
     counts = features.groupBy("run_id").agg(
         F.count("*").alias("wide_rows"),
         F.sum(LABEL).alias("positive_rows"),
         F.expr(f"count_if({largest} = double('Infinity')) AS infinite_rows"),
-        sum(F.count_distinct(name) for name in CATEGORIES).alias("levels"),
     )
     outcome = (
-        F.when((F.col("infinite_rows") > 0) | (F.col("levels") > MAX_LEVELS), "bad_input")
+        F.when(F.col("infinite_rows") > 0, "bad_input")
         .when(can_split(F.col("wide_rows"), F.col("positive_rows")), "ok")
         .otherwise("too_few_rows")
     )
-    cells = F.col("wide_rows") * (F.col("levels") + len(MEASURES))
-    return (
-        runs.join(counts, "run_id", "left")
-        .fillna(0)
-        .withColumns({"outcome": outcome, "is_small": cells <= small_runs.MAX_CELLS})
-    )
+    counted = runs.join(counts, "run_id", "left").fillna(0, counts.columns)
+    return counted.withColumn("outcome", outcome)
 
 
 def _train(runs: DataFrame, features: DataFrame, output: str) -> DataFrame:
-    """Train and save every run; return its ``test_rows``, ``accuracy`` and ``report``."""
-
-    def rows_of(condition: str) -> DataFrame:
-        chosen = runs.where(condition).select("run_id")
-        return lookup(features, chosen, ["run_id"], "semi", ", ".join(ROW_IDS))
-
-    models = write_table(small_runs.fit_small_runs(rows_of("is_small")), output, "models")
-    results = [models.select("run_id", "test_rows", "accuracy", "report")]
-    large_runs = [run.run_id for run in runs.where("NOT is_small").select("run_id").collect()]
-    if large_runs:
-        by_run = materialize(rows_of("NOT is_small"), "large-runs", "run_id")
+    """Train and save every run; return its ``test_rows``, ``accuracy`` and ``report``.
 
-        def train_large(run_id: int) -> tuple:
-            folder = f"{output}/large_models/{run_id}"
-            return run_id, *_train_on_cluster(by_run.where(F.col("run_id") == run_id), folder)
-
-        trained = concurrently(runs.sparkSession, train_large, large_runs, at_once=4)
-        schema = "run_id bigint, test_rows bigint, accuracy double, report string"
-        results.append(small_table(runs.sparkSession, trained, schema))
-    return reduce(DataFrame.unionByName, results)
-
-
-def _train_on_cluster(features: DataFrame, folder: str) -> tuple[int, float, str]:
+    Each run reads a folder of its own rows. Runs are fetched and their results stored a wave at a
+    time, so memory does not grow with their number. One that its data makes fail gets no row.
+    """
+    spark = runs.sparkSession
+    by_run, results = scratch_path(spark, "by-run"), scratch_path(spark, "trained")
+    features.hint("rebalance", "run_id").write.parquet(by_run, partitionBy="run_id")
+    schema = features.drop("run_id").schema
+
+    def train(run: Row) -> tuple | None:
+        rows = spark.read.schema(schema).parquet(f"{by_run}/run_id={run.run_id}")
+        try:
+            return run.run_id, *_train_run(rows, run, f"{output}/models/{run.run_id}")
+        except InputError as reason:
+            log.warning("Run %d failed: %s", run.run_id, reason)
+            return None
+
+    small_table(spark, [], _TRAINED).write.parquet(results)
+    for wave in batched(runs.toLocalIterator(), _RUNS_PER_WAVE):
+        trained = concurrently(spark, train, wave, min(sizing.cores(spark), _RUNS_AT_ONCE))
+        small_table(spark, filter(None, trained), _TRAINED).write.parquet(results, mode="append")
+    return spark.read.schema(_TRAINED).parquet(results)
+
+
+def _train_run(features: DataFrame, run: Row, folder: str) -> tuple[int, float, str]:
+    """Other runs keep the cluster busy, so one grove is enough. No number of levels is refused."""
     spark = features.sparkSession
     split = stratified_split(features)
-    model = DelinquencyModel.fit(split)
+    settings = ForestSettings(groves=1, max_levels=2**30)
+    model = DelinquencyModel.fit(split, Bounds(run.low, run.high), settings)
     holdout = accuracy(model.score(split.where(IS_TEST)))
     report = format_report(holdout.share)
     model.save(spark, folder)

@@ -7,10 +7,10 @@ import pytest
 from loanloom.errors import InputError
 from loanloom.models import metrics
 from loanloom.models.delinquency import DelinquencyModel
-from loanloom.models.forest import Forest, ForestSettings
-from loanloom.models.preprocessing import IS_TEST
+from loanloom.models.forest import ROWS_PER_PARTITION, Forest, ForestSettings, training_partitions
+from loanloom.models.preprocessing import IS_TEST, IS_TRAIN
 from loanloom.models.reasons import explain_scores
-from loanloom.models.small_forest import fit_small_forest
+from loanloom.operators.splitting import stratified_sample
 from loanloom.plans.evaluation import rank_features
 from loanloom.plans.model_runs import train
 from loanloom.schemas import LABEL, ROW_IDS, LoanBook
@@ -100,13 +100,34 @@ def test_the_only_informative_input_gets_all_the_credit(spark, tmp_path):
     assert_rows(credited.select("column_name").distinct(), [("overdue_expenses",)])
 
 
-def test_the_forest_stops_growing_with_very_large_data(trained, monkeypatch):
-    monkeypatch.setattr("loanloom.models.forest.FULLY_GROWN_ROWS", 1000)
-    monkeypatch.setattr("loanloom.models.forest.MAX_LEAVES", 8)
+def test_a_bounded_fit_grows_the_same_kind_of_trees_and_scores_every_row(spark, trained, tmp_path):
     full, split = trained
-    bounded = DelinquencyModel.fit_behind(full.preprocessing, split, ForestSettings(trees=5))
-    assert all(1 < tree.numNodes <= 15 for tree in bounded.forest.groves[0].trees)
-    assert full.forest.groves[0].totalNumNodes > 25 * 15
+    settings = ForestSettings(max_fit_rows=600)
+    assert split.where(IS_TRAIN).count() > 2 * settings.max_fit_rows
+    bounded = DelinquencyModel.fit_behind(full.preprocessing, split, settings)
+    for one, other in zip(bounded.forest.groves, full.forest.groves, strict=True):
+        assert one.getMinInstancesPerNode() == other.getMinInstancesPerNode() == 1
+        assert (one.getMaxDepth(), one.getMaxBins()) == (other.getMaxDepth(), other.getMaxBins())
+
+    bounded.save(spark, str(tmp_path))
+    nodes = pd.read_parquet(tmp_path / "model/grove-0/data").nodeData
+    drawn = [node["impurityStats"][0] for node in nodes if node["id"] == 0]
+    assert np.mean(drawn) == pytest.approx(600, rel=0.05)
+    assert bounded.score(split).where("probability IS NOT NULL").count() == split.count()
+    assert metrics.accuracy(bounded.score(split.where(IS_TEST))).share > 0.95
+
+
+def test_the_rows_of_a_bounded_fit_are_drawn_from_all_over_each_label(spark):
+    rows = spark.range(1_000_001).selectExpr("id", f"int(id % 50 = 7) AS {LABEL}")
+    assert stratified_sample(rows, ForestSettings().max_fit_rows, ["id"]).count() == 1_000_000
+    sample = stratified_sample(rows, 10_000, ["id"]).toPandas().groupby(LABEL).id
+    assert list(sample.size()) == [9800, 200]
+    assert list(sample.mean()) == pytest.approx([500_000] * 2, rel=0.15)
+
+
+@pytest.mark.parametrize("rows", [1, 10**5, 10**7, 10**10])
+def test_a_training_task_gets_a_bounded_number_of_rows(rows):
+    assert rows / training_partitions(rows) <= ROWS_PER_PARTITION
 
 
 def test_without_delayed_loans_every_probability_is_zero(spark, tmp_path):
@@ -153,50 +174,3 @@ def test_metrics_on_known_scores(spark):
         metrics.errors_by_group(scored, ["gender"]).drop("column_name"),
         [("F", 3, 2, 3, 2, 1, 1, 1 / 3), ("M", 1, 0, 1, 0, 0, 0, 1), ("X", 1, 1, 0, 0, 0, 0, None)],
     )
-
-
-def test_the_small_forest_is_as_accurate_as_the_distributed_one(trained):
-    model, split = trained
-    rows = model.preprocessing.apply(split).orderBy(*ROW_IDS).select(
-        "features", LABEL, "split_name"
-    )
-    features, labels, names = map(np.array, zip(*rows.collect()))
-    small = fit_small_forest(features[names == "train"], labels[names == "train"], ForestSettings())
-    share = np.mean((small.probability(features[names == "test"]) > 0.5) == labels[names == "test"])
-    assert share >= metrics.accuracy(model.score(split.where(IS_TEST))).share - 0.01
-
-
-def test_the_small_forest_takes_the_best_gini_cut():
-    random = np.random.default_rng(0)
-    values = random.integers(0, 30, 200)
-    labels = (values + random.normal(0, 6, 200) > 18).astype(int)
-    stumps = ForestSettings(trees=5, max_depth=1)
-    forest = fit_small_forest(values[:, None], labels, stumps)
-
-    def impurity(cut, weights):
-        sides = [
-            (weights[side].sum(), weights[side] @ labels[side])
-            for side in (values < cut, values > cut)
-        ]
-        return sum(positive * (total - positive) / total for total, positive in sides if total)
-
-    bootstraps = np.random.default_rng(stumps.seed).multinomial(200, np.full(200, 1 / 200), 5)
-    for cut, weights in zip(forest.threshold, bootstraps):
-        best = min(impurity(other, weights) for other in np.arange(30) + 0.5)
-        assert impurity(cut, weights) == pytest.approx(best)
-
-
-def test_small_trees_grow_until_pure_or_unsplittable():
-    random = np.random.default_rng(1)
-    features = np.column_stack([random.normal(size=(300, 2)), np.zeros((300, 14))])
-    labels = (features[:, 0] * features[:, 1] > 0).astype(int)
-    forest = fit_small_forest(features[:200], labels[:200], ForestSettings())
-    assert set(forest.value[forest.left < 0]) == {0, 1}
-    assert np.mean((forest.probability(features[200:]) > 0.5) == labels[200:]) > 0.85
-
-    alike = fit_small_forest(np.ones((40, 3)), np.arange(40) % 2, ForestSettings())
-    assert len(alike.left) == 100
-    assert alike.probability(np.ones((1, 3))) == pytest.approx(0.5, abs=0.05)
-
-    coarse = fit_small_forest(features, labels, ForestSettings(min_leaf_rows=80))
-    assert len(coarse.left) == 300

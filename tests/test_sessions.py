@@ -4,16 +4,19 @@ from collections import Counter
 from datetime import datetime
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from loanloom.errors import SplitError
-from loanloom.models import small_runs
+from loanloom.errors import InputError, SplitError
 from loanloom.models.delinquency import DelinquencyModel
+from loanloom.models.metrics import accuracy
 from loanloom.operators.splitting import train_quotas
+from loanloom.plans import sessions
 from loanloom.plans.features_sql import LABELLED_FEATURE_TABLE
 from loanloom.plans.sessions import session_model_runs
 from loanloom.plans.uploads_sql import RUN_REQUEST_READINESS
 from loanloom.schemas import ACCOUNTS, FEATURE_COLUMNS, LABEL
+from loanloom.session import concurrently
 from tests import books
 from tests.brute_force import parse_body, parsed_files, table_rows
 from tests.comparing import assert_rows, sql_rows
@@ -38,14 +41,14 @@ def test_every_request_gets_what_its_files_alone_would_give(spark, medium_dir, t
     answers = {
         row.request_id: row for row in session_model_runs(spark, medium_dir, str(output)).collect()
     }
-    models = {row["run_id"]: row for row in pd.read_parquet(output / "models").to_dict("records")}
+    models = {int(folder.name): folder for folder in (output / "models").iterdir()}
     files = parsed_files(medium_dir)
     bodies = {
         row["request_id"]: row["request_body"] for row in table_rows(medium_dir, "run_requests")
     }
     assert answers.keys() == bodies.keys()
 
-    results, correct, majority = {}, 0, 0
+    results, own_rows, correct, majority = {}, {}, 0, 0
     for request_id, session_id, *file_ids, is_ready in sql_rows(medium_dir, RUN_REQUEST_READINESS):
         validity, computation_id = parse_body(bodies[request_id])
         status, rows = ("bad_request" if validity != "valid" else "missing_files"), None
@@ -63,8 +66,14 @@ def test_every_request_gets_what_its_files_alone_would_give(spark, medium_dir, t
         correct += answer.accuracy * answer.test_rows
         majority += rows[LABEL].value_counts(normalize=True).max() * answer.test_rows
         if request_id in models:
-            predicted = small_runs.score_small_run(models[request_id], rows) > 0.5
-            assert (predicted == rows[LABEL]).mean() >= 0.8
+            assert (models[request_id] / "accuracy.txt").read_text() == answer.result
+            own_rows[request_id] = rows
+
+    def share_predicted(run_id):
+        model = DelinquencyModel.load(spark, str(models[run_id]))
+        return accuracy(model.score(spark.createDataFrame(pa.table(own_rows[run_id])))).share
+
+    assert min(concurrently(spark, share_predicted, models)) >= 0.8
     assert len(models) == len(results)
     assert correct > majority
 
@@ -73,16 +82,17 @@ def test_every_request_gets_what_its_files_alone_would_give(spark, medium_dir, t
 def service_dir(tmp_path):
     """Sessions with the worked example, some deliberately damaged; all made up for the test."""
     example, name = books.WORKED_EXAMPLE, ACCOUNTS.file_name
-    sessions = {
+    huge = "12,1,1,1\n" * 17_000 + "12,1e308,1,1\n" * 10
+    folders = {
         1: example,
-        2: {**example, "payment_typed.csv": example["payment_typed.csv"] + "12,1,1,1\n" * 100},
+        2: {**example, "payment_typed.csv": example["payment_typed.csv"] + huge},
         3: {**example, name: example[name].replace("2.5", "2.5%")},
         4: {**example, name: example[name].replace("2.5", "1e999")},
         5: {**example, name: ",".join(ACCOUNTS.columns)},
         6: {name: example[name]},
     }
     noon = datetime(2024, 1, 1, 12)
-    files = [(session, *file) for session, texts in sessions.items() for file in texts.items()]
+    files = [(session, *file) for session, texts in folders.items() for file in texts.items()]
     uploads = [
         dict(
             file_id=n,
@@ -94,7 +104,7 @@ def service_dir(tmp_path):
         )
         for n, (session, name, text) in enumerate(files)
     ]
-    calls = [*((n, f'{{"ID": {n}}}') for n in sessions), (1, '{"ID": null}'), (1, "{}")]
+    calls = [*((n, f'{{"ID": {n}}}') for n in folders), (1, '{"ID": null}'), (1, "{}")]
     requests = [
         dict(request_id=n, session_id=session, received_at=noon, request_body=body)
         for n, (session, body) in enumerate(calls, 1)
@@ -104,16 +114,13 @@ def service_dir(tmp_path):
     )
 
 
-def test_failures_stay_apart_and_a_large_run_goes_to_the_cluster(
-    spark, service_dir, tmp_path, monkeypatch, cramped
-):
-    monkeypatch.setattr(small_runs, "MAX_CELLS", 1000)
+def test_failures_stay_apart_and_huge_amounts_are_none(spark, service_dir, tmp_path, cramped):
     answers = session_model_runs(spark, service_dir, str(tmp_path))
     assert_rows(
         answers.select("request_id", "status", "wide_rows", "positive_rows", "test_rows"),
         [
             (1, "ok", 11, 3, 3),
-            (2, "ok", 111, 103, 23),
+            (2, "ok", 17_021, 17_013, 3405),
             (3, "bad_input", None, None, None),
             (4, "bad_input", None, None, None),
             (5, "too_few_rows", 0, 0, None),
@@ -122,8 +129,9 @@ def test_failures_stay_apart_and_a_large_run_goes_to_the_cluster(
             (8, "bad_request", None, None, None),
         ],
     )
-    assert list(pd.read_parquet(tmp_path / "models").run_id) == [1]
-    assert DelinquencyModel.load(spark, str(tmp_path / "large_models/2")).forest.tree_count == 100
+    for run_id in (1, 2):
+        model = DelinquencyModel.load(spark, f"{tmp_path}/models/{run_id}")
+        assert (model.forest.tree_count, model.preprocessing.bounds) == (100, (10, 80))
     lines = [
         line for part in tmp_path.glob("results/*.json") for line in part.read_text().splitlines()
     ]
@@ -131,5 +139,18 @@ def test_failures_stay_apart_and_a_large_run_goes_to_the_cluster(
     assert published == {"1": 1, "2": 1, None: 1}
 
 
+def test_a_run_that_fails_in_training_stops_no_other(spark, service_dir, monkeypatch):
+    train_run = sessions._train_run
+
+    def fail_the_second(features, run, folder):
+        if run.run_id == 2:
+            raise InputError("made-up failure")
+        return train_run(features, run, folder)
+
+    monkeypatch.setattr(sessions, "_train_run", fail_the_second)
+    answers = session_model_runs(spark, service_dir).where("request_id <= 2")
+    assert_rows(answers.select("status", "wide_rows"), [("ok", 11), ("bad_input", None)])
+
+
 def test_no_requests(spark, empty_dir):
     assert session_model_runs(spark, empty_dir).isEmpty()
