@@ -1,7 +1,8 @@
 """Stored tables that are brought up to date one delivery at a time.
 
 Batch jobs and streams share these. ``merge(delivery, version)`` reads only what was stored before
-``version``, so it can be repeated after a failure, and it writes only the rows that change.
+``version``, so it can be repeated after a failure, and it writes only the rows that change. It
+looks rows up by the keys that the delivery touches. ``key_type`` is the type of those keys.
 """
 
 from __future__ import annotations
@@ -13,28 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.operators.joins import join_on, lookup
-from loanloom.operators.linking import LINK_COLUMNS, attach_account, keep_first
+from loanloom.operators.labelling import Bounds, column_bounds, label_delays
+from loanloom.operators.linking import LINK_COLUMNS, attach_person, keep_first
 from loanloom.operators.widening import feature_table, link_book
 from loanloom.schemas import ACCOUNTS, EXTRACTS, LABEL, MEASURES, RELATIONS, ROW_IDS, LoanBook
 from loanloom.session import concurrently
-from loanloom.sources.storage import materialize
+from loanloom.sources.storage import materialize, scratch_scope
+from loanloom.sources.tables import small_table
 from loanloom.sources.versioned import CHANGE, VersionedTable
 
-_LINK_SCHEMA = f"row_ord bigint, {RELATIONS.schema}"
-_FEATURE_SCHEMA = ", ".join(
-    [
-        *(f"{name} bigint" for name in (*ROW_IDS, "account_key")),
-        *(f"{name} double" for name in MEASURES),
-        f"marital_status string, gender string, {LABEL} int",
-    ]
-)
-
 
 class AccountStore:
     """The current record of each loan account, and a quarantine for records without a key."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = f"row_ord bigint, {ACCOUNTS.schema}, recorded_at timestamp_ntz"
+    def __init__(self, spark: SparkSession, folder: str, key_type: str = "bigint"):
+        schema = f"row_ord bigint, {ACCOUNTS.keyed_by(key_type).schema}, recorded_at timestamp_ntz"
         self.accounts = VersionedTable(spark, f"{folder}/accounts", schema, ["account_key"])
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", schema, ["row_ord"])
 
@@ -46,13 +40,13 @@ class AccountStore:
         version = self.accounts.next_version() if version is None else version
         self.quarantine.append_new(version, delivery.where("account_key IS NULL"))
         recency = F.struct("recorded_at", "row_ord")
-        stored = self.accounts.read(version).select("account_key", recency.alias("stored"))
+        stored = self.accounts.matching(delivery, version)
         newer = (
             delivery.where("account_key IS NOT NULL")
             .groupBy("account_key")
             .agg(F.max(F.struct("recorded_at", "row_ord", *ACCOUNTS.numbers)).alias("latest"))
             .select("account_key", "latest.*")
-            .join(stored, "account_key", "left")
+            .join(stored.select("account_key", recency.alias("stored")), "account_key", "left")
             .where(F.isnull("stored") | (recency > F.col("stored")))
             .withColumn(CHANGE, F.expr("IF(stored IS NULL, 'inserted', 'updated')"))
         )
@@ -63,45 +57,69 @@ class LinkStore:
     """The one-to-one link, maintained from relation records that arrive in any order.
 
     The first holder of every account is kept as well, because a late record can take over an
-    account and so free its old holder for an account that they had lost.
+    account and so free its old holder for an account that they had lost. ``holders`` finds those
+    rows by account and ``held`` by person.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.holders = VersionedTable(spark, f"{folder}/holders", _LINK_SCHEMA, ["account_key"])
-        self.link = VersionedTable(spark, f"{folder}/link", _LINK_SCHEMA, ["row_ord"])
+    def __init__(self, spark: SparkSession, folder: str, key_type: str = "bigint"):
+        schema = f"row_ord bigint, {RELATIONS.keyed_by(key_type).schema}"
+        self.holders = VersionedTable(spark, f"{folder}/holders", schema, ["account_key"])
+        self.held = VersionedTable(spark, f"{folder}/held", schema, ["row_ord"], "person_key")
+        self.link = VersionedTable(spark, f"{folder}/link", schema, ["row_ord"], "person_key")
 
     def merge(self, relations: DataFrame, version: int | None = None) -> DataFrame:
         """Relink the people who gain or lose an account; return the inserted and deleted pairs."""
         version = self.link.next_version() if version is None else version
         offered = keep_first(relations.select(*LINK_COLUMNS), ["account_key"])
-        stored = self.holders.read(version).selectExpr(
+        stored = self.holders.matching(relations, version).selectExpr(
             "account_key", "row_ord AS old_row", "person_key AS old_person"
         )
         contested = join_on(offered, stored, ["account_key"], "left")
         taken = materialize(contested.where("old_row IS NULL OR row_ord < old_row"), "takeovers")
+        lost = taken.where("old_row IS NOT NULL").selectExpr(
+            "old_row", "old_person", "account_key", "'deleted'"
+        )
         self.holders.upsert(version, taken)
+        won = taken.selectExpr(*LINK_COLUMNS, f"'inserted' AS {CHANGE}")
+        affected = self.held.merge(version, won.union(lost))
+        relinked = keep_first(self.held.matching(affected, version + 1), ["person_key"])
+        return self.link.revise(version, self.link.matching(affected, version), relinked)
 
-        losers = taken.where("old_row IS NOT NULL").select("old_person")
-        affected = taken.select("person_key").union(losers).distinct()
-        old = join_on(self.link.read(version), affected, ["person_key"], "semi")
-        candidates = lookup(self.holders.read(version + 1), affected, ["person_key"], "semi")
-        return self.link.revise(version, old, keep_first(candidates, ["person_key"]))
+    def of_accounts(self, accounts: DataFrame, before: int) -> DataFrame:
+        """The pairs of the link that have one of the ``account_key`` values, stored."""
+        holders = materialize(self.holders.matching(accounts, before), "holders")
+        return materialize(holders.join(self.link.matching(holders, before), "row_ord", "semi"), "link")
 
 
 class FeatureStore:
-    """The feature table, together with the extracts, link and labels that it is made from."""
+    """The feature table, together with the extracts, link and delays that it is made from."""
+
+    def __init__(self, spark: SparkSession, folder: str, key_type: str = "bigint"):
+        def records(name: str, columns: str, found_by: str) -> VersionedTable:
+            schema = f"row_ord bigint, {columns}"
+            return VersionedTable(spark, f"{folder}/{name}", schema, ["row_ord"], found_by)
 
-    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.links = LinkStore(spark, folder)
+        self.links = LinkStore(spark, folder, key_type)
         self.extracts = [
-            VersionedTable(spark, f"{folder}/{e.table}", f"row_ord bigint, {e.schema}", ["row_ord"])
-            for e in EXTRACTS[1:]
+            records(each.table, each.keyed_by(key_type).schema, *each.keys) for each in EXTRACTS[1:]
         ]
-        _, _, self.payments, _ = self.extracts
-        labels = f"account_row bigint, account_key bigint, {LABEL} int"
-        self.labels = VersionedTable(spark, f"{folder}/labels", labels, ["account_row"])
-        self.features = VersionedTable(spark, f"{folder}/features", _FEATURE_SCHEMA, ROW_IDS)
+        self.accounts, self.deposits, self.payments, self.persons = self.extracts
+        self.delays = records("delays", f"account_key {key_type}, delay_days double", "account_key")
+        self.extremes = VersionedTable(spark, f"{folder}/extremes", "delay_days double", [])
+        fields = [
+            *(f"{name} bigint" for name in ROW_IDS),
+            f"account_key {key_type}",
+            *(f"{name} double" for name in MEASURES),
+            f"marital_status string, gender string, {LABEL} int",
+        ]
+        self.features = VersionedTable(
+            spark, f"{folder}/features", ", ".join(fields), ROW_IDS, "account_key"
+        )
+
+    def bounds(self, before: int | None = None) -> Bounds:
+        """The delay bounds behind the stored labels."""
+        return column_bounds(self.extremes.read(before))
 
     def merge(self, delivery: LoanBook, version: int | None = None) -> DataFrame:
         """Take in new rows of the five extracts; return the feature rows that changed.
@@ -115,24 +133,51 @@ class FeatureStore:
             partial(self.links.merge, delivery.relations, version),
             *(partial(t.append_new, version, rows) for t, rows in zip(self.extracts, delivery[1:])),
         ]
-        arrived = LoanBook(*concurrently(self.spark, call, loads))
-        link = materialize(self.links.link.read(version + 1), "link")
-        book = link_book(LoanBook(link, *(each.read(version + 1) for each in self.extracts)), link)
-        relabelled = self.labels.revise(version, self.labels.read(version), book.account)
-
-        owned = (attach_account(rows, link) for rows in (arrived.deposits, arrived.persons))
-        rebuilt = _account_keys(arrived.relations, relabelled, *owned)
-        touched = _account_keys(rebuilt, arrived.payments)
-        earlier_payments = lookup(self.payments.read(version), rebuilt, book.keys, "semi")
-        new = feature_table(book.narrowed(touched, earlier_payments.union(arrived.payments)))
-
+        with scratch_scope(self.spark):
+            return self._refresh(LoanBook(*concurrently(self.spark, call, loads)), version)
+
+    def _refresh(self, arrived: LoanBook, version: int) -> DataFrame:
+        now = version + 1
+        changed = _distinct("account_key", arrived.relations, arrived.accounts)
+        bounds, flipped = self._move_bounds(changed, version)
+        people = _distinct("person_key", arrived.deposits, arrived.persons)
+        rebuilt = _distinct("account_key", changed, flipped, self.links.link.matching(people, now))
+        touched = _distinct("account_key", rebuilt, arrived.payments)
+
+        link = self.links.of_accounts(touched, now)
+        book = LoanBook(
+            link,
+            self.accounts.matching(link, now),
+            self.deposits.matching(link, now),
+            self.payments.matching(rebuilt, version).unionByName(arrived.payments),
+            self.persons.matching(link, now),
+        )
         # Rows without a payment give way as soon as their account gets one.
-        stored, identity = self.features.read(version), ", ".join(ROW_IDS)
-        unpaid = lookup(stored.where("payment_row IS NULL"), touched, book.keys, "semi", identity)
-        paid = lookup(stored.where("payment_row IS NOT NULL"), rebuilt, book.keys, "semi", identity)
-        return self.features.revise(version, unpaid.union(paid), new)
+        marks = rebuilt.withColumn("is_rebuilt", F.lit(True))
+        stored = self.features.matching(touched, version)
+        old = lookup(stored, marks, ["account_key"], "left", ", ".join(ROW_IDS))
+        old = old.where("is_rebuilt OR payment_row IS NULL")
+        return self.features.revise(version, old, feature_table(link_book(book, link, bounds)))
 
+    def _move_bounds(self, changed: DataFrame, version: int) -> tuple[Bounds, DataFrame]:
+        """Store the linked delays of the changed accounts; return the bounds and what they flip.
 
-def _account_keys(*tables: DataFrame) -> DataFrame:
-    keys = reduce(DataFrame.union, (rows.select("account_key") for rows in tables))
-    return materialize(keys.distinct(), "account-keys")
+        All delays are read only if a bound moves, or if a record that sat on one is unlinked.
+        """
+        link = self.links.of_accounts(changed, version + 1)
+        linked = attach_person(self.accounts.matching(link, version + 1), link)
+        changes = self.delays.revise(version, self.delays.matching(changed, version), linked)
+        old, delays = self.bounds(version), self.delays.read(version + 1)
+        if changes.where(F.col("delay_days").isin(*old) & (F.col(CHANGE) == "deleted")).isEmpty():
+            bounds = column_bounds(self.extremes.read(version).union(changes.select("delay_days")))
+        else:
+            bounds = column_bounds(delays)
+        self.extremes.replace(version, small_table(self.spark, zip(bounds), self.extremes.schema))
+        before = label_delays(delays, old).withColumnRenamed(LABEL, "old_label")
+        flipped = label_delays(before, bounds).where(f"{LABEL} != old_label")
+        return bounds, flipped.limit(0) if bounds == old else flipped
+
+
+def _distinct(key: str, *tables: DataFrame) -> DataFrame:
+    keys = reduce(DataFrame.union, (rows.select(key) for rows in tables))
+    return materialize(keys.distinct(), "keys")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.periods import DEFAULT_CUTOVER, recorded_before
 from loanloom.operators.linking import LINK_COLUMNS
 from loanloom.operators.stores import AccountStore, FeatureStore, LinkStore
-from loanloom.schemas import ACCOUNTS, RELATIONS, LoanBook
+from loanloom.schemas import ACCOUNTS, RELATIONS, LoanBook, key_type_of
 from loanloom.sources.storage import output_folder
 from loanloom.sources.tables import load_book, load_extract
 from loanloom.sources.versioned import CHANGE
@@ -22,8 +22,8 @@ def upsert_account_records(
     spark: SparkSession, data_dir: str, output: str | None = None, cutover: str = DEFAULT_CUTOVER
 ) -> DataFrame:
     """The current record of each loan, and whether the delivery inserted, updated or left it."""
-    store = AccountStore(spark, output_folder(spark, output))
     records = load_extract(spark, data_dir, ACCOUNTS, "recorded_at")
+    store = AccountStore(spark, output_folder(spark, output), key_type_of(records))
     store.merge(records.where(recorded_before(cutover)))
     changes = store.merge(records.where(~recorded_before(cutover)))
     kinds = changes.select("account_key", CHANGE)
@@ -36,8 +36,8 @@ def incremental_link_merge(
     spark: SparkSession, data_dir: str, output: str | None = None, cutover: str = DEFAULT_CUTOVER
 ) -> DataFrame:
     """The pairs of the one-to-one link that the delivery kept, added and removed."""
-    store = LinkStore(spark, output_folder(spark, output))
     relations = load_extract(spark, data_dir, RELATIONS, "recorded_at")
+    store = LinkStore(spark, output_folder(spark, output), key_type_of(relations))
     store.merge(relations.where(recorded_before(cutover)))
     changes = store.merge(relations.where(~recorded_before(cutover)))
     kept = store.link.read().join(changes, "row_ord", "anti")
@@ -50,8 +50,8 @@ def incremental_feature_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, cutover: str = DEFAULT_CUTOVER
 ) -> DataFrame:
     """Per account record, how many feature rows the delivery inserted, deleted and relabelled."""
-    store = FeatureStore(spark, output_folder(spark, output))
     book = load_book(spark, data_dir, "recorded_at")
+    store = FeatureStore(spark, output_folder(spark, output), key_type_of(book.relations))
     store.merge(LoanBook(*(rows.where(recorded_before(cutover)) for rows in book)))
     before = store.features.read()
     changes = store.merge(LoanBook(*(rows.where(~recorded_before(cutover)) for rows in book)))

@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class Extract:
-    """One input: its table name, its CSV file name and the columns it is required to have."""
+    """One input: its table name, its CSV file name and the columns it is required to have.
+
+    Some jobs also need its ``times`` or ``notes``, which a file may leave out.
+    """
 
     table: str
     file_name: str
     keys: tuple[str, ...]
     numbers: tuple[str, ...] = ()
     texts: tuple[str, ...] = ()
+    times: tuple[str, ...] = ("recorded_at",)
+    notes: tuple[str, ...] = ()
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -32,9 +37,23 @@ class Extract:
         """The same extract for a lender whose keys are codes rather than numbers."""
         return replace(self, keys=(), texts=self.keys + self.texts)
 
+    def keyed_by(self, key_type: str) -> Extract:
+        return self.with_text_keys() if key_type == "string" else self
+
+
+def key_type_of(rows: DataFrame) -> str:
+    """'string' if a table's people and accounts have text keys, otherwise 'bigint'."""
+    kinds = {kind for name, kind in rows.dtypes if name in RELATIONS.keys}
+    return "string" if "string" in kinds else "bigint"
+
 
 # File and column names that senders of extracts have to use.
-RELATIONS = Extract("loan_relations", "ca_relation_typed.csv", keys=("person_key", "account_key"))
+RELATIONS = Extract(
+    "loan_relations",
+    "ca_relation_typed.csv",
+    keys=("person_key", "account_key"),
+    notes=("holder_role",),
+)
 ACCOUNTS = Extract(
     "loan_accounts",
     "account_typed.csv",
@@ -60,6 +79,8 @@ PAYMENTS = Extract(
     "payment_typed.csv",
     keys=("account_key",),
     numbers=("capital_amount", "payinterest", "payexpenses"),
+    times=("paid_at", "recorded_at"),
+    notes=("payment_ref",),
 )
 PERSONS = Extract(
     "persons", "person_typed.csv", keys=("person_key",), texts=("marital_status", "gender")

@@ -37,6 +37,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def find(spark: SparkSession, pattern: str) -> list[FileInfo]:
     """The files and folders that match a glob pattern, hidden and empty ones included."""
     system, location = _locate(spark, pattern)

@@ -4,36 +4,43 @@ Every change is one folder, numbered by the delivery or micro-batch that caused
 only once its marker file is there. A job computes version *n* from the versions before *n*, so
 repeating it after a failure writes the same folder again and nothing is lost or doubled.
 
-Writing costs as much as the change, not as the table. Every ``SNAPSHOT_EVERY`` upserts the table
-is written out whole, which bounds the work of reading it. Folders older than the newest snapshot
-are no longer read and can be left to the storage's expiry rules. There must be one writer.
+Writing costs as much as the change, and reading by key as much as the keys: a part too large for
+one task is laid out in hash buckets, of which ``matching`` opens only those it needs. Once there
+are more than ``MAX_PARTS`` parts the newest are compacted into one, leaving alone the older ones
+that are much larger. The marker lists the parts in force; folders it does not name can be left to
+the storage's expiry rules. There must be one writer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanloom.operators.joins import join_on
+from loanloom.operators import sizing
+from loanloom.operators.joins import join_on, lookup
 from loanloom.sources import storage
 
-SNAPSHOT_EVERY = 16
+MAX_PARTS = 16
 CHANGE = "change"
 _MARKER = "_COMMITTED"
 
+# Bounds the bucket numbers that a read fetches; buckets of larger parts take several tasks each.
+_MAX_BUCKETS = 1 << 16
+
 
 class _Part(NamedTuple):
-    version: int
-    kind: str
+    """Stored rows. Those of a part that ``overrides`` replace or delete rows of earlier parts."""
 
-    @property
-    def folder(self) -> str:
-        return f"{self.version:010d}-{self.kind}"
+    folder: str
+    overrides: bool
+    size: int
+    buckets: int = 1
 
 
 def difference(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,35 +63,59 @@ def difference(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 class VersionedTable:
-    """A table at ``path`` with the DDL ``schema``, in which the null-safe ``keys`` are unique."""
+    """A table at ``path`` with the DDL ``schema``, in which the null-safe ``keys`` are unique.
+
+    ``found_by`` is the column that rows are looked up by, the first key unless given. Its value
+    must never change for a key.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        found_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self._fields = StructType.fromDDL(schema)
         self.columns = self._fields.names
+        self.found_by = found_by or [*self.keys, *self.columns][0]
 
     def next_version(self) -> int:
-        return max((part.version + 1 for part in self._parts()), default=0)
+        return max(self._markers(), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version."""
         return self._resolve(self._parts(before))
 
+    def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Those rows of ``read`` whose ``found_by`` occurs in ``wanted``, best a stored table."""
+        parts, hashes = self._parts(before), None
+        if not parts:
+            return self._resolve(parts)
+        column = F.col(self.found_by).cast(self._fields[self.found_by].dataType)
+        values = wanted.select(column).distinct()
+        if (most := max(part.buckets for part in parts)) > 1:
+            hashes = [number for (number,) in values.select(self._bucket(most)).distinct().collect()]
+        rows = self._resolve(parts, hashes)
+        return lookup(rows, values, [self.found_by], "semi", ", ".join(self.keys))
+
     def append(self, version: int, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are new, and return them as stored."""
-        return self._commit(version, "append", self._conform(rows)).drop(CHANGE)
+        return self._commit(version, self._conform(rows), self._parts(version))
 
     def append_new(self, version: int, rows: DataFrame) -> DataFrame:
         """Add and return those of the rows whose keys the table lacks."""
-        known = self.read(version).select(*self.keys)
+        known = self.matching(rows, version).select(*self.keys)
         return self.append(version, join_on(rows, known, self.keys, "anti"))
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        self._commit(version, "snapshot", self._conform(rows))
+        self._commit(version, self._conform(rows), [])
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Insert the rows, replacing stored ones of the same key."""
@@ -96,56 +127,92 @@ class VersionedTable:
 
     def merge(self, version: int, changes: DataFrame) -> DataFrame:
         """Delete the rows whose ``change`` is 'deleted', upsert the others, and return both."""
-        stored = self._commit(version, "merge", self._conform(changes, CHANGE))
-        parts = [*self._parts(version), _Part(version, "merge")]
-        if len(parts) > SNAPSHOT_EVERY:
-            self.replace(version, self._resolve(parts))
+        return self._commit(version, self._conform(changes, CHANGE), self._parts(version))
+
+    def _commit(self, version: int, rows: DataFrame, earlier: list[_Part]) -> DataFrame:
+        folder = f"{version:010d}-change"
+        stored = storage.write_table(rows, self.path, folder)
+        parts = [*earlier, _Part(folder, CHANGE in rows.columns, sizing.estimated_bytes(stored))]
+        if crowd := self._due_for_compaction(parts):
+            kept = parts[:-crowd]
+            parts = [*kept, self._compact(parts[-crowd:], f"{version:010d}-compacted", not kept)]
+        storage.write_text(self.spark, f"{self.path}/{folder}/{_MARKER}", json.dumps(parts))
         return stored
 
-    def _commit(self, version: int, kind: str, rows: DataFrame) -> DataFrame:
-        part = _Part(version, kind)
-        storage.write_table(rows, self.path, part.folder)
-        storage.write_text(self.spark, f"{self.path}/{part.folder}/{_MARKER}", "")
-        return self._load(part).select(*rows.columns)
+    def _due_for_compaction(self, parts: Sequence[_Part]) -> int:
+        """How many of the newest parts to rewrite as one."""
+        if len(parts) <= MAX_PARTS:
+            return int(parts[-1].size > sizing.bytes_per_task(self.spark))
+        first = len(parts) - 2
+        while first and parts[first - 1].size <= 2 * sum(part.size for part in parts[first:]):
+            first -= 1
+        return len(parts) - first
+
+    def _compact(self, parts: Sequence[_Part], folder: str, is_oldest: bool) -> _Part:
+        """Deletions have to be kept as long as an older part may hold their rows."""
+        overrides = not is_oldest and any(part.overrides for part in parts)
+        rows = self._latest(parts) if overrides else self._resolve(parts)
+        size = sum(part.size for part in parts)
+        buckets = min(1 << (size // sizing.bytes_per_task(self.spark)).bit_length(), _MAX_BUCKETS)
+        if buckets > 1:
+            dealt = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+            writer = dealt.write.partitionBy("bucket")
+        else:
+            writer = rows.hint("rebalance").write
+        writer.parquet(f"{self.path}/{folder}", mode="overwrite")
+        return _Part(folder, overrides, storage.size(self.spark, f"{self.path}/{folder}"), buckets)
+
+    def _bucket(self, buckets: int) -> Column:
+        """Bucket counts are powers of two, so a finer bucket's number gives every coarser one's."""
+        return F.pmod(F.xxhash64(self.found_by), F.lit(buckets))
+
+    def _markers(self) -> dict[int, str]:
+        markers = storage.find(self.spark, f"{self.path}/*-change/{_MARKER}")
+        return {int(m.path.split("/")[-2].split("-")[0]): m.path for m in markers if m.size}
 
     def _parts(self, before: int | None = None) -> list[_Part]:
-        """The committed folders from the newest snapshot on, oldest first."""
-        parts: list[_Part] = []
-        for marker in storage.find(self.spark, f"{self.path}/*/{_MARKER}"):
-            version, kind = marker.path.split("/")[-2].split("-")
-            part = _Part(int(version), kind)
-            if before is None or part.version < before:
-                parts = [part] if kind == "snapshot" else [*parts, part]
-        return parts
-
-    def _resolve(self, parts: Sequence[_Part]) -> DataFrame:
+        """The parts in force, oldest first."""
+        markers = self._markers()
+        versions = [version for version in markers if before is None or version < before]
+        listed = storage.read_text(self.spark, markers[max(versions)]) if versions else "[]"
+        return [_Part(*fields) for fields in json.loads(listed)]
+
+    def _resolve(self, parts: Sequence[_Part], hashes: Collection[int] | None = None) -> DataFrame:
         """The oldest part is the large one; it is only filtered by the keys of the others."""
-        if not parts:
-            blanks = (f"NULL AS {name}" for name in self.columns)
-            return self._conform(self.spark.range(0).selectExpr(*blanks)).limit(0)
-        base, *later = parts
-        if all(part.kind == "append" for part in later):
-            return self._load(*parts).drop(CHANGE)
-        changes = self._latest(later)
-        untouched = join_on(self._load(base), changes.select(*self.keys), self.keys, "anti")
+        if not any(part.overrides for part in parts[1:]):
+            return self._load(parts, hashes).drop(CHANGE)
+        changes = self._latest(parts[1:], hashes)
+        oldest = self._load(parts[:1], hashes)
+        untouched = join_on(oldest, changes.select(*self.keys), self.keys, "anti")
         return untouched.unionByName(changes.where(f"NOT {CHANGE} <=> 'deleted'")).drop(CHANGE)
 
-    def _latest(self, parts: Sequence[_Part]) -> DataFrame:
+    def _latest(self, parts: Sequence[_Part], hashes: Collection[int] | None = None) -> DataFrame:
         """The last change of each key that the parts touch."""
         if len(parts) == 1:
-            return self._load(parts[0])
-        log = reduce(
-            DataFrame.unionByName,
-            (self._load(part).withColumn("_version", F.lit(part.version)) for part in parts),
-        )
+            return self._load(parts, hashes)
+        aged = (self._load([p], hashes).withColumn("_order", F.lit(n)) for n, p in enumerate(parts))
         values = [name for name in (*self.columns, CHANGE) if name not in self.keys]
-        return log.groupBy(*self.keys).agg(
-            *(F.expr(f"max_by({name}, _version) AS {name}") for name in values)
+        return (
+            reduce(DataFrame.unionByName, aged)
+            .groupBy(*self.keys)
+            .agg(*(F.expr(f"max_by({name}, _order) AS {name}") for name in values))
         )
 
-    def _load(self, *parts: _Part) -> DataFrame:
-        paths = (f"{self.path}/{part.folder}" for part in parts)
-        return self.spark.read.schema(f"{self.schema}, {CHANGE} string").parquet(*paths)
+    def _load(self, parts: Sequence[_Part], hashes: Collection[int] | None) -> DataFrame:
+        paths = []
+        for part in parts:
+            folder = f"{self.path}/{part.folder}"
+            if hashes is None or part.buckets == 1:
+                paths.append(folder)
+            else:
+                wanted = {str(number % part.buckets) for number in hashes}
+                filled = storage.find(self.spark, f"{folder}/bucket=*")
+                paths += [each.path for each in filled if each.path.rpartition("=")[2] in wanted]
+        if not paths:
+            blanks = (f"string(NULL) AS {name}" for name in (*self.columns, CHANGE))
+            return self._conform(self.spark.range(0).selectExpr(*blanks), CHANGE).limit(0)
+        reader = self.spark.read.schema(f"{self.schema}, {CHANGE} string")
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
     def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields)

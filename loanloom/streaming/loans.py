@@ -8,7 +8,7 @@ from loanloom.operators.labelling import Bounds, column_bounds, label_delays
 from loanloom.operators.linking import attach_person
 from loanloom.operators.stores import LinkStore
 from loanloom.plans.links import one_to_one_link
-from loanloom.schemas import ACCOUNTS, LABEL, RELATIONS
+from loanloom.schemas import ACCOUNTS, LABEL, RELATIONS, key_type_of
 from loanloom.sources.storage import materialize, output_folder
 from loanloom.sources.tables import small_table
 from loanloom.sources.versioned import VersionedTable
@@ -20,8 +20,9 @@ def stream_one_to_one_link(
 ) -> DataFrame:
     """Maintain the one-to-one link. First means lowest ``row_ord``, not first to arrive."""
     output = output_folder(spark, output)
-    store = LinkStore(spark, output)
-    consume(extract_stream(spark, data_dir, RELATIONS, pace), store.merge, output, pace)
+    relations = extract_stream(spark, data_dir, RELATIONS, pace)
+    store = LinkStore(spark, output, key_type_of(relations))
+    consume(relations, store.merge, output, pace)
     return store.link.read()
 
 
@@ -40,7 +41,8 @@ class Watchlist:
     """The listed loans, all delays received so far, and the two extremes among those."""
 
     def __init__(self, spark: SparkSession, folder: str, link: DataFrame):
-        delay = "row_ord bigint, account_key bigint, person_key bigint, delay_days double"
+        key = key_type_of(link)
+        delay = f"row_ord bigint, account_key {key}, person_key {key}, delay_days double"
         self.spark = spark
         self.link = link
         self.delays = VersionedTable(spark, f"{folder}/delays", delay, ["row_ord"])

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.operators.columns import fill_numeric
-from loanloom.operators.joins import join_on, lookup
+from loanloom.operators.joins import join_on
 from loanloom.operators.linking import keep_first, keep_linked
 from loanloom.plans.links import one_to_one_link
-from loanloom.schemas import PAYMENTS
+from loanloom.schemas import PAYMENTS, key_type_of
 from loanloom.sources.storage import materialize, output_folder
-from loanloom.sources.versioned import VersionedTable
+from loanloom.sources.versioned import CHANGE, VersionedTable
 from loanloom.streaming.runner import Pace, consume, extract_stream
 
 AMOUNTS = PAYMENTS.numbers
@@ -28,11 +28,11 @@ def stream_account_payment_totals(
     """
     output = output_folder(spark, output)
     link = keep_linked(one_to_one_link(spark, data_dir), "person_key").drop("row_ord")
-    link = materialize(link, "link")
+    link, key = materialize(link, "link"), key_type_of(link)
     table = VersionedTable(
         spark,
         f"{output}/totals",
-        f"account_key bigint, person_key bigint, payment_rows bigint, {_AMOUNT_FIELDS}, "
+        f"account_key {key}, person_key {key}, payment_rows bigint, {_AMOUNT_FIELDS}, "
         "last_paid_at timestamp_ntz",
         ["account_key"],
     )
@@ -78,7 +78,8 @@ class DailyRepayments:
     """Daily totals, and the row that currently counts for each payment.
 
     That row is the one with the lowest ``row_ord``, whenever it arrives, so Spark's
-    ``dropDuplicates``, which keeps the first to arrive, would not do.
+    ``dropDuplicates``, which keeps the first to arrive, would not do. ``counted`` finds it by
+    its payment, and ``entries`` finds its amounts by their day.
     """
 
     _TALLIES = ("payment_rows", "late_rows", *AMOUNTS)
@@ -87,30 +88,33 @@ class DailyRepayments:
         day = f"paid_on date, payment_rows bigint, late_rows bigint, {_AMOUNT_FIELDS}"
         self.days = VersionedTable(spark, f"{folder}/days", day, ["paid_on"])
         self.counted = VersionedTable(
-            spark, f"{folder}/counted", f"payment string, row_ord bigint, {day}", ["payment"]
+            spark, f"{folder}/counted", "payment string, row_ord bigint, paid_on date", ["payment"]
+        )
+        self.entries = VersionedTable(
+            spark, f"{folder}/entries", f"row_ord bigint, {day}", ["row_ord"], "paid_on"
         )
 
     def merge(self, payments: DataFrame, version: int) -> None:
         """Add new payments to their days. A day that loses a payment is summed afresh instead,
         because subtracting doubles would leave rounding errors behind.
         """
-        stored = self.counted.read(version).selectExpr(
+        stored = self.counted.matching(payments, version).selectExpr(
             "payment", "row_ord AS old_row", "paid_on AS old_day"
         )
         winners = keep_first(payments, ["payment"]).join(stored, "payment", "left")
         winners = materialize(winners.where("old_row IS NULL OR row_ord < old_row"), "payments")
         self.counted.upsert(version, winners)
-
-        added = materialize(self._per_day(winners), "days")
-        totals = join_on(self.days.read(version), added, ["paid_on"], "semi").unionByName(added)
-        corrected = winners.where("old_row IS NOT NULL").selectExpr("old_day AS paid_on").distinct()
-        corrected = materialize(corrected, "corrected-days")
-        if not corrected.isEmpty():
-            recounted = lookup(self.counted.read(version + 1), corrected, ["paid_on"], "semi")
-            totals = join_on(totals, corrected, ["paid_on"], "anti")
-            totals = totals.unionByName(self._per_day(recounted))
-        touched = added.select("paid_on").union(corrected)
-        old = join_on(self.days.read(version), touched, ["paid_on"], "semi")
+        ousted = winners.where("old_row IS NOT NULL").selectExpr(
+            "old_row AS row_ord", "old_day AS paid_on", f"'deleted' AS {CHANGE}"
+        )
+        inserted = winners.withColumn(CHANGE, F.lit("inserted"))
+        changes = self.entries.merge(version, inserted.unionByName(ousted, allowMissingColumns=True))
+
+        old = self.days.matching(changes, version)
+        totals = old.unionByName(self._per_day(winners))
+        if not ousted.isEmpty():
+            totals = join_on(totals, ousted.select("paid_on").distinct(), ["paid_on"], "anti")
+            totals = totals.unionByName(self._per_day(self.entries.matching(ousted, version + 1)))
         self.days.revise(version, old, self._per_day(totals))
 
     def _per_day(self, rows: DataFrame) -> DataFrame:

@@ -6,12 +6,15 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from loanloom.schemas import Extract
+from loanloom.operators.columns import require_columns
+from loanloom.schemas import Extract, key_type_of
 from loanloom.sources.storage import scratch_scope
-from loanloom.sources.tables import conform
+from loanloom.sources.tables import conform, read_table
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,12 @@ class Pace:
 def table_stream(
     spark: SparkSession, data_dir: str, table: str, schema: str, pace: Pace
 ) -> DataFrame:
-    """The columns in ``schema`` of the files that arrive in ``<data_dir>/<table>.parquet``."""
+    """The columns in ``schema`` of the files that arrive in ``<data_dir>/<table>.parquet``.
+
+    Spark would read a column that the files lack as null, so the table is checked at the start.
+    """
+    if (present := _delivered(spark, data_dir, table)) is not None:
+        require_columns(present.columns, StructType.fromDDL(schema).names, table)
     reader = spark.readStream.schema(schema)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
@@ -40,7 +48,12 @@ def table_stream(
 def extract_stream(
     spark: SparkSession, data_dir: str, extract: Extract, pace: Pace, **extra: str
 ) -> DataFrame:
-    """An extract as a stream, with ``extra`` columns given as ``name="type"``."""
+    """An extract as a stream, with ``extra`` columns given as ``name="type"``.
+
+    Its keys are text if those of the files that are there at the start are.
+    """
+    if (present := _delivered(spark, data_dir, extract.table)) is not None:
+        extract = extract.keyed_by(key_type_of(present))
     fields = ["row_ord bigint", extract.schema, *(f"{name} {kind}" for name, kind in extra.items())]
     stream = table_stream(spark, data_dir, extract.table, ", ".join(fields), pace)
     return conform(stream, extract, *extra)
@@ -73,3 +86,13 @@ def consume(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _delivered(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
+    """The table as it is now, or None while its folder is still empty."""
+    try:
+        return read_table(spark, data_dir, table)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None

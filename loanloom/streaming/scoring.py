@@ -17,7 +17,7 @@ from loanloom.operators.splitting import stratified_split
 from loanloom.operators.stores import FeatureStore
 from loanloom.operators.widening import LinkedBook, feature_table
 from loanloom.plans.features import load_linked, split_features
-from loanloom.schemas import EXTRACTS, LABEL, PAYMENTS, ROW_IDS, LoanBook
+from loanloom.schemas import EXTRACTS, LABEL, PAYMENTS, ROW_IDS, LoanBook, key_type_of
 from loanloom.sources.storage import materialize, output_folder
 from loanloom.sources.tables import small_table
 from loanloom.sources.versioned import CHANGE, VersionedTable
@@ -77,26 +77,27 @@ def stream_model_refresh(
     pace: Pace = Pace(),
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Retrain after every micro-batch of the five extracts, and list the published versions.
+    """Retrain whenever a micro-batch changes the feature table, and list the published versions.
 
     New feature rows are first scored by the version current at their arrival, which has never
     seen them. So beside its hold-out ``accuracy`` each version gets a ``live_accuracy``.
     """
     output = output_folder(spark, output)
-    refresher = ModelRefresher(spark, output, settings)
     streams = {each.table: extract_stream(spark, data_dir, each, pace) for each in EXTRACTS}
-    consume(interleave(streams), refresher.merge, output, pace)
+    events = interleave(streams)
+    refresher = ModelRefresher(spark, output, settings, key_type_of(events))
+    consume(events, refresher.merge, output, pace)
     return refresher.history()
 
 
 class ModelRefresher:
     """A feature store, the models trained on it so far, and the scores they gave to new rows."""
 
-    def __init__(self, spark: SparkSession, folder: str, settings: ForestSettings):
+    def __init__(self, spark: SparkSession, folder: str, settings: ForestSettings, key_type: str):
         self.spark = spark
         self.folder = folder
         self.settings = settings
-        self.store = FeatureStore(spark, folder)
+        self.store = FeatureStore(spark, folder, key_type)
         self.versions = VersionedTable(
             spark,
             f"{folder}/versions",
@@ -114,7 +115,10 @@ class ModelRefresher:
 
     def merge(self, events: DataFrame, version: int) -> None:
         delivery = LoanBook(*(events.where(F.col("source") == each.table) for each in EXTRACTS))
-        arrived = self.store.merge(delivery, version).where(f"{CHANGE} = 'inserted'")
+        changes = self.store.merge(delivery, version)
+        if changes.isEmpty():
+            return
+        arrived = changes.where(f"{CHANGE} = 'inserted'")
         (current,) = self.versions.read(version).agg(F.max("model_version")).first()
         if current is not None:
             scored = DelinquencyModel.load(self.spark, self.model_folder(current)).score(arrived)
@@ -139,7 +143,7 @@ class ModelRefresher:
         except SplitError as reason:
             log.warning("No model for micro-batch %d: %s", version, reason)
             return
-        model = DelinquencyModel.fit(split, settings=self.settings)
+        model = DelinquencyModel.fit(split, self.store.bounds(version + 1), self.settings)
         holdout = accuracy(model.score(split.where(IS_TEST)))
         model.save(self.spark, self.model_folder(version))
         record = (version, rows.count(), holdout.rows, holdout.share, format_report(holdout.share))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.operators.joins import lookup
 from loanloom.operators.requests import distinct_requests, release_requests
 from loanloom.operators.uploads import FOLDER_ENTRY, admit_files, current_files, stored_files
 from loanloom.sources.storage import materialize, output_folder
@@ -45,7 +44,7 @@ class UploadFolders:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.log = VersionedTable(
-            spark, f"{folder}/log", f"{_UPLOAD}, file_text string", ["file_id"]
+            spark, f"{folder}/log", f"{_UPLOAD}, file_text string", ["file_id"], "session_id"
         )
         self.landing = VersionedTable(
             spark,
@@ -56,15 +55,17 @@ class UploadFolders:
         )
 
     def merge(self, uploads: DataFrame, version: int) -> None:
-        """Texts of unacceptable files are never stored; others move only if their entry changes."""
+        """Texts of unacceptable files are never stored. Those of earlier micro-batches are read
+        only for the rare session in which a late file changes the entry of an earlier one.
+        """
         text = F.when(F.col("is_admitted"), F.col("file_text"))
         arrived = self.log.append(version, admit_files(uploads).withColumn("file_text", text))
-        sessions = arrived.select("session_id").distinct()
-        log = self.log.read(version + 1)
-        new = current_files(stored_files(_within(sessions, log.drop("file_text"), "file_id")))
-        old = _within(sessions, self.landing.read(version).drop("file_text"), "file_id")
-        changes = difference(old, new, FOLDER_ENTRY)
-        self.landing.merge(version, changes.join(log.select("file_id", "file_text"), "file_id"))
+        new = current_files(stored_files(self.log.matching(arrived, version + 1).drop("file_text")))
+        old = self.landing.matching(arrived, version).drop("file_text")
+        changes = materialize(difference(old, new, FOLDER_ENTRY), "entries")
+        earlier = self.log.matching(changes.join(arrived, "file_id", "anti"), version)
+        texts = arrived.unionByName(earlier).select("file_id", "file_text")
+        self.landing.merge(version, changes.join(texts, "file_id"))
 
 
 def stream_run_triggers(
@@ -85,14 +86,16 @@ class RunQueue:
     """Both logs, and ``triggers``, which has one row per request, waiting or released."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.uploads = VersionedTable(spark, f"{folder}/uploads", _UPLOAD, ["file_id"])
-        self.requests = VersionedTable(spark, f"{folder}/requests", _REQUEST, ["request_id"])
-        self.triggers = VersionedTable(
-            spark,
-            f"{folder}/triggers",
+        def table(name: str, schema: str, key: str) -> VersionedTable:
+            return VersionedTable(spark, f"{folder}/{name}", schema, [key], "session_id")
+
+        self.uploads = table("uploads", _UPLOAD, "file_id")
+        self.requests = table("requests", _REQUEST, "request_id")
+        self.triggers = table(
+            "triggers",
             "request_id bigint, session_id bigint, files_present int, status string, "
             "released_at timestamp_ntz",
-            ["request_id"],
+            "request_id",
         )
 
     def merge(self, events: DataFrame, version: int) -> None:
@@ -102,12 +105,7 @@ class RunQueue:
         sessions = uploads.select("session_id").union(requests.select("session_id")).distinct()
         sessions = materialize(sessions, "sessions")
         new = release_requests(
-            _within(sessions, self.requests.read(version + 1), "request_id"),
-            stored_files(_within(sessions, self.uploads.read(version + 1), "file_id")),
+            self.requests.matching(sessions, version + 1),
+            stored_files(self.uploads.matching(sessions, version + 1)),
         )
-        old = _within(sessions, self.triggers.read(version), "request_id")
-        self.triggers.revise(version, old, new)
-
-
-def _within(sessions: DataFrame, rows: DataFrame, row_id: str) -> DataFrame:
-    return lookup(rows, sessions, ["session_id"], "semi", spread_by=row_id)
+        self.triggers.revise(version, self.triggers.matching(sessions, version), new)

@@ -4,6 +4,7 @@ from loanloom.operators.stores import AccountStore, FeatureStore, LinkStore
 from loanloom.plans.features_sql import LABELLED_FEATURE_TABLE
 from loanloom.schemas import ACCOUNTS, LoanBook
 from loanloom.sources.tables import load_book, load_extract, small_table
+from loanloom.sources.versioned import VersionedTable
 from tests import books
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -39,6 +40,38 @@ def test_moved_bounds_relabel_only_the_loans_they_flip(spark, tmp_path):
     assert_rows(changes, [(2, 0, "updated"), (3, 1, "inserted")])
 
 
+def test_unlinking_the_most_delayed_loan_moves_the_bounds_back(spark, tmp_path):
+    book = load_book(spark, books.write_tables(tmp_path / "in", books.loans(0, 50, 100, 1000)))
+    store = FeatureStore(spark, str(tmp_path / "out"))
+    store.merge(book)
+    takeover = small_table(spark, [(0, None, 3)], "row_ord long, person_key long, account_key long")
+    changes = store.merge(book._replace(relations=takeover))
+    assert_rows(changes.select("account_key", "change"), [(2, "updated"), (3, "deleted")])
+    assert store.bounds() == (0, 100)
+
+
+def test_a_delivery_of_one_payment_opens_few_of_the_stored_files(
+    spark, medium_dir, tmp_path, settings, monkeypatch
+):
+    book, store = load_book(spark, medium_dir), FeatureStore(spark, str(tmp_path))
+    opened, load = set(), VersionedTable._load
+
+    def watched(*arguments):
+        rows = load(*arguments)
+        opened.update(rows.inputFiles())
+        return rows
+
+    with settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
+        store.merge(book)
+        stored = {*store.payments.read().inputFiles(), *store.features.read().inputFiles()}
+        (account,) = store.features.read().agg(F.min("account_key")).first()
+        payment = small_table(spark, [(10**9, account, 1.0, 1.0, 1.0)], store.payments.schema)
+        monkeypatch.setattr(VersionedTable, "_load", watched)
+        delivery = LoanBook(*(rows.limit(0) for rows in book))._replace(payments=payment)
+        assert not store.merge(delivery).isEmpty()
+    assert 0 < len(opened & stored) <= len(stored) / 8
+
+
 def test_features_equal_a_rebuild_after_any_deliveries(spark, odd_dir, tmp_path):
     book = load_book(spark, odd_dir)
     store = FeatureStore(spark, str(tmp_path))

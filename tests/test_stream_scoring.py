@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from loanloom.models.delinquency import DelinquencyModel
 from loanloom.models.forest import ForestSettings, with_prediction
 from loanloom.schemas import LABEL
 from loanloom.streaming.scoring import stream_model_refresh, stream_payment_scoring
@@ -59,3 +60,7 @@ def test_each_delivery_is_scored_by_the_version_before_it(spark, tmp_path, monke
     with crash_after_first_commit(monkeypatch):
         refresh()
     assert_rows(refresh().drop("report"), [(1, 40, 8, 1.0, 20, 1.0), (2, 60, 12, 1.0, 0, None)])
+    assert DelinquencyModel.load(spark, f"{output}/models/2").preprocessing.bounds == (0, 100)
+
+    books.write_tables(data_dir, {"loan_payments": [{"row_ord": 1, "account_key": 999}]}, "unlinked")
+    assert refresh().count() == 2

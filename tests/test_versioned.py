@@ -16,8 +16,8 @@ def table(spark, tmp_path):
     return VersionedTable(spark, str(tmp_path), SCHEMA, ["key"])
 
 
-def test_it_behaves_like_a_dictionary_across_snapshots(spark, table, monkeypatch):
-    monkeypatch.setattr(versioned, "SNAPSHOT_EVERY", 3)
+def test_it_behaves_like_a_dictionary_across_compactions(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PARTS", 3)
     draw = random.Random(2)
     states = [{}]
     for version in range(7):
@@ -27,7 +27,7 @@ def test_it_behaves_like_a_dictionary_across_snapshots(spark, table, monkeypatch
     for version, state in enumerate(states):
         assert_rows(table.read(before=version), state.items())
     assert table.next_version() == 7
-    assert list(Path(table.path).glob("*-snapshot"))
+    assert list(Path(table.path).glob("*-compacted"))
 
 
 def test_only_the_difference_is_written(spark, table):
@@ -40,7 +40,7 @@ def test_only_the_difference_is_written(spark, table):
 def test_a_half_written_version_is_invisible_and_can_be_redone(spark, table):
     table.upsert(0, small_table(spark, [(1, "a")], SCHEMA))
     small_table(spark, [(1, "torn"), (9, "torn")], SCHEMA).write.parquet(
-        f"{table.path}/0000000001-merge"
+        f"{table.path}/0000000001-change"
     )
     assert table.next_version() == 1
     assert_rows(table.read(), [(1, "a")])
@@ -49,8 +49,32 @@ def test_a_half_written_version_is_invisible_and_can_be_redone(spark, table):
         assert_rows(table.read(), [(1, "a"), (2, "b")])
 
 
-def test_redoing_a_version_with_other_rows_redoes_its_snapshot(spark, table, monkeypatch):
-    monkeypatch.setattr(versioned, "SNAPSHOT_EVERY", 1)
+def test_redoing_a_version_with_other_rows_redoes_its_compaction(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PARTS", 1)
     for version, row in [(0, (1, "a")), (1, (2, "abandoned")), (1, (3, "c"))]:
         table.upsert(version, small_table(spark, [row], SCHEMA))
     assert_rows(table.read(), [(1, "a"), (3, "c")])
+
+
+def test_appends_are_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PARTS", 2)
+    for version in range(7):
+        table.append(version, small_table(spark, [(version, "a")], SCHEMA))
+    assert_rows(table.read(), [(key, "a") for key in range(7)])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
+
+
+def test_small_changes_neither_read_nor_rewrite_a_large_table(spark, table, settings, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PARTS", 2)
+    rows = spark.range(8000).selectExpr("nullif(id, 0) AS key", "sha(string(id)) AS value")
+    with settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        table.append(0, rows)
+        large = set(table.read().inputFiles())
+        for version, (key, new) in enumerate([(5, []), (None, [(None, "x")]), (6, [(6, "y")])], 1):
+            old = table.matching(small_table(spark, [(key,)], "key int"), version)
+            assert len(large & set(old.inputFiles())) <= len(large) / 8
+            assert table.revise(version, old, small_table(spark, new, SCHEMA)).count() == 1
+    assert large < set(table.read().inputFiles())
+    wanted = small_table(spark, [(5,), (None,), (6,), (-1,)], "key bigint")
+    assert_rows(table.matching(wanted), [(None, "x"), (6, "y")])
+    assert table.read().count() == 7999
