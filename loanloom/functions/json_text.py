@@ -1,7 +1,14 @@
-"""Strict JSON, as column expressions. Spark refuses nesting of about 1,000 levels or more."""
+"""Strict JSON, as column expressions.
+
+Spark's reader refuses nesting of about 1,000 levels and very long member names, and turns a number
+beyond a double into "Infinity". ``read_members`` has no such limits and is for those texts alone.
+"""
 
 from __future__ import annotations
 
+import json
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +20,18 @@ _STRICT = {
     "maxNumLen": str(2**31 - 1),
 }
 
+# No text shorter than this reaches a limit on nesting or names.
+_SHORTEST_REFUSED = 1900
+
+_TOKEN = re.compile(
+    r"""[ \t\r\n]*+(?:
+        (?P<string>"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")
+      | (?P<value>-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null)
+      | (?P<mark>.))""",
+    re.VERBOSE | re.DOTALL,
+)
+_VALUE = frozenset({"string", "value", "{", "["})
+
 
 def is_json(text: Column) -> Column:
     """Whether a text is exactly one JSON value; false for null.
@@ -35,3 +54,39 @@ def has_member(text: Column, name: str) -> Column:
 def member_text(text: Column, name: str) -> Column:
     """The last such member: a string decoded, null as null, anything else as compact JSON."""
     return F.from_json(text, f"`{name}` string", _STRICT)[name]
+
+
+def may_be_misread(text: Column, is_refused: Column, member: Column) -> Column:
+    """Whether one of Spark's limits can be behind a refusal, or behind a member's text."""
+    overflowed = member.contains('Infinity"')
+    return F.coalesce(is_refused & (F.length(text) >= _SHORTEST_REFUSED) | overflowed, F.lit(False))
+
+
+def read_members(text: str) -> dict[str, str] | None:
+    """The top-level members of a JSON text, each as compact JSON; None if it is not JSON.
+
+    The standard library's reader recurses, so this one keeps its own stack of open brackets.
+    """
+    members, current, closers, expected = {}, [], [], _VALUE
+    for match in _TOKEN.finditer(text.rstrip(" \t\r\n")):
+        token = match[match.lastgroup]
+        kind = token if match.lastgroup == "mark" else match.lastgroup
+        kind = "name" if kind == "string" and "name" in expected else kind
+        if kind not in expected:
+            return None
+        if len(closers) > 1 or kind in _VALUE:
+            current.append(token)
+        elif kind == "name":
+            current = members[json.loads(token)] = []
+        if kind in ("{", "["):
+            closers.append("}" if kind == "{" else "]")
+            expected = {"name", "}"} if kind == "{" else {*_VALUE, "]"}
+        elif kind == "name":
+            expected = {":"}
+        elif kind in (":", ","):
+            expected = {"name"} if (kind, closers[-1]) == (",", "}") else _VALUE
+        else:
+            if kind in ("}", "]"):
+                closers.pop()
+            expected = {",", closers[-1]} if closers else set()
+    return None if expected else {name: "".join(tokens) for name, tokens in members.items()}

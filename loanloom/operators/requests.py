@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.json_text import has_member, is_json, member_text
+from loanloom.functions.json_text import (
+    has_member,
+    is_json,
+    may_be_misread,
+    member_text,
+    read_members,
+)
 from loanloom.operators.joins import lookup
 from loanloom.operators.ordering import in_ranges, running_max
 from loanloom.operators.uploads import REQUIRED_FILES
+from loanloom.sources.storage import materialize
 
 # The columns that name a request's version of each of the REQUIRED_FILES.
 FILE_ID_COLUMNS = (
@@ -25,19 +36,44 @@ def parse_requests(log: DataFrame) -> DataFrame:
 
     A request is 'valid' if its body is a JSON object with a member ``ID``, whatever its value.
     Other JSON is 'no_id' and anything else 'bad_json'. Bodies are read ahead of the shuffle that
-    merges the copies of a request, so they are never moved.
+    merges the copies of a request, so they are never moved. Only a body that is too much for
+    Spark's reader, if there is any, is read again in Python.
     """
     body = F.col("request_body")
     status = F.when(~is_json(body), "bad_json").when(has_member(body, "ID"), "valid")
-    return (
+    doubtful = may_be_misread(body, F.col("status") == "bad_json", F.col("computation_id"))
+    parsed = (
         log.withColumn("status", status.otherwise("no_id"))
         .withColumn("computation_id", F.when(F.col("status") == "valid", member_text(body, "ID")))
-        .groupBy("request_id", "session_id", "status", "computation_id")
+        .withColumn("body", F.when(doubtful, body))
+        .select("request_id", "session_id", "status", "computation_id", "body")
+    )
+    parsed = materialize(parsed, "parsed")
+    if not (unusual := parsed.where("body IS NOT NULL")).isEmpty():
+        parsed = parsed.where("body IS NULL").union(unusual.mapInArrow(_read_again, parsed.schema))
+    return (
+        parsed.groupBy("request_id", "session_id", "status", "computation_id")
         .agg(F.count("*").alias("log_rows"))
         .select("request_id", "session_id", "log_rows", "status", "computation_id")
     )
 
 
+def _read_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reading(body: str) -> dict:
+        members = read_members(body)
+        if members is None or "ID" not in members:
+            return {"status": "bad_json" if members is None else "no_id", "computation_id": None}
+        text = members["ID"]
+        if text.startswith('"'):
+            # Half a surrogate pair is no text, and becomes a question mark as it does in Spark.
+            return {"status": "valid", "computation_id": json.loads(text).encode(errors="replace")}
+        return {"status": "valid", "computation_id": None if text == "null" else text}
+
+    for batch in batches:
+        rows = [row | reading(row["body"]) for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+
 def distinct_requests(log: DataFrame) -> DataFrame:
     return log.select("request_id", "session_id", "received_at").distinct()
 

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from loanloom.functions.json_text import read_members
 from loanloom.operators.requests import parse_requests
 from loanloom.plans.uploads import (
     admit_upload_files,
@@ -98,10 +99,28 @@ def test_requests_are_parsed_as_strict_json(spark, request, folder):
     assert_rows(parse_run_requests(spark, data_dir), expected)
 
 
-def test_a_body_nested_beyond_the_limit_is_refused_without_failing_the_job(spark):
-    body = '{"ID": ' + "[" * 100_000 + "]" * 100_000 + "}"
-    log = small_table(spark, [(1, 1, body)], "request_id int, session_id int, request_body string")
-    assert_rows(parse_requests(log), [(1, 1, 1, "bad_json", None)])
+def test_valid_bodies_beyond_the_limits_of_sparks_reader(spark):
+    deep = "[" * 100_000 + "]" * 100_000
+    cases = {
+        f'{{"ID": {deep}}}': ("valid", deep),
+        f'{{"ID": 1, "x": {deep}, "ID": "\\u00e9"}}': ("valid", "é"),
+        f'{{"x": {"[" * 1000}{"]" * 1000}, "ID": null}}': ("valid", None),
+        f'{{"{"k" * 50_001}": 1, "ID": "a"}}': ("valid", "a"),
+        '{"ID": 1e999}': ("valid", "1e999"),
+        '{"ID": {"a": [-1E+999, "Infinity"]}}': ("valid", '{"a":[-1E+999,"Infinity"]}'),
+        deep: ("no_id", None),
+        f'{{"ID": {deep}]}}': ("bad_json", None),
+    }
+    rows = [(n, 1, body) for n, body in enumerate(cases)]
+    log = small_table(spark, rows * 2, "request_id int, session_id int, request_body string")
+    assert_rows(parse_requests(log), [(n, 1, 2, *read) for n, read in enumerate(cases.values())])
+
+
+def test_the_reader_without_limits_is_as_strict(awkward_dir):
+    for row in table_rows(awkward_dir, "run_requests"):
+        members = read_members(row["request_body"] or "")
+        status = "bad_json" if members is None else "valid" if "ID" in members else "no_id"
+        assert status == parse_body(row["request_body"])[0]
 
 
 def upload(file_id, batch_no, name, text=None):
