@@ -7,6 +7,8 @@ from loanloom.plans import (
     audits_sql,
     features,
     features_sql,
+    history,
+    history_sql,
     incremental,
     incremental_sql,
     links,
@@ -40,6 +42,7 @@ EXPECTED = {
     features.category_levels: features_sql.CATEGORY_LEVELS,
     features.feature_vectors: features_sql.FEATURE_VECTORS,
     features.frozen_preprocessing: features_sql.FROZEN_PREPROCESSING,
+    history.backfill_label_history: history_sql.LABEL_HISTORY,
     portfolio.delinquency_by_repay_frequency: portfolio_sql.DELINQUENCY_BY_REPAY_FREQUENCY,
     portfolio.delinquency_by_demographics: portfolio_sql.DELINQUENCY_BY_DEMOGRAPHICS,
     portfolio.delay_band_exposure: portfolio_sql.DELAY_BAND_EXPOSURE,
