@@ -11,38 +11,48 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.periods import DEFAULT_CUTOVER
-from loanloom.models.delinquency import DelinquencyModel
 from loanloom.models.forest import ForestSettings
 from loanloom.plans.ingest import land_batch
-from loanloom.plans.model_runs import run_model, score_book
+from loanloom.plans.model_runs import run_model, score_extracts, serve_run
 from loanloom.plans.resumable import StagedRun
-from loanloom.schemas import EXTRACTS, LoanBook
 from loanloom.session import build_session
 from loanloom.sources.csv_files import read_book
-from loanloom.sources.storage import write_table
+from loanloom.sources.results import read_result, write_result
+from loanloom.sources.storage import scratch_scope, write_table
 from loanloom.streaming.runner import Pace
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
-    arguments.command(build_session(), arguments)
+    spark = build_session()
+    with scratch_scope(spark):
+        arguments.command(spark, arguments)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Train on a folder of the five CSV extracts; save the model and its report."""
-    summary = run_model(_book(spark, arguments), arguments.output, _settings(arguments)).first()
-    print(json.dumps({"computation_ID": arguments.computation_id, "result": summary.report}))
+    """Train on a folder of the five CSV extracts; save the model, its report and the result."""
+    book = read_book(spark, arguments.source, arguments.key_type)
+    summary = run_model(book, arguments.output, _settings(arguments)).first()
+    write_result(spark, arguments.output, arguments.computation_id, summary.report)
+    print(json.dumps(read_result(spark, arguments.output)))
+
+
+def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Like run, but first land the extracts in OUTPUT/tables for the other jobs."""
+    folders = (arguments.source, arguments.output)
+    serve_run(spark, *folders, arguments.computation_id, arguments.key_type, _settings(arguments))
+    print(json.dumps(read_result(spark, arguments.output)))
 
 
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Score a folder of CSV extracts with the model of an earlier run, into OUTPUT/scores."""
-    model = DelinquencyModel.load(spark, arguments.run_folder)
-    write_table(score_book(_book(spark, arguments), model), arguments.output, "scores")
+    folders = (arguments.run_folder, arguments.source, arguments.output)
+    score_extracts(spark, *folders, arguments.key_type)
 
 
 def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Check a folder of CSV extracts and store it as the tables that all other jobs read."""
-    land_batch(spark, arguments.source, arguments.data_dir).show(truncate=False)
+    land_batch(spark, arguments.source, arguments.data_dir, arguments.key_type).show(truncate=False)
 
 
 def _resume(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -65,11 +75,6 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     write_table(job(spark, arguments.data_dir, **options), arguments.output, "result").show()
 
 
-def _book(spark: SparkSession, arguments: argparse.Namespace) -> LoanBook:
-    extracts = [each.with_text_keys() for each in EXTRACTS] if arguments.text_keys else EXTRACTS
-    return read_book(spark, arguments.source, extracts)
-
-
 def _settings(arguments: argparse.Namespace) -> ForestSettings:
     return ForestSettings(**{name: getattr(arguments, name) for name in vars(ForestSettings())})
 
@@ -87,19 +92,27 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("run", _run, "source", "output")
     score = add("score", _score, "source", "run_folder", "output")
-    add("land", _land, "source", "data_dir")
+    serve = add("serve", _serve, "source", "output")
+    land = add("land", _land, "source", "data_dir")
     resume = add("resume", _resume, "data_dir", "output")
     job = add("job", _job, "name", "data_dir", "output")
 
-    run.add_argument("--computation-id", help="echoed in the printed result record")
+    for runner in (run, serve):
+        runner.add_argument("--computation-id", help="stored in the result record")
     job.add_argument("--cutover", default=DEFAULT_CUTOVER, help="first day of the newer period")
     job.add_argument("--files-per-batch", type=int, help="size of a stream's micro-batches")
     job.add_argument("--interval", help="keep a stream polling, such as every '5 minutes'")
-    for reader in (run, score):
-        reader.add_argument("--text-keys", action="store_true", help="keys are not numbers")
-    for trainer in (run, resume):
+    for reader in (run, serve, score, land):
+        reader.add_argument(
+            "--text-keys",
+            action="store_const",
+            dest="key_type",
+            const="string",
+            default="bigint",
+            help="keys are not numbers",
+        )
+    for trainer in (run, serve, resume):
         for name, default in vars(ForestSettings()).items():
             option = f"--{name.replace('_', '-')}"
-            explanation = f"default: {default or 'by the size of the data'}"
-            trainer.add_argument(option, type=int, default=default, help=explanation)
+            trainer.add_argument(option, type=int, default=default, help=f"default: {default}")
     return parser

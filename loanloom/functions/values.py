@@ -1,4 +1,4 @@
-"""Reading keys, numbers and missing values from text, as SQL expressions.
+"""Reading keys, numbers, times and missing values from text, as SQL expressions.
 
 A plain cast is too forgiving: it reads ``12d`` and ``Infinity`` as doubles, and it loses digits
 of a long key written as ``9007199254740993.0``.
@@ -43,6 +43,11 @@ def as_number(field: str) -> str:
     return f"IF({field} RLIKE r'{_NUMBER}', try_cast({field} AS double), NULL)"
 
 
+def as_time(field: str) -> str:
+    """An ISO date with or without a time of day, as wall time; otherwise null."""
+    return f"try_cast({field} AS timestamp_ntz)"
+
+
 def as_key(field: str) -> str:
     """A number whose exact value is whole and fits 64 bits; otherwise null.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.periods import DEFAULT_CUTOVER, recorded_before
-from loanloom.models.preprocessing import Preprocessing
+from loanloom.models.preprocessing import IS_TRAIN, Preprocessing
 from loanloom.operators import splitting
 from loanloom.operators.columns import fill_missing, fill_numeric
 from loanloom.operators.encoding import (
@@ -22,7 +22,7 @@ from loanloom.operators.encoding import (
 from loanloom.operators.joins import join_on
 from loanloom.operators.labelling import DELAY_SCALE, DELAY_THRESHOLD, column_bounds, label_delays
 from loanloom.operators.ordering import number_rows
-from loanloom.operators.scaling import reject_infinite
+from loanloom.operators.scaling import fit_scaler, reject_infinite
 from loanloom.operators.weighting import RowWeights, pooled_moments, with_summaries
 from loanloom.operators.widening import (
     SIDE_COLUMNS,
@@ -43,8 +43,7 @@ from loanloom.schemas import (
     PERSONS,
     ROW_IDS,
 )
-from loanloom.session import concurrently
-from loanloom.sources.storage import materialize, output_folder, write_table
+from loanloom.sources.storage import materialize, output_folder, scratch_scope
 from loanloom.sources.tables import load_book
 
 
@@ -161,21 +160,19 @@ def standardized_train_test(
 ) -> DataFrame:
     """Encode, split and standardize the feature rows, using the moments of the train rows only.
 
-    Overwrites the tables ``train`` and ``test``, and ``preprocessing.json`` with what was fitted.
+    Overwrites the table ``sets``, which has a partition each for train and test, and
+    ``preprocessing.json`` with what was fitted.
     """
     output = output_folder(spark, output)
-    book = load_linked(spark, data_dir)
-    split = split_features(book)
-    preprocessing = Preprocessing.fit(split, book.bounds)
     columns = (*ROW_IDS, LABEL, "indicators", "split_name", *MEASURES)
-    rows = preprocessing.prepare(split).select(*columns)
-
-    def write_set(name: str) -> DataFrame:
-        return write_table(rows.where(F.col("split_name") == name), output, name)
-
-    train, test = concurrently(spark, write_set, ("train", "test"))
+    with scratch_scope(spark):
+        book = load_linked(spark, data_dir)
+        split = split_features(book)
+        preprocessing = Preprocessing(_levels(book), fit_scaler(split, where=IS_TRAIN), book.bounds)
+        rows = preprocessing.prepare(split).select(*columns)
+        rows.write.parquet(f"{output}/sets", mode="overwrite", partitionBy="split_name")
     preprocessing.save(spark, output)
-    return train.union(test)
+    return spark.read.schema(rows.schema).parquet(f"{output}/sets").select(*columns)
 
 
 def frozen_preprocessing(
@@ -202,7 +199,7 @@ def prepare_with(fitted: Preprocessing, book: LinkedBook) -> DataFrame:
     book = replace(book, account=label_delays(book.account, fitted.bounds))
     rows = fill_numeric(fill_missing(join_wide(book)), ["scaled_delay"])
     if fitted.scaler:
-        reject_infinite(_infinite_measures(book))
+        reject_infinite(infinite_measures(book))
     else:
         rows = rows.where(F.lit(False))
     return fitted.prepare(rows).select(
@@ -221,7 +218,8 @@ def _levels(book: LinkedBook) -> Levels:
     return fit_levels(fill_missing(join_on(accounts, persons, book.keys, "left")))
 
 
-def _infinite_measures(book: LinkedBook) -> list[str]:
+def infinite_measures(book: LinkedBook) -> list[str]:
+    """The measures that are infinite in some feature row, found without forming the rows."""
     extremes = {
         side: [f"max(abs({name})) AS {name}" for name in SIDE_COLUMNS[side]]
         for side in ("deposit", "payment")

@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.errors import InputError
-from loanloom.operators.uploads import INVALID_FILES, NO_FILES, admit_files
+from loanloom.operators.joins import lookup
+from loanloom.operators.ordering import number_rows
+from loanloom.operators.uploads import (
+    FOLDER_ENTRY,
+    INVALID_FILES,
+    NO_FILES,
+    REQUIRED_FILES,
+    admit_files,
+    stored_files,
+)
 from loanloom.schemas import ACCOUNTS, EXTRACTS, PERSONS, Extract
 from loanloom.session import concurrently
 from loanloom.sources import storage
@@ -55,6 +64,53 @@ def ingest_uploaded_tables(
     return store.report()
 
 
+def replaced_upload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each resent extract kept, added and lost against the file that it overwrote.
+
+    The records that would be loaded are compared by their typed values, repeats included, so a
+    new spelling or column order is no change. ``is_same`` also asks for the same record order.
+    """
+    uploads = read_table(spark, data_dir, "upload_files")
+    files = stored_files(uploads.drop("file_text")).where(F.col("file_name").isin(*REQUIRED_FILES))
+    versions = number_rows(files.select("file_id", *FOLDER_ENTRY), FOLDER_ENTRY, ["file_id"], "n")
+    previous = versions.selectExpr(*FOLDER_ENTRY, "n + 1 AS n", "file_id AS previous_file_id")
+    pairs = versions.join(previous, [*FOLDER_ENTRY, "n"])
+    pairs = storage.materialize(pairs.select("file_id", *FOLDER_ENTRY, "previous_file_id"), "pairs")
+    sides = pairs.selectExpr(
+        "file_id AS pair", "stack(2, previous_file_id, 0, file_id, 1) AS (file_id, is_new)"
+    )
+    records = _typed_records(uploads.join(sides, "file_id", "semi"))
+    changes = (
+        lookup(records, sides, ["file_id"], spread_by="place")
+        .groupBy("pair", "record", "place")
+        .agg(F.expr("sum(1 - is_new) AS old"), F.expr("sum(is_new) AS new"))
+        .groupBy("pair", "record")
+        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"), F.expr("min(old = new) AS stays"))
+        .groupBy(F.col("pair").alias("file_id"))
+        .agg(
+            F.expr("sum(least(old, new)) AS kept_records"),
+            F.expr("sum(greatest(new - old, 0)) AS added_records"),
+            F.expr("sum(greatest(old - new, 0)) AS removed_records"),
+            F.min("stays").alias("is_same"),
+        )
+    )
+    return pairs.join(changes, "file_id", "left").fillna(0).fillna(True)
+
+
+def _typed_records(uploads: DataFrame) -> DataFrame:
+    """Each loadable record as JSON, with its ``place`` among those of its file, stored."""
+
+    def spelled_alike(extract: Extract) -> DataFrame:
+        # Adding zero turns a negative zero into a plain one.
+        numbers = ((F.col(name) + 0.0).alias(name) for name in extract.numbers)
+        record = F.to_json(F.struct(*extract.keys, *numbers, *extract.texts))
+        return parsed.table(extract).select("file_id", "record_no", record.alias("record"))
+
+    parsed = ParsedUploads(uploads)
+    records = reduce(DataFrame.union, map(spelled_alike, EXTRACTS))
+    return storage.materialize(number_rows(records, ["file_id"], ["record_no"], "place"), "records")
+
+
 class IngestStore:
     """Five typed tables, a quarantine for bad records and a ledger of the files taken in."""
 
@@ -108,15 +164,19 @@ def convert_extract(spark: SparkSession, path: str, extract: Extract, output: st
 
     The file is checked in full before the earlier table is overwritten.
     """
-    rows = read_extract(spark, path, extract).withColumnRenamed("row_ord", "record_no")
-    return storage.write_table(storage.materialize(rows, "checked"), output, extract.table)
+    with storage.scratch_scope(spark):
+        rows = read_extract(spark, path, extract).withColumnRenamed("row_ord", "record_no")
+        return storage.write_table(storage.materialize(rows, "checked"), output, extract.table)
 
 
-def land_batch(spark: SparkSession, source: str, data_dir: str) -> DataFrame:
+def land_batch(
+    spark: SparkSession, source: str, data_dir: str, key_type: str = "bigint"
+) -> DataFrame:
     """Turn a folder of the five CSV extracts into the tables that the other jobs read.
 
-    Nothing is written unless every name in the folder is acceptable and all five extracts can
-    be read. Returns the number of records per file.
+    Times, payment references and holder roles are kept where the files have them. With a
+    ``key_type`` of 'string' keys stay text. Nothing is written unless every name in the folder is
+    acceptable and all five extracts can be read. Returns the number of records per file.
     """
     names = [(entry.path.rpartition("/")[2],) for entry in storage.find(spark, f"{source}/*")]
     if not names:
@@ -133,5 +193,6 @@ def land_batch(spark: SparkSession, source: str, data_dir: str) -> DataFrame:
             F.count("*").alias("record_count"),
         )
 
-    landed = concurrently(spark, land, zip(EXTRACTS, read_book(spark, source)))
-    return reduce(DataFrame.unionByName, landed)
+    with storage.scratch_scope(spark):
+        book = read_book(spark, source, key_type, with_optional=True)
+        return reduce(DataFrame.unionByName, concurrently(spark, land, zip(EXTRACTS, book)))

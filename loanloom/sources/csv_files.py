@@ -7,8 +7,6 @@ tell every split how many records precede it and whether it begins inside a quot
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +27,14 @@ _RECORD = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS reco
 _SO_FAR = "OVER (PARTITION BY file, block ORDER BY line_id ROWS UNBOUNDED PRECEDING)"
 
 
-def read_extract(spark: SparkSession, path: str, extract: Extract) -> DataFrame:
+def read_extract(
+    spark: SparkSession, path: str, extract: Extract, with_optional: bool = False
+) -> DataFrame:
     """The required columns of a CSV file, bound by header name, and ``row_ord`` counted from 1.
 
     ``path`` may also be a folder of part files that share one header; they count in name order.
     A missing file or column fails at once, a malformed record when the rows are computed.
+    ``with_optional`` adds those of the extract's times and notes that the file has.
     """
     if not storage.exists(spark, path):
         raise InputError(f"{path} does not exist")
@@ -47,23 +48,27 @@ def read_extract(spark: SparkSession, path: str, extract: Extract) -> DataFrame:
     require_columns(header, extract.columns, path)
 
     records = _numbered_records(lines, splits, starts)
-    positions = {name: str(header.index(name)) for name in extract.columns}
+    names = extract.columns + (extract.notes + extract.times if with_optional else ())
+    positions = {name: str(header.index(name)) for name in names if name in header}
     typed = type_records(records, [extract], positions, str(len(header)))
     place = F.format_string("%s, record %d: ", F.lit(path), "row_ord")
     message = F.concat(place, "problem", F.lit(" in "), "record")
     checked = F.when(F.isnull("problem"), F.col("row_ord")).otherwise(F.raise_error(message))
-    return typed.select(checked.alias("row_ord"), *extract.columns)
+    return typed.select(checked.alias("row_ord"), *positions)
 
 
-def read_book(spark: SparkSession, folder: str, extracts: Sequence[Extract] = EXTRACTS) -> LoanBook:
+def read_book(
+    spark: SparkSession, folder: str, key_type: str = "bigint", with_optional: bool = False
+) -> LoanBook:
     """Read and check the five extracts in a folder. Each is parsed once, into a scratch table."""
+    extracts = [extract.keyed_by(key_type) for extract in EXTRACTS]
     names = [extract.file_name for extract in extracts]
     missing = [name for name in names if not storage.exists(spark, f"{folder}/{name}")]
     if missing:
         raise InputError(f"{folder} lacks the required files: {', '.join(missing)}")
 
     def read(extract: Extract) -> DataFrame:
-        rows = read_extract(spark, f"{folder}/{extract.file_name}", extract)
+        rows = read_extract(spark, f"{folder}/{extract.file_name}", extract, with_optional)
         return storage.materialize(rows, extract.table)
 
     return LoanBook(*concurrently(spark, read, extracts))
@@ -108,16 +113,19 @@ def _join_broken_records(lines: DataFrame, splits: list[Row], path: str) -> Data
     """Join the lines of each record that has line breaks in a quoted field.
 
     Lines with an odd number of quotes open and close such records in turn. That holds only for
-    well-formed quoting, so every line is checked and a stray quote fails the read.
+    well-formed quoting, so every line is checked and a stray quote fails the read. Only the splits
+    that have such a line are shuffled.
     """
     offsets, odd_lines = [], 0
     for split in splits:
-        offsets.append((split.file, split.block, odd_lines))
+        offsets.append((split.file, split.block, odd_lines, split.odd_lines > 0))
         odd_lines += split.odd_lines
     if odd_lines % 2:
         raise InputError(f"{path} has a quote that is never closed")
     odd_before = F.expr(f"odd_before + sum(odd_quotes) {_SO_FAR} - odd_quotes")
-    counted = _attach(lines, offsets, "odd_before bigint").withColumn("odd_before", odd_before)
+    marked = _attach(lines, offsets, "odd_before bigint, has_odd boolean")
+    counted = marked.where("has_odd").withColumn("odd_before", odd_before)
+    counted = counted.union(marked.where("NOT has_odd")).drop("has_odd")
 
     resumed = """IF(odd_before % 2 = 1, concat('"', line), line)"""
     is_sound = F.expr(f"{csv_text.ends_in_quotes(resumed)} = ((odd_before + odd_quotes) % 2 = 1)")
@@ -162,19 +170,19 @@ def _header(lines: DataFrame, starts: set[Row], path: str) -> list[str]:
 
 
 def _numbered_records(lines: DataFrame, splits: list[Row], starts: set[Row]) -> DataFrame:
-    """Line ids give positions without a shuffle, unless skipped or joined lines left gaps."""
+    """Line ids give positions without a shuffle, except in splits where lines were left out."""
     splits = [split for split in splits if split.filled]
     offsets, ahead = [], 0
     for split in splits:
         ahead -= split in starts
-        offsets.append((split.file, split.block, split.first_id, split in starts, ahead))
+        has_gaps = split.filled <= split.last_id - split.first_id
+        offsets.append((split.file, split.block, split.first_id, split in starts, ahead, has_gaps))
         ahead += split.filled
-    has_gaps = any(split.filled <= split.last_id - split.first_id for split in splits)
-    within_split = f"row_number() {_SO_FAR}" if has_gaps else "line_id - first_id + 1"
-    return (
-        _attach(lines, offsets, "first_id bigint, has_header boolean, ahead bigint")
-        .where("is_filled")
-        .withColumn("row_ord", F.expr(f"ahead + {within_split}"))
-        .where("NOT (has_header AND line_id = first_id)")
-        .selectExpr("row_ord", _RECORD)
-    )
+    schema = "first_id bigint, has_header boolean, ahead bigint, has_gaps boolean"
+    lines = _attach(lines, offsets, schema).where("is_filled")
+    numbered = lines.withColumn("row_ord", F.expr("ahead + line_id - first_id + 1"))
+    if any(has_gaps for *_, has_gaps in offsets):
+        counted = F.expr(f"ahead + row_number() {_SO_FAR}")
+        gappy = lines.where("has_gaps").withColumn("row_ord", counted)
+        numbered = numbered.where("NOT has_gaps").union(gappy)
+    return numbered.where("NOT (has_header AND line_id = first_id)").selectExpr("row_ord", _RECORD)

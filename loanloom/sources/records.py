@@ -20,9 +20,9 @@ def required_columns(extracts: Sequence[Extract]) -> list[str]:
 def type_records(
     records: DataFrame, extracts: Sequence[Extract], positions: Mapping[str, str], width: str
 ) -> DataFrame:
-    """Read the required columns of ``extracts`` from the text column ``record``.
+    """Read columns of ``extracts`` from the text column ``record``.
 
-    ``positions`` gives, in SQL, each column's place in the record from 0, or -1 if it has none;
+    ``positions`` names them and gives, in SQL, each one's place from 0, or -1 if it has none;
     ``width`` gives the number of fields in the header. Missing and unreadable fields become
     null. Also added are ``unreadable``, an array of ``(column_name, raw_value, reason)``, and
     ``problem``, the first reason not to trust the record, or null.
@@ -31,7 +31,9 @@ def type_records(
     for extract in extracts:
         readers |= {name: (values.as_key, "bad_key") for name in extract.keys}
         readers |= {name: (values.as_number, "bad_number") for name in extract.numbers}
-    names = required_columns(extracts)
+        readers |= {name: (values.as_time, "bad_time") for name in extract.times}
+    names = list(positions)
+    readers = {name: reader for name, reader in readers.items() if name in names}
     kept = (*records.columns, "_too_long")
 
     raw = (

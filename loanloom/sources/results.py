@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.sources import storage
@@ -20,6 +22,16 @@ def read_report(spark: SparkSession, folder: str) -> str:
     return storage.read_text(spark, f"{folder}/{REPORT_FILE}")
 
 
+def write_result(spark: SparkSession, folder: str, computation_id: str | None, report: str) -> None:
+    """Overwrite ``result.json``, the record of a run that has a single caller."""
+    record = {"computation_ID": computation_id, "result": report}
+    storage.write_text(spark, f"{folder}/result.json", json.dumps(record))
+
+
+def read_result(spark: SparkSession, folder: str) -> dict:
+    return json.loads(storage.read_text(spark, f"{folder}/result.json"))
+
+
 def publish_results(results: DataFrame, folder: str) -> DataFrame:
     """Append a JSON record to ``<folder>/results`` for each request that has none yet.
 

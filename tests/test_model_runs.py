@@ -5,12 +5,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from loanloom import cli
-from loanloom.errors import SplitError
+from loanloom.errors import InputError, SplitError
 from loanloom.models.delinquency import DelinquencyModel
 from loanloom.models.forest import ForestSettings
 from loanloom.plans import features_sql, links_sql, model_runs
 from loanloom.plans.resumable import StagedRun, resume_stopped_run
 from loanloom.sources.results import publish_results, write_report
+from loanloom.sources.tables import load_book
 from tests import books
 from tests.brute_force import parse_body, table_rows
 from tests.comparing import assert_rows, sql_rows
@@ -44,6 +45,7 @@ def test_the_command_line_trains_scores_lands_and_runs_jobs(spark, tmp_path, cap
     cli.main(["run", source, run, "--trees", "5", "--computation-id", "night", "--text-keys"])
     record = {"computation_ID": "night", "result": Path(run, "accuracy.txt").read_text()}
     assert json.loads(capsys.readouterr().out) == record
+    assert json.loads(Path(run, "result.json").read_text()) == record
 
     cli.main(["score", source, run, output])
     scores = spark.read.parquet(f"{output}/scores").select("account_key", "wide_rows")
@@ -57,6 +59,39 @@ def test_the_command_line_trains_scores_lands_and_runs_jobs(spark, tmp_path, cap
     assert_rows(spark.read.parquet(f"{output}/result").select("account_key"), [(12,), (15,)])
 
 
+def test_a_later_book_is_labelled_under_the_saved_bounds(spark, tmp_path):
+    def book(name, tables):
+        return load_book(spark, books.write_tables(tmp_path / name, tables))
+
+    run = str(tmp_path / "run")
+    model_runs.run_model(book("first", books.loans(*[0, 70] * 5)), run, ForestSettings(trees=2))
+    model = DelinquencyModel.load(spark, run)
+    later = {**books.loans(-7, 63, 700), "persons": [{"person_key": 1, "gender": "X"}]}
+    scores = model_runs.score_book(book("later", later), model)
+    assert_rows(
+        scores.select("account_key", "unseen_rows", "scaled_delay", "target_variable"),
+        [(0, 0, -21.0, 0), (1, 1, 189.0, 1), (2, 0, 2100.0, 1)],
+    )
+    with pytest.raises(InputError, match="total_balance"):
+        model_runs.score_book(book("bad", books.loans(1, total_balance=[float("inf")])), model)
+
+
+def test_a_served_run_stores_its_record_only_if_it_succeeds(spark, tmp_path):
+    def serve(files):
+        source = books.write_files(tmp_path / "in", files)
+        settings = ForestSettings(trees=2)
+        return model_runs.serve_run(spark, source, str(tmp_path), "night", "string", settings)
+
+    relations = "ca_relation_typed.csv"
+    with pytest.raises(SplitError):
+        serve({**books.WORKED_EXAMPLE, relations: "person_key,account_key\n1,010\n"})
+    assert not (tmp_path / "result.json").exists()
+
+    receipts = serve(books.WORKED_EXAMPLE).where("account_key IN ('10', '15')")
+    record = (None, "night", (tmp_path / "accuracy.txt").read_text())
+    assert_rows(receipts, [("10", "1", 6, 0, *record), ("15", "6", 2, 2, *record)])
+
+
 def test_results_are_published_once_per_valid_request(spark, small_dir, tmp_path, trained_report):
     published = model_runs.publish_run_results(spark, small_dir, str(tmp_path))
     bodies = {
