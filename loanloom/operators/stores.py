@@ -88,7 +88,8 @@ class LinkStore:
     def of_accounts(self, accounts: DataFrame, before: int) -> DataFrame:
         """The pairs of the link that have one of the ``account_key`` values, stored."""
         holders = materialize(self.holders.matching(accounts, before), "holders")
-        return materialize(holders.join(self.link.matching(holders, before), "row_ord", "semi"), "link")
+        linked = holders.join(self.link.matching(holders, before), "row_ord", "semi")
+        return materialize(linked, "link")
 
 
 class FeatureStore:

@@ -43,7 +43,7 @@ from loanloom.schemas import (
     PERSONS,
     ROW_IDS,
 )
-from loanloom.sources.storage import materialize, output_folder, scratch_scope
+from loanloom.sources.storage import materialize, output_folder, scratch_scope, write_table
 from loanloom.sources.tables import load_book
 
 
@@ -91,8 +91,10 @@ def labelled_feature_table(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Build the filled, labelled table that the model learns from; overwrite ``features``."""
-    features = feature_table(load_linked(spark, data_dir)).select(*FEATURE_COLUMNS)
-    return write_table(features, output_folder(spark, output), "features")
+    output = output_folder(spark, output)
+    with scratch_scope(spark):
+        features = feature_table(load_linked(spark, data_dir)).select(*FEATURE_COLUMNS)
+        return write_table(features, output, "features")
 
 
 def account_level_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,9 @@ WITH months AS (
     FROM loan_accounts a JOIN link l ON a.account_key IS NOT DISTINCT FROM l.account_key
     WHERE person_key IS NOT NULL AND (next_day IS NULL OR a.recorded_at < next_day)
 ), labelled AS (
-    SELECT *, coalesce({known("((delay - low) / (high - low)) * 210")} > 180, false)::INTEGER AS label,
+    SELECT *,
+           {known("((delay - low) / (high - low)) * 210")} AS scaled,
+           coalesce(scaled > 180, false)::INTEGER AS label,
            n - row_number() OVER (PARTITION BY account_row, person_key, label ORDER BY n) AS stretch
     FROM linked
 )

@@ -85,7 +85,7 @@ def replaced_upload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("pair", "record", "place")
         .agg(F.expr("sum(1 - is_new) AS old"), F.expr("sum(is_new) AS new"))
         .groupBy("pair", "record")
-        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"), F.expr("min(old = new) AS stays"))
+        .agg(*map(F.expr, ("sum(old) AS old", "sum(new) AS new", "min(old = new) AS stays")))
         .groupBy(F.col("pair").alias("file_id"))
         .agg(
             F.expr("sum(least(old, new)) AS kept_records"),

@@ -100,7 +100,7 @@ class VersionedTable:
         column = F.col(self.found_by).cast(self._fields[self.found_by].dataType)
         values = wanted.select(column).distinct()
         if (most := max(part.buckets for part in parts)) > 1:
-            hashes = [number for (number,) in values.select(self._bucket(most)).distinct().collect()]
+            hashes = [row[0] for row in values.select(self._bucket(most)).distinct().collect()]
         rows = self._resolve(parts, hashes)
         return lookup(rows, values, [self.found_by], "semi", ", ".join(self.keys))
 

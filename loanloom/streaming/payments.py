@@ -108,7 +108,8 @@ class DailyRepayments:
             "old_row AS row_ord", "old_day AS paid_on", f"'deleted' AS {CHANGE}"
         )
         inserted = winners.withColumn(CHANGE, F.lit("inserted"))
-        changes = self.entries.merge(version, inserted.unionByName(ousted, allowMissingColumns=True))
+        changes = inserted.unionByName(ousted, allowMissingColumns=True)
+        changes = self.entries.merge(version, changes)
 
         old = self.days.matching(changes, version)
         totals = old.unionByName(self._per_day(winners))

@@ -6,7 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from loanloom.errors import InputError
-from loanloom.plans import incremental, incremental_sql, links, links_sql, statistics, statistics_sql
+from loanloom.plans import (
+    incremental,
+    incremental_sql,
+    links,
+    links_sql,
+    statistics,
+    statistics_sql,
+)
 from loanloom.plans.ingest import land_batch
 from loanloom.schemas import EXTRACTS
 from loanloom.streaming import loans, loans_sql, payments, payments_sql
@@ -23,7 +30,8 @@ def landed(spark, data_dir, folder, key_type="bigint", spell=str):
             writer = csv.DictWriter(file, rows[0])
             writer.writeheader()
             for row in rows:
-                writer.writerow(row | {k: spell(row[k]) for k in extract.keys if row[k] is not None})
+                keys = {key: spell(row[key]) for key in extract.keys if row[key] is not None}
+                writer.writerow(row | keys)
     land_batch(spark, str(folder / "csv"), str(folder / "tables"), key_type)
     return str(folder / "tables")
 
@@ -49,8 +57,9 @@ def test_stores_and_streams_keep_text_keys(spark, odd_dir, tmp_path):
         payments.stream_account_payment_totals: payments_sql.ACCOUNT_PAYMENT_TOTALS,
     }
     with ThreadPoolExecutor() as pool:
-        for result, sql in zip(pool.map(lambda job: job(spark, tables), expected), expected.values()):
-            assert_matches_sql(result, tables, sql)
+        results = pool.map(lambda job: job(spark, tables), expected)
+    for result, sql in zip(results, expected.values()):
+        assert_matches_sql(result, tables, sql)
 
 
 def test_a_stream_names_the_columns_that_its_table_lacks(spark, tmp_path):

@@ -62,5 +62,5 @@ def test_each_delivery_is_scored_by_the_version_before_it(spark, tmp_path, monke
     assert_rows(refresh().drop("report"), [(1, 40, 8, 1.0, 20, 1.0), (2, 60, 12, 1.0, 0, None)])
     assert DelinquencyModel.load(spark, f"{output}/models/2").preprocessing.bounds == (0, 100)
 
-    books.write_tables(data_dir, {"loan_payments": [{"row_ord": 1, "account_key": 999}]}, "unlinked")
+    books.write_tables(data_dir, {"loan_payments": [{"row_ord": 1, "account_key": 999}]}, "stray")
     assert refresh().count() == 2
