@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from loanloom.llm.documents import row_key, texts_of
+from loanloom.llm.perfect_hash import fingerprints
 from loanloom.llm.words import portions
 
 COORDINATES = 128
@@ -29,6 +30,16 @@ def shingles(text: bytes, width: int) -> set[bytes]:
     return set(map(b" ".join, zip(*(words[skip:] for skip in range(min(width, len(words)))))))
 
 
+def shingle_hashes(text: bytes, width: int) -> np.ndarray:
+    """A 64-bit hash for each of the ``shingles``, rolled from those of the words; sorted."""
+    words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
+    rolled = words
+    for skip in range(1, min(width, len(words))):
+        rolled = rolled[:-1] * _MULTIPLIERS[0] + words[skip:]
+    hashes = np.sort(fingerprints(rolled))
+    return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+
+
 def match_threshold(similarity: float, miss_rate: float) -> int:
     """The most equal coordinates one can ask for and still miss only ``miss_rate`` of the pairs.
 
@@ -51,12 +62,12 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, width: int) -> DataFrame:
-    """Each row's ``row_key``, ``doc_id``, and the ``size``, ``digest`` and ``signature`` of its set."""
+    """Per row: ``row_key``, ``doc_id``, and its set's ``size``, ``digest`` and ``signature``."""
 
     def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            sets = (shingles(text, width) for text in batch["text"].cast(pa.binary()).to_pylist())
-            hashed = [np.sort(np.fromiter(map(xxh3_64_intdigest, s), np.uint64)) for s in sets]
+            texts = batch["text"].cast(pa.binary()).to_pylist()
+            hashed = [shingle_hashes(text, width) for text in texts]
             yield pa.record_batch(
                 {
                     "row_key": batch["row_key"],
