@@ -75,36 +75,40 @@ def _connect(
 ) -> DataFrame:
     """The ``component`` of every ``node`` that has a link."""
     nodes = materialize(postings.prefixes(sets.drop("digest", "first_id"), matches), "nodes")
-    texts = texts_of(docs).select(row_key().alias("row_key"), "text").dropDuplicates(["row_key"])
-    texts = texts.join(nodes.select("row_key", "node"), "row_key").drop("row_key")
-    texts = materialize(texts, "texts")
-    posted = materialize(postings.post(nodes), "postings")
+    around = materialize(postings.around_pivots(nodes), "around")
 
-    def links_in(tiles: DataFrame, labelled: DataFrame) -> DataFrame:
-        proposed = materialize(postings.candidates(tiles, labelled, matches, percent), "proposed")
-        return materialize(_confirm(proposed, texts, width, percent), "links")
+    def propose(tiles: DataFrame, labelled: DataFrame) -> DataFrame:
+        return materialize(postings.candidates(tiles, labelled, matches, percent), "proposed")
 
-    alone = nodes.withColumn("component", F.col("node"))
-    to_pivots = links_in(postings.pivot_tiles(posted, tile_nodes), alone)
+    tiles = postings.pivot_tiles(around, tile_nodes)
+    texts = _texts_for(docs, nodes, propose(tiles, postings.unconnected(nodes)))
+    to_pivots = _confirm(texts.where("tile IS NOT NULL"), width, percent)
     so_far = components(to_pivots)
-    tiles = postings.remaining_tiles(_labelled(posted, so_far), tile_nodes)
-    remaining = links_in(tiles, _labelled(nodes, so_far))
+    standing = materialize(postings.with_pivots(around, so_far), "standing")
+    proposed = propose(postings.remaining_tiles(standing, tile_nodes), nodes.join(standing, "node"))
+    once = texts.where("is_first").select("node", "text")
+    remaining = _confirm(proposed.join(once, "node"), width, percent)
     return so_far if remaining.isEmpty() else components(to_pivots.union(remaining))
 
 
-def _labelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Store ``rows`` with their node's component. A node without links is its own."""
-    joined = rows.join(groups, "node", "left")
-    return materialize(joined.withColumn("component", F.coalesce("component", "node")), "labelled")
+def _texts_for(docs: DataFrame, nodes: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Store the ``text`` of the nodes: once per tile that proposes it, or else once without one.
+
+    That spares the first confirmation a join. ``is_first`` marks one row of each node.
+    """
+    firsts = proposed.groupBy("node").agg(F.min("tile").alias("first_tile"))
+    keys = nodes.select("node", "row_key").join(firsts, "node", "left")
+    wanted = keys.join(proposed, "node", "left").selectExpr("*", "tile <=> first_tile AS is_first")
+    texts = texts_of(docs).select(row_key().alias("row_key"), "text")
+    return materialize(texts.join(wanted, "row_key").drop("row_key", "first_tile"), "texts")
 
 
-def _confirm(proposed: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """A text travels once to each tile that proposes it, however many partners it has there."""
+def _confirm(proposed: DataFrame, width: int, percent: int) -> DataFrame:
+    """Store the true links. A text travels once to a tile, however many partners it has there."""
     member = F.struct("node", "partners", F.col("text").cast("binary").alias("text"))
-    tiles = proposed.join(texts, "node").repartition("tile").groupBy("tile")
-    return tiles.agg(F.collect_list(member).alias("members")).mapInArrow(
-        partial(_confirm_batches, width=width, percent=percent), "node long, neighbour long"
-    )
+    tiles = proposed.groupBy("tile").agg(F.collect_set(member).alias("members"))
+    confirm = partial(_confirm_batches, width=width, percent=percent)
+    return materialize(tiles.mapInArrow(confirm, "node long, neighbour long"), "links")
 
 
 def _confirm_batches(
@@ -139,7 +143,8 @@ def _links(members: list[dict], width: int, percent: int) -> Iterator[tuple[int,
 
 
 def _name_components(rows: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    members = _labelled(sets.select("digest", "node", "first_id"), groups)
+    members = postings.with_components(sets.select("digest", "node", "first_id"), groups)
+    members = materialize(members, "members")
     names = members.groupBy("component").agg(
         F.min("first_id").alias("least_id"), F.count("*").alias("members")
     )

@@ -4,16 +4,19 @@ Every set (a ``node``) is posted under its tokens, the pairs of a coordinate and
 nodes are candidates if they collide in at least ``matches`` lists.
 
 *Prefix.* With lists ordered by length, such a pair must collide within the first
-``COORDINATES - matches + 1`` lists of both nodes. Only these are merged. The long lists are
-skipped and merely probed for the pairs that the short ones turn up.
+``COORDINATES - matches + 1`` lists of both nodes. Only these short lists bring nodes together.
 
-*Skipping.* A list is first merged with its pivot alone, which connects a family of near copies
-in linear time. The second pass skips what is connected by then, sizes that cannot be similar, and
-pairs that met in a shorter list. It works on tiles of bounded size and leaves out nothing else.
+*Tiles.* No list is expanded into its pairs. Its nodes first meet its pivot alone, which connects a
+family of near copies in linear time. Then the nodes around each pivot that are still unconnected
+meet each other, in tiles of bounded size, so no pair is left out.
+
+*Skip merging.* Within a tile, all lists of a node are merged by MergeSkip (Li, Lu and Lu, 2008),
+which jumps over the entries that cannot reach ``matches``.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -26,121 +29,133 @@ from loanloom.llm.minhash import COORDINATES
 from loanloom.operators.joins import lookup
 from loanloom.sources.storage import materialize
 
+_VALUES = 1 << 15
 _CANDIDATES = pa.schema({"tile": pa.int64(), "node": pa.int64(), "partners": pa.list_(pa.int64())})
 
 
 def prefixes(sets: DataFrame, matches: int) -> DataFrame:
-    """The ``sets`` that can have a partner, with their ``prefix`` and ``centrality``.
+    """The ``sets`` that can have a partner, with ``prefix``, ``centrality`` and short ``values``.
 
-    A token that no other set has counts towards the prefix but is left out of it. Centrality is
-    the total length of a node's lists; it is highest for the text that the others vary.
+    A token that no other set has counts towards the prefix but is left out of it. Centrality
+    grows with the lengths of a node's lists; it is highest for the text that the others vary.
     """
     posted = sets.select("node", F.explode("signature").alias("token"))
-    lists = posted.groupBy("token").agg(F.count("*").alias("length")).where("length > 1")
-    lists = materialize(lists, "lists")
-    shared = lookup(posted, lists, ["token"], spread_by="node", counted_in="length")
-    ordered = F.sort_array(F.collect_list(F.struct("length", "token")))
-    nodes = (
-        shared.repartition("node")
+    lists = materialize(posted.groupBy("token").agg(_length()).where("length > 1"), "lists")
+    rank = F.col("length") * COORDINATES + F.col("token") % COORDINATES
+    shared = (
+        lookup(posted, lists, ["token"], spread_by="node", counted_in="length")
+        .select("node", rank.alias("rank"))
+        .repartition("node")
         .groupBy("node")
-        .agg(ordered.alias("lists"), F.sum("length").alias("centrality"))
-        .where(F.size("lists") >= matches)
+        .agg(F.collect_list("rank").alias("ranks"), F.sum("rank").alias("centrality"))
+        .where(F.size("ranks") >= matches)
     )
-    prefix = F.slice("lists.token", 1, F.size("lists") - matches + 1)
-    return sets.join(nodes.select("node", "centrality", prefix.alias("prefix")), "node")
+    shortest = F.slice(F.sort_array("ranks"), 1, F.size("ranks") - matches + 1)
+    prefix = F.transform(shortest, lambda r: F.get("signature", (r % COORDINATES).cast("int")))
+    # Fifteen bits of a value are enough to count with: they can only add a rare collision.
+    values = F.transform("signature", lambda t: (F.shiftright(t, 7) % _VALUES).cast("short"))
+    nodes = sets.join(shared, "node").withColumns({"prefix": prefix, "values": values})
+    return nodes.drop("ranks", "signature")
 
 
-def post(nodes: DataFrame) -> DataFrame:
-    """``token``, ``node``, the token's ``position`` in the prefix, and the list's ``pivot``.
+def around_pivots(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``pivot``, the most central node, of each list in its prefix.
 
-    The pivot is a list's most central node and has no row of its own.
+    Lists of the same nodes have the same pivot, so from here on they are dealt with once.
     """
-    posted = nodes.select("node", "centrality", F.posexplode("prefix").alias("position", "token"))
-    # The fraction breaks ties alike in all lists, so a family has one pivot rather than many.
+    posted = nodes.select("node", "centrality", F.explode("prefix").alias("token"))
+    # The fraction breaks ties alike in all lists.
     weight = F.col("centrality") + F.pmod(F.hash("node"), F.lit(4096)) / 4096
     pivots = posted.groupBy("token").agg(F.max_by("node", weight).alias("pivot"), _length())
     pivots = materialize(pivots.where("length > 1"), "pivots")
     joined = lookup(posted, pivots, ["token"], spread_by="node", counted_in="length")
-    return joined.where("node != pivot").select("token", "node", "position", "pivot")
+    return joined.where("node != pivot").select("pivot", "node").distinct()
 
 
-def pivot_tiles(postings: DataFrame, tile_nodes: int) -> DataFrame:
-    """Tiles in which a pivot probes the other nodes of all its lists."""
-    pairs = materialize(postings.select("pivot", "node").distinct(), "pairs")
-    crowds = materialize(pairs.groupBy("pivot").agg(_length()), "crowds")
+def pivot_tiles(around: DataFrame, tile_nodes: int) -> DataFrame:
+    """Tiles in which a pivot probes the nodes ``around`` it."""
+    crowds = materialize(around.groupBy("pivot").agg(_length()), "crowds")
     return (
-        lookup(pairs, crowds, ["pivot"], spread_by="node", counted_in="length")
-        .groupBy("pivot", _chunk(_chunks(F.col("length"), tile_nodes)))
-        .agg(F.sort_array(F.collect_list("node")).alias("others"))
-        .select(F.array("pivot").alias("probes"), "others", F.array(F.lit(0)).alias("positions"))
+        lookup(around, crowds, ["pivot"], spread_by="node", counted_in="length")
+        .groupBy("pivot", _chunk(F.ceil(F.col("length") / tile_nodes)))
+        .agg(F.collect_list("node").alias("others"))
+        .select("pivot", F.array("pivot").alias("probes"), "others")
     )
 
 
-def remaining_tiles(postings: DataFrame, tile_nodes: int) -> DataFrame:
-    """Tiles that cover every pair of a list whose nodes differ in ``component``.
+def unconnected(nodes: DataFrame) -> DataFrame:
+    """``nodes`` as ``candidates`` takes them before any have met."""
+    return nodes.withColumns({"component": F.col("node"), "pivots": F.array().cast("array<long>")})
+
+
+def with_pivots(around: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per ``node``, with its ``pivots`` and its ``component`` in ``groups``."""
+    nodes = around.groupBy("node").agg(F.collect_list("pivot").alias("pivots"))
+    return with_components(nodes, groups)
+
 
-    A list's largest component only gets probed. The other nodes, the strays, are cut into chunks
-    that probe each other and the chunks of that component, which are numbered after them.
+def remaining_tiles(standing: DataFrame, tile_nodes: int) -> DataFrame:
+    """Tiles that cover all pairs in ``with_pivots`` that share a pivot but not a component.
+
+    The largest component around a pivot only gets probed. The other nodes, the strays, are cut
+    into chunks that probe each other and the chunks of that component, numbered after them.
     """
-    shares = postings.groupBy("token", "component").count()
-    lists = shares.groupBy("token").agg(
+    around = standing.select("node", "component", F.explode("pivots").alias("pivot"))
+    crowds = around.groupBy("pivot", "component").count().groupBy("pivot")
+    mixed = crowds.agg(
         F.max_by("component", "count").alias("largest"),
-        _chunks(F.sum("count") - F.max("count"), tile_nodes).alias("stray_chunks"),
-        _chunks(F.max("count"), tile_nodes).alias("main_chunks"),
+        F.ceil((F.sum("count") - F.max("count")) / tile_nodes).alias("stray_chunks"),
+        F.ceil(F.max("count") / tile_nodes).alias("main_chunks"),
         F.sum("count").alias("length"),
     )
-    lists = materialize(lists.where("stray_chunks > 0"), "mixed")
+    mixed = materialize(mixed.where("stray_chunks > 0"), "mixed")
     strays, chunk = F.col("stray_chunks"), F.col("chunk")
     in_main = F.col("component") == F.col("largest")
     number = F.when(in_main, strays + _chunk(F.col("main_chunks"))).otherwise(_chunk(strays))
     chunks = (
-        lookup(postings, lists, ["token"], spread_by="node", counted_in="length")
-        .groupBy("token", "stray_chunks", "main_chunks", number.alias("chunk"))
-        .agg(F.sort_array(F.collect_list(F.struct("node", "position"))).alias("members"))
+        lookup(around, mixed, ["pivot"], spread_by="node", counted_in="length")
+        .groupBy("pivot", "stray_chunks", "main_chunks", number.alias("chunk"))
+        .agg(F.collect_list("node").alias("nodes"))
     )
     chunks = materialize(chunks, "chunks")
     probing = chunks.where(chunk < strays).select(
-        "token",
+        "pivot",
         chunk.alias("row"),
         F.explode(F.sequence(chunk, strays + F.col("main_chunks") - 1)).alias("column"),
-        F.col("members.node").alias("probes"),
-        F.col("members.position").alias("positions"),
+        F.col("nodes").alias("probes"),
     )
     probed = chunks.select(
-        "token",
+        "pivot",
         F.explode(F.sequence(F.lit(0), F.least(chunk, strays - 1))).alias("row"),
         chunk.alias("column"),
-        F.col("members.node").alias("others"),
+        F.col("nodes").alias("others"),
     )
-    # Near copies share most of their lists. Of equal tiles only the shortest list's finds a pair.
-    tiles = probing.join(probed, ["token", "row", "column"])
-    return tiles.groupBy("probes", "others").agg(F.min("positions").alias("positions"))
+    return probing.join(probed, ["pivot", "row", "column"]).drop("row", "column")
+
+
+def with_components(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each node's ``component`` from ``groups``. A node without links is its own."""
+    joined = nodes.join(groups, "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
 
 
 def candidates(tiles: DataFrame, nodes: DataFrame, matches: int, percent: int) -> DataFrame:
     """Count collisions in the tiles: ``tile``, ``node`` and the ``partners`` it proposes.
 
-    Every partner has a row in the tile too. ``percent`` is the least similarity sought.
+    Every partner has a row in the tile too. ``percent`` is the least similarity sought. Two
+    ``nodes`` are left out if they have one ``component`` or share a lower one of their ``pivots``.
     """
     numbered = materialize(tiles.withColumn("tile", F.monotonically_increasing_id()), "tiles")
-    members = numbered.select(
-        "*", F.posexplode(F.array_union("probes", "others")).alias("place", "node")
-    ).select(
+    members = numbered.withColumn("node", F.explode(F.array_union("probes", "others"))).select(
         "tile",
+        "pivot",
         "node",
-        F.coalesce(F.get("positions", "place"), F.lit(-1)).alias("position"),
-        F.array_contains("others", F.col("node")).alias("is_probed"),
-    )
-    passed = F.slice("prefix", 1, F.greatest("position", F.lit(0)))
-    earlier = F.transform(passed, lambda token: (token % COORDINATES).cast("tinyint"))
-    fields = ("node", "position", "is_probed", "component", "size", "signature")
-    filled = (
-        members.join(nodes, "node")
-        .select("tile", F.struct(*fields, earlier.alias("earlier")).alias("member"))
-        .repartition("tile")
-        .groupBy("tile")
-        .agg(F.collect_list("member").alias("members"))
+        F.array_contains("probes", F.col("node")).alias("is_probe"),
+        F.array_contains("others", F.col("node")).alias("is_listed"),
     )
+    earlier = F.filter("pivots", lambda pivot: pivot < F.col("pivot")).alias("earlier")
+    member = F.struct("node", "is_probe", "is_listed", "component", "size", "values", earlier)
+    filled = members.join(nodes, "node").repartition("tile").groupBy("tile")
 
     def merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,15 +164,30 @@ def candidates(tiles: DataFrame, nodes: DataFrame, matches: int, percent: int) -
                     columns = [[tile] * len(found), list(found), list(found.values())]
                     yield pa.record_batch(columns, schema=_CANDIDATES)
 
-    return filled.mapInArrow(merge_batches, "tile long, node long, partners array<long>")
+    schema = "tile long, node long, partners array<long>"
+    return filled.agg(F.collect_list(member).alias("members")).mapInArrow(merge_batches, schema)
 
 
-def _length() -> Column:
-    return F.count("*").alias("length")
+def merge_skip(
+    entries: np.ndarray, lists: np.ndarray, places: list[int], matches: int
+) -> Iterator[int]:
+    """Those of the ascending ``places`` that occur in at least ``matches`` of the ``lists``.
+
+    ``entries`` is sorted and holds each posting as its list's base plus its place; bases lie
+    further apart than places, and a last entry lies beyond all. No place before the ``matches``-th
+    smallest head can qualify, so all lists jump there.
+    """
+    at = 0
+    while at < len(places):
+        heads = entries[np.searchsorted(entries, lists + places[at])] - lists
+        reach = int(np.partition(heads, matches - 1)[matches - 1])
+        if reach == places[at]:
+            yield reach
+        at = bisect_left(places, reach, at + 1)
 
 
-def _chunks(nodes: Column, tile_nodes: int) -> Column:
-    return F.ceil(nodes / tile_nodes)
+def _length() -> Column:
+    return F.count("*").alias("length")
 
 
 def _chunk(chunks: Column) -> Column:
@@ -174,22 +204,29 @@ def _unpack(tiles: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
         yield {name: column[start:end] for name, column in columns.items()}
 
 
+def _open_pairs(tile: dict[str, np.ndarray], percent: int) -> np.ndarray:
+    """For each probe, the listed nodes of a fitting size that this tile has to settle."""
+    nodes, sizes, components, earlier = (tile[n] for n in ("node", "size", "component", "earlier"))
+    _, pivots = np.unique(np.concatenate(earlier), return_inverse=True)
+    seen_at = np.zeros((len(nodes), pivots.max(initial=0) + 1), np.float32)
+    seen_at[np.repeat(np.arange(len(nodes)), list(map(len, earlier))), pivots] = 1
+    large_enough = 100 * sizes >= percent * sizes[:, None]
+    # Where a chunk probes itself, the lower node of two does the probing.
+    is_due = tile["is_probe"][:, None] & (~tile["is_listed"][:, None] | (nodes[:, None] < nodes))
+    is_unsettled = (components[:, None] != components) & (seen_at @ seen_at.T == 0)
+    return (is_due & is_unsettled & large_enough & large_enough.T)[:, tile["is_listed"]]
+
+
 def _merge_tile(tile: dict[str, np.ndarray], matches: int, percent: int) -> dict[int, list[int]]:
-    """Run each probe over the tile's list, which is sorted by size so that it can skip ahead."""
-    nodes, sizes, components = tile["node"], tile["size"], tile["component"]
-    signatures = np.stack(tile["signature"])
-    listed = np.flatnonzero(tile["is_probed"])
-    listed = listed[np.argsort(sizes[listed])]
-    firsts = np.searchsorted(sizes[listed] * 100, sizes * percent)
-    ends = np.searchsorted(sizes[listed] * percent, sizes * 100, side="right")
+    is_open, listed = _open_pairs(tile, percent), tile["node"][tile["is_listed"]]
+    if not is_open.any():
+        return {}
+    lists = (np.stack(tile["values"]) + np.arange(COORDINATES) * _VALUES) * len(listed)
+    postings = lists[tile["is_listed"]] + np.arange(len(listed))[:, None]
+    entries = np.sort(np.append(postings, lists.max() + len(listed)))
     found: dict[int, list[int]] = {}
-    for probe in np.flatnonzero(tile["position"] >= 0):
-        others = listed[firsts[probe] : ends[probe]]
-        others = others[components[others] != components[probe]]
-        if tile["is_probed"][probe]:
-            others = others[nodes[others] > nodes[probe]]
-        collisions = signatures[others] == signatures[probe]
-        is_new = ~collisions[:, tile["earlier"][probe]].any(axis=1)
-        if partners := nodes[others[is_new & (collisions.sum(axis=1) >= matches)]].tolist():
-            found[int(nodes[probe])] = partners
+    for probe in np.flatnonzero(is_open.any(axis=1)):
+        places = np.flatnonzero(is_open[probe]).tolist()
+        if met := list(merge_skip(entries, lists[probe], places, matches)):
+            found[int(tile["node"][probe])] = listed[met].tolist()
     return {partner: [] for partners in found.values() for partner in partners} | found

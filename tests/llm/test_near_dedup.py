@@ -28,7 +28,7 @@ def nodes_of(spark, rows):
     sets = minhash.sketch(frame(spark, rows), 2).withColumn("node", F.col("doc_id"))
     sets = materialize(sets, "sets")
     nodes = materialize(postings.prefixes(sets, MATCHES), "nodes")
-    return sets, nodes, materialize(postings.post(nodes), "postings")
+    return sets, nodes, materialize(postings.around_pivots(nodes), "around")
 
 
 def test_families_and_odd_rows_in_small_tiles(spark, cramped):
@@ -38,11 +38,14 @@ def test_families_and_odd_rows_in_small_tiles(spark, cramped):
 
 
 def test_the_join_proposes_exactly_the_pairs_with_enough_collisions(spark):
-    sets, nodes, posted = nodes_of(spark, families())
-    alone = {"component": F.col("node")}
-    tiles = postings.remaining_tiles(posted.withColumns(alone), 7)
-    tiles = tiles.unionByName(postings.pivot_tiles(posted, 7))
-    found = postings.candidates(tiles, nodes.withColumns(alone), MATCHES, percent=1).collect()
+    sets, nodes, around = nodes_of(spark, families())
+    alone = postings.unconnected(nodes)
+    standing = postings.with_pivots(around, alone.select("node", "component"))
+    rounds = [
+        (postings.pivot_tiles(around, 7), alone),
+        (postings.remaining_tiles(standing, 7), nodes.join(standing, "node")),
+    ]
+    found = [row for each in rounds for row in postings.candidates(*each, MATCHES, 1).collect()]
     signatures = {row.node: set(row.signature) for row in sets.collect()}
     assert {frozenset((row.node, partner)) for row in found for partner in row.partners} == {
         frozenset((a, b))
@@ -52,9 +55,18 @@ def test_the_join_proposes_exactly_the_pairs_with_enough_collisions(spark):
 
 
 def test_a_large_family_costs_a_few_comparisons_per_member(spark):
-    _, _, posted = nodes_of(spark, [(n, edited(prose(1, 200), n, 2)) for n in range(600)])
-    assert postings.pivot_tiles(posted, 128).agg(F.sum(F.size("others"))).first()[0] < 3 * 600
-    assert postings.remaining_tiles(posted.withColumn("component", F.lit(0)), 128).isEmpty()
+    _, nodes, around = nodes_of(spark, [(n, edited(prose(1, 200), n, 2)) for n in range(600)])
+    assert postings.pivot_tiles(around, 128).agg(F.sum(F.size("others"))).first()[0] < 3 * 600
+    connected = postings.with_pivots(around, nodes.selectExpr("node", "0 AS component"))
+    assert postings.remaining_tiles(connected, 128).isEmpty()
+
+
+def test_texts_without_a_common_shingle_never_meet(spark):
+    rows = [(n, " ".join(f"{n // 2}-{word}" for word in range(60 + n % 2))) for n in range(200)]
+    _, _, around = nodes_of(spark, rows)
+    assert {(row.pivot // 2, row.node // 2) for row in around.collect()} == {
+        (n, n) for n in range(100)
+    }
 
 
 def test_signatures_agree_as_independent_draws_would():
