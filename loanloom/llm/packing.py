@@ -145,4 +145,5 @@ def _pack_groups(items: DataFrame, groups: int, capacity: int) -> DataFrame:
         )
 
     grouped = items.withColumn("group", F.pmod("draw", F.lit(groups))).groupBy("group")
-    return grouped.applyInArrow(pack_group, "item long, draw long, bin long, offset long, load long")
+    schema = "item long, draw long, bin long, offset long, load long"
+    return grouped.applyInArrow(pack_group, schema)

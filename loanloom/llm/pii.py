@@ -32,7 +32,12 @@ _IP = r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _OCTET = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
-_TERM = r"[\p{L}\p{M}\p{N}]+"
+_LETTER = r"[\p{L}\p{M}\p{N}]"
+_TERM = f"{_LETTER}+"
+_TERM_AT_EDGE = rf"^{_TERM}|(?<!{_LETTER}){_TERM}+\z"
+
+# Up to this many revealing terms are broadcast. Beyond it the documents' terms are shuffled.
+_BROADCAST_TERMS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -95,9 +100,10 @@ def sanitise(
     terms = revealing_terms(docs, policy) if terms is None else terms
     rows = texts_of(docs).withColumn("row_key", row_key())
     level = F.col("disclosure")
+    terms = terms.select("term", level).where(level >= policy.generalise_at)
     present = (
         rows.select("row_key", F.explode(_terms(F.col("text"))).alias("term"))
-        .join(terms.where(level >= policy.generalise_at), "term")
+        .join(F.broadcast(terms) if terms.count() <= _BROADCAST_TERMS else terms, "term")
         .groupBy("row_key")
         .agg(
             F.collect_set(F.when(level >= policy.remove_at, F.col("term"))).alias(REMOVED),
@@ -145,7 +151,7 @@ def _mentions(texts: DataFrame, reach: int) -> DataFrame:
         name = F.when(is_number, _digits(span)).otherwise(F.lower(span["value"]))
         # One character more on each side shows whether the window cuts through a term.
         window = excerpt(span["start"], span["end"] + 2 * reach + 2)
-        whole_terms = F.regexp_replace(window, rf"^{_TERM}|(?<![\p{{L}}\p{{M}}\p{{N}}]){_TERM}+\z", "")
+        whole_terms = F.regexp_replace(window, _TERM_AT_EDGE, "")
         return F.struct(
             F.xxhash64(span["kind"], name).alias("entity"),
             F.sort_array(_terms(whole_terms)).alias("terms"),

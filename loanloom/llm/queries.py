@@ -71,7 +71,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str, output: str | None = No
     docs = read_table(spark, data_dir, "documents")
     path = f"{output_folder(spark, output)}/tokens"
     store = token_store.write_store(docs, path, tokenizer_file(BYTE_VOCABULARY), end_id=2)
-    return store.fetch(docs).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    read_back = store.fetch(docs)
+    return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -46,7 +46,7 @@ class RandomnessModel:
 
     @classmethod
     def fit(cls, samples: DataFrame, smoothing: float = 0.5) -> RandomnessModel:
-        """Train on all rows of ``sample`` and ``is_random``; rows with a null in either are skipped.
+        """Train on all rows of ``sample`` and ``is_random`` that have no null in either.
 
         Only the transition counts, fewer than ten thousand, leave the cluster. Without samples
         the two models are equal, and every string scores zero.

@@ -33,9 +33,6 @@ def secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float) ->
     finds random by ``min_log_ratio`` or more.
     """
 
-    def is_long_enough(span: Column) -> Column:
-        return F.length(F.regexp_extract(span["value"], _ASSIGN, 2)) >= 6
-
     def is_random(span: Column) -> Column:
         ratio = model.log_likelihood_ratio(F.replace(span["value"], F.lit("=")))
         return span["value"].rlike("[A-Za-z]") & (ratio >= min_log_ratio)
@@ -49,7 +46,7 @@ def secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float) ->
         return F.sort_array(keyed)["span"]
 
     by_form = F.concat(
-        F.filter(spans.find(text, _ASSIGN, "assign"), is_long_enough),
+        F.filter(spans.find(text, _ASSIGN, "assign"), lambda span: _assigned_length(span) >= 6),
         spans.find(text, _ACCESS, "access"),
         spans.find(text, _HEX, "hex"),
     )
@@ -73,10 +70,10 @@ def redact(
 ) -> DataFrame:
     """``docs`` with ``<redacted>`` for every secret; a text without one, or null, stays as it is.
 
-    If there is an ``n_chars`` column, it is brought up to date in the rows that change.
+    An assignment keeps its name. An ``n_chars`` column is brought up to date in changed rows.
     """
     found = secret_spans(whole_text(), model, min_log_ratio)
-    cleaned = spans.replace(F.col("text").cast("string"), found, lambda _: F.lit(STAND_IN))
+    cleaned = spans.replace(F.col("text").cast("string"), found, _stand_in)
     rows = docs.select(F.struct("*").alias("row"), cleaned.alias("cleaned"))
     text, row = F.col("cleaned"), F.col("row")
     changes = {
@@ -84,3 +81,12 @@ def redact(
         "n_chars": F.when(text != row["text"], F.length(text)).otherwise(row["n_chars"]),
     }
     return rows.select(*(changes.get(name, row[name]).alias(name) for name in docs.columns))
+
+
+def _assigned_length(span: Column) -> Column:
+    return F.length(F.regexp_extract(span["value"], _ASSIGN, 2))
+
+
+def _stand_in(span: Column) -> Column:
+    name = F.left(span["value"], F.length(span["value"]) - _assigned_length(span))
+    return F.concat(F.when(span["kind"] == "assign", name).otherwise(""), F.lit(STAND_IN))

@@ -24,24 +24,20 @@ def no_spans() -> Column:
     return F.array().cast(_SPANS)
 
 
-def make_span(start: Column, end: Column, kind: Column, value: Column) -> Column:
-    return F.struct(start.alias("start"), end.alias("end"), kind.alias("kind"), value.alias("value"))
-
-
 def find(text: Column, pattern: str, kind: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that cannot match the empty string.
 
     Spark gives the matches and the gaps between them; positions are the running sum of both.
     """
 
+    def span(value: Column, end: Column) -> Column:
+        fields = {"start": end - F.length(value), "end": end, "kind": F.lit(kind), "value": value}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
-        spans = F.zip_with(
-            values,
-            _scan(steps, lambda a, b: a + b),
-            lambda value, end: make_span(end - F.length(value), end, F.lit(kind), value),
-        )
+        spans = F.zip_with(values, _scan(steps, lambda a, b: a + b), span)
         return F.when(F.size(values) > 0, spans).otherwise(no_spans())
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate)

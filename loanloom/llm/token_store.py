@@ -27,6 +27,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from loanloom.errors import InputError
 from loanloom.llm.documents import texts_of
@@ -104,7 +105,7 @@ class TokenStore:
             return self._payload(file, int(slots[0]["offset"]), int(slots[0]["n_tokens"]))
 
     def fetch(self, keys: DataFrame) -> DataFrame:
-        """``doc_id``, ``start``, ``n_tokens`` and ``ids`` of each distinct stored id in ``keys``."""
+        """``doc_id``, ``start``, ``n_tokens`` and ``ids`` of each stored id in ``keys``, once."""
 
         def locate(wanted: pa.Table) -> pa.Table:
             with _open(self._index_file(wanted["part"][0].as_py())) as file:
@@ -169,7 +170,7 @@ class TokenStore:
         numbers = dict.fromkeys(("doc_id", "start", "n_tokens"), pa.int64())
         fields = pa.schema(numbers | {"ids": pa.binary()})
         ordered = places.repartition("shard").sortWithinPartitions("shard", "offset")
-        return ordered.mapInArrow(read_batches, "doc_id long, start long, n_tokens long, ids binary")
+        return ordered.mapInArrow(read_batches, from_arrow_schema(fields))
 
 
 def _write_shards(

@@ -87,4 +87,5 @@ def matches(rules, text):
 
 def span_report(doc_id, rules, spans):
     counts = (sum(span[2] == kind for span in spans) for kind in rules)
-    return doc_id, *counts, sha256(",".join(f"{kind}:{start}:{end}" for start, end, kind, _ in spans))
+    described = ",".join(f"{kind}:{start}:{end}" for start, end, kind, _ in spans)
+    return doc_id, *counts, sha256(described)

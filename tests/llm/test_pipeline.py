@@ -29,7 +29,7 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
         [*clean, leak, *near_copies, *copies],
         [*clean, leak, *near_copies],
         [*clean, leak],
-        [*clean, (70, f"{prose(70, 300)} <redacted>")],
+        [*clean, (70, f"{prose(70, 300)} password=<redacted>")],
     ]
     docs = frame(spark, [*survivors[0], *junk])
     *filters, (_, pack) = corpus_pipeline.STAGES

@@ -75,7 +75,7 @@ def test_the_model_is_what_its_samples_teach(spark):
 def test_redacting_changes_only_secrets_and_lengths(spark, model):
     secrets = {
         f"😀 {KEY}== and 4111111111111111": "😀 <redacted> and 4111111111111111",
-        f'token = "{"0a" * 20}" ok': '<redacted>" ok',
+        f'token = "{"0a" * 20}" ok': 'token = "<redacted>" ok',
         f"é {KEY} " * 5000: "é <redacted> " * 5000,
     }
     clean = [row for row in odd_rows() if not by_start(row[1])]

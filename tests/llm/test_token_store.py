@@ -35,7 +35,8 @@ def test_odd_rows(spark, tmp_path):
     store = store_of(spark, rows, path)
     stored = store.scan(spark).orderBy("start").collect()
     assert_rows(store.scan(spark).select("doc_id", "ids"), [(n, packed(ended(t))) for n, t in rows])
-    assert [row.doc_id for row in stored] == [*sorted(n for n, _ in rows if n is not None), None, None]
+    ascending = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in stored] == [*ascending, None, None]
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored[:-1])]
 
     raw = b"".join(shard.read_bytes() for shard in sorted(path.glob("shards/*")))
