@@ -7,8 +7,6 @@ ones included. An empty table passes through every stage as an empty table.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.llm import exact_dedup, near_dedup, packing, quality, queries, secret_scan
@@ -62,8 +60,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, handing on through Parquet in the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored_result(spark, name, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``, handing on through Parquet in the shared folder.
+
+    A stage's input is made inside its own working space, and so is freed when it is done.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return read_documents(spark, sf_dir)
+        name, stage = STAGES[count - 1]
+        return stored_result(spark, name, lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
