@@ -139,11 +139,11 @@ class FeatureStore:
 
     def _refresh(self, arrived: LoanBook, version: int) -> DataFrame:
         now = version + 1
-        changed = _distinct("account_key", arrived.relations, arrived.accounts)
+        changed = _account_keys(arrived.relations, arrived.accounts)
         bounds, flipped = self._move_bounds(changed, version)
-        people = _distinct("person_key", arrived.deposits, arrived.persons)
-        rebuilt = _distinct("account_key", changed, flipped, self.links.link.matching(people, now))
-        touched = _distinct("account_key", rebuilt, arrived.payments)
+        people = arrived.deposits.select("person_key").union(arrived.persons.select("person_key"))
+        rebuilt = _account_keys(changed, flipped, self.links.link.matching(people, now))
+        touched = _account_keys(rebuilt, arrived.payments)
 
         link = self.links.of_accounts(touched, now)
         book = LoanBook(
@@ -168,17 +168,18 @@ class FeatureStore:
         link = self.links.of_accounts(changed, version + 1)
         linked = attach_person(self.accounts.matching(link, version + 1), link)
         changes = self.delays.revise(version, self.delays.matching(changed, version), linked)
-        old, delays = self.bounds(version), self.delays.read(version + 1)
+        old = self.bounds(version)
         if changes.where(F.col("delay_days").isin(*old) & (F.col(CHANGE) == "deleted")).isEmpty():
             bounds = column_bounds(self.extremes.read(version).union(changes.select("delay_days")))
         else:
-            bounds = column_bounds(delays)
+            bounds = column_bounds(self.delays.read(version + 1))
         self.extremes.replace(version, small_table(self.spark, zip(bounds), self.extremes.schema))
-        before = label_delays(delays, old).withColumnRenamed(LABEL, "old_label")
-        flipped = label_delays(before, bounds).where(f"{LABEL} != old_label")
-        return bounds, flipped.limit(0) if bounds == old else flipped
+        if bounds == old:
+            return bounds, changes.limit(0)
+        before = label_delays(self.delays.read(version + 1), old).withColumnRenamed(LABEL, "old")
+        return bounds, label_delays(before, bounds).where(f"{LABEL} != old")
 
 
-def _distinct(key: str, *tables: DataFrame) -> DataFrame:
-    keys = reduce(DataFrame.union, (rows.select(key) for rows in tables))
-    return materialize(keys.distinct(), "keys")
+def _account_keys(*tables: DataFrame) -> DataFrame:
+    keys = reduce(DataFrame.union, (rows.select("account_key") for rows in tables))
+    return materialize(keys.distinct(), "account-keys")

@@ -131,7 +131,7 @@ class IngestStore:
         The ledger is written last, so a run that stops earlier is redone under the same version.
         """
         version = self.ledger.next_version()
-        parsed = ParsedUploads(uploads.join(self.ledger.read(), "file_id", "anti"))
+        parsed = ParsedUploads(uploads.join(self.ledger.matching(uploads), "file_id", "anti"))
         loads = [(table, parsed.table(extract)) for extract, table in self.tables.items()]
         loads.append((self.quarantine, parsed.quarantine()))
         concurrently(self.spark, lambda load: load[0].append(version, load[1]), loads)

@@ -43,7 +43,7 @@ def land_uploads(uploads: DataFrame, landing: VersionedTable) -> DataFrame:
     than what has landed before, so landing the same calls again writes nothing.
     """
     screened = materialize(screen_files(uploads.drop("file_text")), "screened-files")
-    landed = landing.read().selectExpr(*FOLDER_ENTRY, "file_id AS landed_id")
+    landed = landing.matching(screened).selectExpr(*FOLDER_ENTRY, "file_id AS landed_id")
     newer = (
         current_files(screened.where("is_stored"))
         .join(landed, list(FOLDER_ENTRY), "left")
@@ -52,7 +52,7 @@ def land_uploads(uploads: DataFrame, landing: VersionedTable) -> DataFrame:
     newer = materialize(newer.select("file_id"), "newer-files")
     if not newer.isEmpty():
         landing.upsert(landing.next_version(), uploads.join(newer, "file_id", "semi"))
-    return answer_calls(screened, landing.read())
+    return answer_calls(screened, landing.matching(screened))
 
 
 def parse_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:

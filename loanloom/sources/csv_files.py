@@ -22,6 +22,9 @@ from loanloom.sources.tables import small_table
 # A table with one row per split is broadcast up to this many rows, about 128 TB of text.
 _BROADCAST_SPLITS = 1_000_000
 
+# A quoted field of more lines than this comes from misplaced quotes, and would overload one task.
+MAX_FIELD_LINES = 1_000_000
+
 _SPLIT = ["file", "block"]
 _RECORD = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
 _SO_FAR = "OVER (PARTITION BY file, block ORDER BY line_id ROWS UNBOUNDED PRECEDING)"
@@ -116,10 +119,13 @@ def _join_broken_records(lines: DataFrame, splits: list[Row], path: str) -> Data
     well-formed quoting, so every line is checked and a stray quote fails the read. Only the splits
     that have such a line are shuffled.
     """
-    offsets, odd_lines = [], 0
+    offsets, odd_lines, quoted_lines = [], 0, 0
     for split in splits:
         offsets.append((split.file, split.block, odd_lines, split.odd_lines > 0))
         odd_lines += split.odd_lines
+        quoted_lines = quoted_lines + split.filled if odd_lines % 2 and not split.odd_lines else 0
+        if quoted_lines > MAX_FIELD_LINES:
+            raise InputError(f"{path} has a quote that stays open for {quoted_lines} lines or more")
     if odd_lines % 2:
         raise InputError(f"{path} has a quote that is never closed")
     odd_before = F.expr(f"odd_before + sum(odd_quotes) {_SO_FAR} - odd_quotes")

@@ -80,6 +80,14 @@ def test_bad_files_fail(spark, tmp_path, text, message):
         read_persons(spark, tmp_path, text).collect()
 
 
+def test_quotes_that_are_far_apart_fail_the_read(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr("loanloom.sources.csv_files.MAX_FIELD_LINES", 100)
+    text = HEADER + '1,"a,F\n' + "2,b,M\n" * 500 + '3,c",F\n'
+    with settings({"spark.sql.files.maxPartitionBytes": "700"}):
+        with pytest.raises(InputError, match="stays open"):
+            read_persons(spark, tmp_path, text)
+
+
 def test_a_missing_file_fails(spark, tmp_path):
     present = {name: text for name, text in WORKED_EXAMPLE.items() if name != PAYMENTS.file_name}
     with pytest.raises(InputError, match=PAYMENTS.file_name):

@@ -4,9 +4,9 @@ from loanloom.operators.stores import AccountStore, FeatureStore, LinkStore
 from loanloom.plans.features_sql import LABELLED_FEATURE_TABLE
 from loanloom.schemas import ACCOUNTS, LoanBook
 from loanloom.sources.tables import load_book, load_extract, small_table
-from loanloom.sources.versioned import VersionedTable
 from tests import books
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.watching import files_opened
 
 
 def test_a_late_record_frees_a_holder_for_an_account_they_had_lost(spark, tmp_path):
@@ -54,22 +54,18 @@ def test_a_delivery_of_one_payment_opens_few_of_the_stored_files(
     spark, medium_dir, tmp_path, settings, monkeypatch
 ):
     book, store = load_book(spark, medium_dir), FeatureStore(spark, str(tmp_path))
-    opened, load = set(), VersionedTable._load
-
-    def watched(*arguments):
-        rows = load(*arguments)
-        opened.update(rows.inputFiles())
-        return rows
-
     with settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
         store.merge(book)
-        stored = {*store.payments.read().inputFiles(), *store.features.read().inputFiles()}
+        stored = set(tmp_path.glob("*/*-compacted/*/*.parquet"))
         (account,) = store.features.read().agg(F.min("account_key")).first()
         payment = small_table(spark, [(10**9, account, 1.0, 1.0, 1.0)], store.payments.schema)
-        monkeypatch.setattr(VersionedTable, "_load", watched)
         delivery = LoanBook(*(rows.limit(0) for rows in book))._replace(payments=payment)
-        assert not store.merge(delivery).isEmpty()
-    assert 0 < len(opened & stored) <= len(stored) / 8
+        with files_opened(monkeypatch) as loads:
+            assert not store.merge(delivery).isEmpty()
+    opened = stored & set().union(*loads)
+    assert len({file.parent for file in opened}) == len({file.parents[2] for file in opened})
+    large = {file for file in stored if file.parents[2].name in ("loan_payments", "features")}
+    assert 0 < len(opened & large) <= len(large) / 8
 
 
 def test_features_equal_a_rebuild_after_any_deliveries(spark, odd_dir, tmp_path):

@@ -10,8 +10,10 @@ from loanloom.plans.links_sql import ONE_TO_ONE_LINK
 from loanloom.streaming import loans, loans_sql, payments, payments_sql, service, service_sql
 from loanloom.streaming.runner import Pace
 from tests import books
+from tests.brute_force import table_rows
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.failures import crash_after_first_commit
+from tests.watching import files_opened
 
 # Each job with its expected result and the tables that it reads as streams.
 STREAMS = {
@@ -79,6 +81,26 @@ def test_a_polling_job_revises_its_list_while_it_runs(spark, tmp_path):
     assert_rows(job.result(), [(3, 2, 2, 700, 210)])
 
 
+@pytest.mark.parametrize(
+    "job", [payments.stream_daily_repayments, service.stream_upload_landing], ids=["days", "files"]
+)
+def test_a_delivery_of_one_row_opens_few_of_the_stored_files(
+    spark, medium_dir, tmp_path, settings, monkeypatch, job
+):
+    sql, (name,) = STREAMS[job]
+    late, *others = table_rows(medium_dir, name)
+    data_dir, output = books.write_tables(tmp_path / "in", {name: others}), tmp_path / "out"
+    with settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "6k"}):
+        job(spark, data_dir, str(output))
+        stored = set(output.glob("*/*-compacted/*/*.parquet"))
+        books.write_tables(data_dir, {name: [late]}, "late")
+        with files_opened(monkeypatch) as loads:
+            result = job(spark, data_dir, str(output))
+    # The last two loads are those of the result: the oldest part and the change.
+    assert 0 < len(stored & set().union(*loads[:-2])) <= len(stored) / 8
+    assert_matches_sql(result, data_dir, sql)
+
+
 def test_a_correction_empties_a_day_and_leaves_no_trace_of_a_huge_amount(spark, tmp_path):
     def payment(row_ord, ref, day, amount):
         paid_at = datetime(2024, 1, day)
