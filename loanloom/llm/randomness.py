@@ -93,8 +93,10 @@ def labelled_samples(docs: DataFrame, max_phrases: int = 20_000) -> DataFrame:
         F.concat_ws(" ", *(_pick(words, F.col("id"), seed) for seed in range(3)))
     )
     phrase = F.col("phrase")
-    both = F.stack(F.lit(2), _identifier(phrase), F.lit(False), _key(phrase), F.lit(True))
-    return from_corpus.union(from_code).select(both.alias("sample", "is_random"))
+    made = from_corpus.union(from_code).select(
+        _identifier(phrase).alias("identifier"), _key(phrase).alias("key")
+    )
+    return made.selectExpr("stack(2, identifier, false, key, true) AS (sample, is_random)")
 
 
 def _transitions(value: Column) -> Column:
@@ -111,10 +113,15 @@ def _pick(choices: Column, key: Column, seed: int) -> Column:
     return F.get(choices, F.pmod(F.hash(key, F.lit(seed)), F.size(choices)))
 
 
+def _one_of(styles: list[Column], key: Column, seed: int) -> Column:
+    """Like ``_pick``, but only the chosen expression is evaluated."""
+    return F.elt(F.pmod(F.hash(key, F.lit(seed)), F.lit(len(styles))) + 1, *styles)
+
+
 def _identifier(phrase: Column) -> Column:
     number = F.pmod(F.hash(phrase), F.lit(2100))
     endings = [F.lit("")] * 5 + [F.format_string(" %d", n) for n in (number, number % 65)]
-    ending = _pick(F.array(*endings, F.format_string(" v%d", number % 10)), phrase, 0)
+    ending = _one_of([*endings, F.format_string(" v%d", number % 10)], phrase, 0)
     lower = F.concat(F.lower(phrase), ending)
     title = F.initcap(lower)
     camel = F.concat(F.left(lower, F.lit(1)), F.substr(title, F.lit(2)))
@@ -128,7 +135,7 @@ def _identifier(phrase: Column) -> Column:
         )
         for glue in glues
     ]
-    return _pick(F.array(*styles), phrase, 1)
+    return _one_of(styles, phrase, 1)
 
 
 def _key(phrase: Column) -> Column:
@@ -137,4 +144,4 @@ def _key(phrase: Column) -> Column:
     subsets = ("A-Za-z0-9", "A-Z0-9", "a-z0-9", "A-Za-z")
     styles = [F.regexp_replace(base64, f"[^{letters}]", "") for letters in subsets]
     styles += [base64, F.translate(base64, "+/", "-_"), digest, F.upper(digest)]
-    return F.left(_pick(F.array(*styles), phrase, 2), F.lit(32))
+    return F.left(_one_of(styles, phrase, 2), F.lit(32))

@@ -37,20 +37,25 @@ def secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float) ->
         ratio = model.log_likelihood_ratio(F.replace(span["value"], F.lit("=")))
         return span["value"].rlike("[A-Za-z]") & (ratio >= min_log_ratio)
 
-    def with_random(known: Column) -> Column:
-        random = F.filter(spans.find(text, _LONG_STRING, RANDOM), is_random)
+    def by_form(long_strings: Column) -> Column:
+        assignments = spans.find(text, _ASSIGN, "assign", text.contains("=") | text.contains(":"))
+        return F.concat(
+            F.filter(assignments, lambda span: _assigned_length(span) >= 6),
+            spans.find(text, _ACCESS, "access", F.size(long_strings) > 0),
+            spans.find(text, _HEX, "hex", F.exists(long_strings, lambda s: s["value"].rlike(_HEX))),
+        )
+
+    def with_random(known: Column, long_strings: Column) -> Column:
         keyed = F.transform(
-            F.concat(known, spans.apart_from(random, known)),
+            F.concat(known, spans.apart_from(F.filter(long_strings, is_random), known)),
             lambda span, place: F.struct(span["start"], place.alias("place"), span.alias("span")),
         )
         return F.sort_array(keyed)["span"]
 
-    by_form = F.concat(
-        F.filter(spans.find(text, _ASSIGN, "assign"), lambda span: _assigned_length(span) >= 6),
-        spans.find(text, _ACCESS, "access"),
-        spans.find(text, _HEX, "hex"),
+    return spans.bind(
+        spans.find(text, _LONG_STRING, RANDOM),
+        lambda long: spans.bind(by_form(long), lambda known: with_random(known, long)),
     )
-    return spans.bind(by_form, with_random)
 
 
 def scan(

@@ -24,10 +24,11 @@ def no_spans() -> Column:
     return F.array().cast(_SPANS)
 
 
-def find(text: Column, pattern: str, kind: str) -> Column:
+def find(text: Column, pattern: str, kind: str, only_if: Column | None = None) -> Column:
     """The leftmost non-overlapping matches of a pattern that cannot match the empty string.
 
     Spark gives the matches and the gaps between them; positions are the running sum of both.
+    ``only_if`` is a cheap test that every text with a match passes.
     """
 
     def span(value: Column, end: Column) -> Column:
@@ -40,7 +41,8 @@ def find(text: Column, pattern: str, kind: str) -> Column:
         spans = F.zip_with(values, _scan(steps, lambda a, b: a + b), span)
         return F.when(F.size(values) > 0, spans).otherwise(no_spans())
 
-    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
+    found = bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
+    return found if only_if is None else F.when(only_if, found).otherwise(no_spans())
 
 
 def apart_from(spans: Column, others: Column) -> Column:
