@@ -16,7 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +31,7 @@ from loanloom.schemas import LABEL, ROW_IDS
 from loanloom.session import concurrently
 from loanloom.sources.storage import shared_folder
 
-ROWS_PER_PARTITION = 75_000
+ROWS_PER_PARTITION = 250_000
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,7 @@ class ForestSettings:
     min_leaf_rows: int = 1
     seed: int = 42
     max_fit_rows: int = 1_000_000
-    groves: int = 4
+    groves: int = 8
     max_levels: int = MAX_LEVELS
 
 
@@ -113,6 +117,19 @@ class Forest:
         return rows, names
 
 
+class _Grove(RandomForestRegressionModel):
+    """PySpark wraps every tree as soon as a model exists, which takes thousands of JVM calls."""
+
+    @property
+    def trees(self) -> list[DecisionTreeRegressionModel]:
+        return [DecisionTreeRegressionModel(tree) for tree in self._call_java("trees")]
+
+
+class _Learner(RandomForestRegressor):
+    def _create_model(self, java_model) -> _Grove:
+        return _Grove(java_model)
+
+
 def fit_forest(
     train: DataFrame,
     feature_count: int,
@@ -143,7 +160,7 @@ def fit_forest(
     groves = min(settings.groves, settings.trees)
     seeds = random.Random(settings.seed)
     learners = [
-        RandomForestRegressor(
+        _Learner(
             featuresCol="_vector",
             numTrees=len(range(n, settings.trees, groves)),
             maxDepth=settings.max_depth,
