@@ -16,6 +16,7 @@ from loanloom.llm.components import UnionFind, components
 from loanloom.llm.documents import keep_rows, row_key, texts_of
 from loanloom.llm.minhash import match_threshold, shingles, sketch
 from loanloom.llm.scratch import stored_result
+from loanloom.operators import sizing
 from loanloom.operators.joins import lookup
 from loanloom.sources.storage import materialize
 
@@ -86,8 +87,7 @@ def _connect(
     so_far = components(to_pivots)
     standing = materialize(postings.with_pivots(around, so_far), "standing")
     proposed = propose(postings.remaining_tiles(standing, tile_nodes), nodes.join(standing, "node"))
-    once = texts.where("is_first").select("node", "text")
-    remaining = _confirm(proposed.join(once, "node"), width, percent)
+    remaining = _confirm(_with_texts(proposed, texts), width, percent)
     return so_far if remaining.isEmpty() else components(to_pivots.union(remaining))
 
 
@@ -103,6 +103,15 @@ def _texts_for(docs: DataFrame, nodes: DataFrame, proposed: DataFrame) -> DataFr
     return materialize(texts.join(wanted, "row_key").drop("row_key", "first_tile"), "texts")
 
 
+def _with_texts(proposed: DataFrame, texts: DataFrame) -> DataFrame:
+    """While the proposed nodes are few enough to broadcast, only their texts are shuffled."""
+    once = texts.where("is_first").select("node", "text")
+    needed = materialize(proposed.select("node").distinct(), "needed")
+    if sizing.is_broadcastable(needed):
+        once = once.join(needed, "node", "semi")
+    return proposed.join(once, "node")
+
+
 def _confirm(proposed: DataFrame, width: int, percent: int) -> DataFrame:
     """Store the true links. A text travels once to a tile, however many partners it has there."""
     member = F.struct("node", "partners", F.col("text").cast("binary").alias("text"))

@@ -37,6 +37,17 @@ def test_families_and_odd_rows_in_small_tiles(spark, cramped):
     assert_rows(marked.drop("row_key"), near_copy_groups(rows, 2))
 
 
+def test_dropping_keeps_blank_texts_and_a_repeated_row_once(spark):
+    text = prose(1, 200)
+    staying = [(1, text), (3, None), (4, None), (5, " "), (None, "no id")]
+    docs = frame(spark, [*staying, (1, text), (2, edited(text, 0, 1)), (None, text.upper())])
+    assert_rows(near_dedup.drop_near_copies(docs), frame(spark, staying).collect())
+
+
+def test_an_empty_table(spark):
+    assert_rows(near_dedup.mark_near_copies(frame(spark, [])), [])
+
+
 def test_the_join_proposes_exactly_the_pairs_with_enough_collisions(spark):
     sets, nodes, around = nodes_of(spark, families())
     alone = postings.unconnected(nodes)
