@@ -27,8 +27,8 @@ _SHAPE_RULES = ((r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"),
 _TEXT_START, _REPEATED_WORD = 1, 2
 _MIX = np.uint32(0x9E3779B1)
 
-# A text of fewer words is given the same benefit of the doubt as one of this many.
-_SHORT_TEXT = 20
+# A longer text is drawn by the weight of its average passage of this many words.
+PASSAGE_WORDS = 20
 
 
 @dataclass(frozen=True)
@@ -121,9 +121,10 @@ def resample(
     """The rows of ``model.weigh`` with their Gumbel ``key`` and whether they are ``kept``.
 
     Keeping the ``k`` highest keys draws ``k`` documents without replacement, in proportion to
-    their weights. By default ``k`` is the number that could be target text, which makes the draw a
-    filter: those that lose at most ``tolerance`` nats a word, since the error of the fitted ratios
-    adds up with length. Texts without words are never drawn.
+    their weights. These are scaled to ``PASSAGE_WORDS`` words, or else a long text with one blemish
+    would rank below a short one that is all junk. By default ``k`` is the number that could be
+    target text, which makes the draw a filter: those whose passage loses at most ``tolerance`` nats
+    for each of these words. Null texts and texts without words are never drawn.
 
     The noise is a hash of id, text and ``seed``, so a retried task draws the same. Rows equal in
     id and text therefore tie, and stay or go together. An empty table gives no rows.
@@ -131,11 +132,11 @@ def resample(
 
     def draw() -> DataFrame:
         uniform = (F.shiftrightunsigned(F.xxhash64("row_key", F.lit(seed)), 12) + 0.5) / 2**52
-        key = F.col("log_weight") - F.log(-F.log(uniform))
+        passage = F.col("log_weight") / F.greatest(F.col("n_words") / PASSAGE_WORDS, F.lit(1))
+        key = passage - F.log(-F.log(uniform))
         weighed = materialize(model.weigh(docs).withColumn("key", key), "weights")
         worded = weighed.where("n_words > 0")
-        least = -tolerance * F.greatest("n_words", F.lit(_SHORT_TEXT))
-        size = worded.where(F.col("log_weight") >= least).count() if k is None else k
+        size = worded.where(passage >= -tolerance * PASSAGE_WORDS).count() if k is None else k
         ranked = number_rows(worded.select((-F.col("key")).alias("order")), [], ["order"], "rank")
         (cut,) = ranked.where(F.col("rank") <= size).agg(-F.max("order")).first()
         return weighed.withColumn("kept", F.col("key") >= (np.inf if cut is None else cut))

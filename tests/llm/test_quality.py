@@ -9,7 +9,7 @@ from loanloom.llm.documents import read_documents
 from loanloom.llm.quality import ImportanceModel
 from loanloom.sources.tables import read_table
 from tests.comparing import assert_rows
-from tests.llm.corpora import frame, odd_rows, stored_rows
+from tests.llm.corpora import frame, odd_rows, prose, stored_rows
 
 
 def test_held_out_labels_are_predicted(spark, medium_dir):
@@ -31,6 +31,18 @@ def test_k_documents_are_drawn_in_proportion_to_their_weights(spark):
     assert_rows(quality.select_documents(docs.repartition(7), model, 600).select("doc_id"), kept)
 
 
+def test_short_junk_does_not_take_the_place_of_a_long_text_with_a_blemish(spark):
+    # The junk is made up for the test.
+    clean = [(n, prose(n, 300)) for n in range(40)]
+    blemished = (50, f"{prose(50, 5000)} {'BUY!! NOW!! ' * 70}")
+    junk = [(60, "BUY!! NOW!! " * 2000), (61, "BUY!! NOW!! " * 2)]
+    docs = frame(spark, [*clean, blemished, *junk])
+    model = ImportanceModel.fit(docs, frame(spark, clean))
+    drawn = {row.doc_id: row for row in quality.resample(docs, model).collect()}
+    assert drawn[50].log_weight < drawn[61].log_weight < 0
+    assert {doc_id for doc_id, row in drawn.items() if not row.kept} == {60, 61}
+
+
 def test_without_a_target_all_odd_rows_with_words_stay(spark):
     docs = frame(spark, odd_rows())
     model = ImportanceModel.fit(docs, frame(spark, [(None, None), (999, None)]))
