@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from loanloom.operators import sizing
 
@@ -58,6 +59,7 @@ def hot_keys(loads: DataFrame, load: str) -> DataFrame | None:
 
     Only the heaviest two per shuffle partition are returned, which bounds the result whatever
     the data: any key after them holds less than half of an average partition and needs no help.
+    They are found once and go back into the plan as a literal, so all that use them agree.
     """
     spark = loads.sparkSession
     per_task = sizing.rows_per_task(spark)
@@ -68,9 +70,12 @@ def hot_keys(loads: DataFrame, load: str) -> DataFrame | None:
         .limit(most)
         .withColumn("_slices", F.expr(f"int(least(ceil({load} / {per_task}), {4 * most}))"))
         .drop(load)
-        .toArrow()
     )
-    return spark.createDataFrame(heaviest) if heaviest.num_rows else None
+    listed = ",".join(row for (row,) in heaviest.select(F.to_json(F.struct("*"))).collect())
+    if not listed:
+        return None
+    rows = F.from_json(F.lit(f"[{listed}]"), ArrayType(heaviest.schema))
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
 
 
 def with_slices(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
