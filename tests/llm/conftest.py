@@ -3,9 +3,11 @@ import pytest
 
 @pytest.fixture
 def no_python_in_tasks(monkeypatch):
-    """Fail the test if any Python function is sent to the executors."""
+    """Fail the test if a Python function goes to the executors, or rows go through Arrow."""
 
     def refuse(*_):
-        pytest.fail("a Python function was shipped to the executors")
+        pytest.fail("an operator of pure Spark SQL left the JVM")
 
     monkeypatch.setattr("pyspark.core.rdd._prepare_for_python_RDD", refuse)
+    for method in ("toArrow", "toPandas"):
+        monkeypatch.setattr(f"pyspark.sql.classic.dataframe.DataFrame.{method}", refuse)
