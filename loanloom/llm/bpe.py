@@ -29,14 +29,20 @@ from loanloom.llm.tokenizing import (
     read_tokenizer,
     unpack_ids,
 )
-from loanloom.llm.words import WordMemo, flat_bytes, offsets_of, once_per_worker, portions
+from loanloom.llm.words import (
+    WordMemo,
+    by_plainness,
+    flat_bytes,
+    offsets_of,
+    once_per_worker,
+    portions,
+)
 
 # Vocabularies write a printable byte as itself and the other bytes as the characters from U+0100.
 _PRINTABLE = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
 _BYTE_OF = {byte: byte for byte in _PRINTABLE} | dict(
     enumerate((byte for byte in range(0x100) if byte not in _PRINTABLE), 0x100)
 )
-_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
 def encode(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) -> DataFrame:
@@ -135,10 +141,7 @@ class Codec:
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
-        encoded = [self._encode_plain(words.take(plain)), self._encode_other(words.take(other))]
-        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([plain, other])))
+        return by_plainness(words, self._encode_plain, self._encode_other)
 
     def _encode_plain(self, words: pa.Array) -> pa.ListArray:
         """A run of Latin letters is never split; it can only lose its space and its capitals."""

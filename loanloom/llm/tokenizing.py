@@ -7,22 +7,37 @@ what training code maps into memory, and Spark can slice, join and checksum it w
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from loanloom.errors import InputError
-from loanloom.llm.words import WordMemo, cut_words, flat_bytes, offsets_of
+from loanloom.llm.words import (
+    PLAIN_LETTERS,
+    WordMemo,
+    by_plainness,
+    cut_words,
+    flat_bytes,
+    offsets_of,
+)
 
 ID_TYPE = np.dtype("<u4")
 
 # No token of a byte-level or word-end tokenizer reaches across a cut before one of these.
 _SPACES, _MARKS = b" \n", b".,;:!?#$%&*"
 _PROBE = "Two  words, it's 12.5%!\n\n Café: naïve?\tx; a#b$c&d* "
+_PLAIN_TEXT = re.compile(f"[ {PLAIN_LETTERS}]+")
 _WORDS_PER_CALL = 256
 
+# The ids of some words in a row, and how many of them each word has.
+_Encoded = tuple[list[int], np.ndarray]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one in ``TOKENIZER_DIR``."""
@@ -49,19 +64,18 @@ def load_tokenizer(source: str) -> Tokenizer:
 
 
 def library_encoder(source: str) -> WordMemo:
-    """Words to ids through the ``tokenizers`` library."""
-    tokenizer = load_tokenizer(source)
+    """Words to ids through the ``tokenizers`` library.
 
-    def encode_words(words: pa.Array) -> pa.ListArray:
-        ids, lengths = [np.empty(0, ID_TYPE)], [np.empty(0, int)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        return pa.ListArray.from_arrays(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
-
-    return WordMemo(encode_words)
+    Two thirds of its time go into splitting and into tracking offsets. A plain word needs neither
+    and goes straight to the library's model, unless an added token could lie inside it.
+    """
+    tokenizer = load_tokenizer(source)
+    in_full = partial(_in_calls, partial(_encode_in_full, tokenizer))
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if not tokenizer.pre_tokenizer or any(map(_PLAIN_TEXT.fullmatch, added)):
+        return WordMemo(in_full)
+    by_model = partial(_in_calls, partial(_encode_by_model, tokenizer.model, _spelling(tokenizer)))
+    return WordMemo(partial(by_plainness, plain=by_model, other=in_full))
 
 
 def encode_texts(encoder: WordMemo, texts: pa.Array) -> pa.ListArray:
@@ -83,3 +97,34 @@ def unpack_ids(packed: pa.Array) -> pa.ListArray:
     if (offsets % ID_TYPE.itemsize).any():
         raise InputError("An ids value is not a whole number of 32-bit integers")
     return pa.ListArray.from_arrays(offsets // ID_TYPE.itemsize, data.copy().view(ID_TYPE))
+
+
+def _in_calls(encode: Callable[[list[str]], _Encoded], words: pa.Array) -> pa.ListArray:
+    ids, lengths = [np.empty(0, ID_TYPE)], [np.empty(0, int)]
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+        their_ids, their_lengths = encode(some)
+        ids.append(np.array(their_ids, ID_TYPE))
+        lengths.append(their_lengths)
+    return pa.ListArray.from_arrays(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
+
+
+def _encode_in_full(tokenizer: Tokenizer, words: list[str]) -> _Encoded:
+    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    return encoding.ids, np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+
+
+def _encode_by_model(model: Model, spelling: dict[int, str], words: list[str]) -> _Encoded:
+    tokens = [model.tokenize(word.translate(spelling)) for word in words]
+    return [token.id for word in tokens for token in word], np.fromiter(map(len, tokens), int)
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each plain letter, and a space before one, reaches the tokenizer's model."""
+
+    def spell(text: str) -> str:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return "".join(unit for unit, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    letters = {code: spell(chr(code)) for code in range(0x100) if _PLAIN_TEXT.match(chr(code))}
+    return letters | {ord(" "): spell(" a").removesuffix(spell("a"))}

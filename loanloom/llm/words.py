@@ -18,6 +18,9 @@ Tool = TypeVar("Tool")
 PORTION_BYTES = 4 << 20
 MEMO_BYTES = 64 << 20
 
+# The letters of Latin-1. A supported tokenizer normalises them one by one and keeps a run whole.
+PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+
 _WIDE_SPACES = [chr(code).encode() for code in range(0x80, 0x3001) if chr(code).isspace()]
 
 
@@ -92,6 +95,16 @@ def cut_words(texts: pa.Array, spaces: bytes = b" ", marks: bytes = b"") -> pa.L
     return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), words)
 
 
+def by_plainness(
+    words: pa.Array, plain: Callable[[pa.Array], pa.Array], other: Callable[[pa.Array], pa.Array]
+) -> pa.Array:
+    """``plain`` for the runs of plain letters after at most one space, ``other`` for the rest."""
+    is_plain = pc.match_substring_regex(words, f"^ ?[{PLAIN_LETTERS}]+$")
+    at_plain, at_other = pc.indices_nonzero(is_plain), pc.indices_nonzero(pc.invert(is_plain))
+    values = pa.concat_arrays([plain(words.take(at_plain)), other(words.take(at_other))])
+    return values.take(np.argsort(np.concatenate([at_plain, at_other])))
+
+
 class WordMemo:
     """Applies ``compute``, a function from words to one value each, to unseen words only."""
 
