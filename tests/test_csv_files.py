@@ -10,6 +10,7 @@ from loanloom.errors import InputError
 from loanloom.plans.ingest import convert_extract, land_batch
 from loanloom.plans.links import one_to_one_link
 from loanloom.schemas import PAYMENTS, PERSONS
+from loanloom.sources import storage
 from loanloom.sources.csv_files import read_book, read_extract
 from tests.books import WORKED_EXAMPLE, write_files
 from tests.comparing import assert_rows
@@ -47,6 +48,25 @@ def test_round_trip_however_the_file_is_split(
         assert_rows(read_persons(spark, tmp_path, text.getvalue()), rows)
 
 
+def test_line_breaks_move_only_their_own_records(spark, settings, tmp_path, monkeypatch, capsys):
+    stored, materialize = [], storage.materialize
+
+    def watched(rows, purpose):
+        rows.explain()
+        stored.append(materialize(rows, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(storage, "materialize", watched)
+    rows = [(n, n, "a" if n % 50 else "a\n\nb", "F") for n in range(1, 201)]
+    text = HEADER + "".join(f'{key},"{status}",F\n' for _, key, status, _ in rows)
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = read_persons(spark, tmp_path, text)
+    found.explain()
+    assert_rows(found, rows)
+    assert [table.count() for table in stored] == [209, 4]
+    assert "Window" not in capsys.readouterr().out
+
+
 def test_part_files_count_in_name_order(spark, tmp_path):
     parts = {"2.csv": HEADER + "3,c,F", "1.csv": HEADER, "0.csv": "\n" + HEADER + "1,a,F\n2,NA\n"}
     rows = read_extract(spark, write_files(tmp_path, parts), PERSONS)
