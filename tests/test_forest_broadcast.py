@@ -6,7 +6,9 @@ from loanloom.schemas import LABEL
 
 def test_the_driver_relays_only_a_few_bytes_for_each_node(spark):
     rows = spark.range(5000).selectExpr(
-        "id", "array(sin(id), cos(3 * id), id % 61, id % 53) AS features", f"hash(id) & 1 AS {LABEL}"
+        "id",
+        "array(sin(id), cos(3 * id), id % 61, id % 53) AS features",
+        f"hash(id) & 1 AS {LABEL}",
     )
     forest = fit_forest(rows, 4, ForestSettings(trees=2, max_depth=14, groves=1), ["id"])
     relayed = sum(len(pickle.dumps(grove.value)) for grove in forest.packed)
