@@ -3,8 +3,9 @@
 import pickle
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from loanloom.models.forest import ForestSettings, fit_forest
+from loanloom.models.forest import Forest, ForestSettings, fit_forest
 from loanloom.schemas import LABEL
 
 
@@ -30,6 +31,16 @@ def scores(forest, rows):
     return sorted(forest.predict(rows).select("id", "probability").collect())
 
 
+def forbid_writing_nodes_row_by_row(monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def checked(writer, *arguments, **options):
+        assert "nodeData" not in writer._df.columns
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked)
+
+
 def test_the_driver_relays_nodes_only_if_tasks_cannot_open_their_files(rows, monkeypatch):
     forest = fitted(rows)
     assert relayed_bytes(forest) < 2000 < forest.nodes.count()
@@ -39,3 +50,19 @@ def test_the_driver_relays_nodes_only_if_tasks_cannot_open_their_files(rows, mon
     assert relayed_bytes(relayed) > 2000
     assert scores(relayed, rows) == scores(forest, rows)
     assert sorted(relayed.nodes.collect()) == sorted(forest.nodes.collect())
+
+
+def test_saving_and_loading_copy_files_and_leave_no_older_trees(spark, rows, tmp_path, monkeypatch):
+    larger, folder = fitted(rows), str(tmp_path / "saved 100%")
+    forest = Forest(larger.groves[1:])
+    expected = sorted(forest.nodes.collect())
+    with monkeypatch.context() as patch:
+        forbid_writing_nodes_row_by_row(patch)
+        larger.save(spark, folder)
+        loaded = Forest.load(spark, folder, forest.save(spark, folder))
+        loaded = Forest.load(spark, folder, loaded.save(spark, folder))
+    assert sorted(loaded.nodes.collect()) == expected
+    assert scores(loaded, rows) == scores(forest, rows)
+
+    monkeypatch.setattr("loanloom.sources.task_files.is_visible", lambda path: False)
+    assert sorted(Forest.load(spark, folder, loaded.save(spark, folder)).nodes.collect()) == expected
