@@ -66,3 +66,10 @@ def test_saving_and_loading_copy_files_and_leave_no_older_trees(spark, rows, tmp
 
     monkeypatch.setattr("loanloom.sources.task_files.is_visible", lambda path: False)
     assert sorted(Forest.load(spark, folder, loaded.save(spark, folder)).nodes.collect()) == expected
+
+
+def test_the_task_that_finishes_a_tree_writes_its_file(rows, monkeypatch):
+    forbid_writing_nodes_row_by_row(monkeypatch)
+    forest = fitted(rows)
+    assert [len(grove.files) for grove in forest.groves] == [2, 1]
+    assert forest.nodes.where("id = 0").count() == 3
