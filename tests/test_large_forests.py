@@ -65,7 +65,8 @@ def test_saving_and_loading_copy_files_and_leave_no_older_trees(spark, rows, tmp
     assert scores(loaded, rows) == scores(forest, rows)
 
     monkeypatch.setattr("loanloom.sources.task_files.is_visible", lambda path: False)
-    assert sorted(Forest.load(spark, folder, loaded.save(spark, folder)).nodes.collect()) == expected
+    rewritten = Forest.load(spark, folder, loaded.save(spark, folder))
+    assert sorted(rewritten.nodes.collect()) == expected
 
 
 def test_the_task_that_finishes_a_tree_writes_its_file(rows, monkeypatch):

@@ -18,7 +18,9 @@ def random_tree(random, width, thresholds, splits):
     return Tree(*map(np.array, zip(*below(splits)), ("i4", "f4", "i4", "f8")))
 
 
-@pytest.mark.parametrize("width, cuts, splits", [(1, 1, 0), (4, 2, 9), (16, 300, 900), (700, 5, 90)])
+@pytest.mark.parametrize(
+    "width, cuts, splits", [(1, 1, 0), (4, 2, 9), (16, 300, 900), (700, 5, 90)]
+)
 def test_votes_equal_those_of_a_plain_walk(width, cuts, splits, monkeypatch):
     monkeypatch.setattr("loanloom.models.voting._ROWS_PER_WALK", 170)
     random = np.random.default_rng(width)
