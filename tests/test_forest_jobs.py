@@ -29,3 +29,11 @@ def data_dir(tmp_path):
 def test_the_threshold_curve_of_a_large_forest(spark, data_dir):
     curve = evaluation.forest_threshold_curve(spark, data_dir)
     assert_rows(curve.where("cutoff_percent = 50"), [(50, 6, 6, 6, 0, 1.0, 1.0, 1.0)])
+
+
+def test_the_errors_by_group_of_a_large_forest(spark, data_dir):
+    counts = (60, 30, 12, 6, 0, 0, 1.0)
+    assert_rows(
+        evaluation.forest_errors_by_group(spark, data_dir),
+        [("gender", "M", *counts), ("marital_status", "single", *counts)],
+    )
