@@ -3,7 +3,7 @@
 import pytest
 
 from loanloom.models.forest import ForestSettings
-from loanloom.plans import evaluation
+from loanloom.plans import evaluation, model_runs
 from tests import books
 from tests.comparing import assert_rows
 from tests.test_large_forests import forbid_writing_nodes_row_by_row
@@ -37,3 +37,10 @@ def test_the_errors_by_group_of_a_large_forest(spark, data_dir):
         evaluation.forest_errors_by_group(spark, data_dir),
         [("gender", "M", *counts), ("marital_status", "single", *counts)],
     )
+
+
+def test_a_run_with_text_keys_is_served_by_a_large_forest(spark, tmp_path):
+    source = books.write_files(tmp_path / "csv", books.WORKED_EXAMPLE)
+    receipts = model_runs.serve_run(spark, source, str(tmp_path), "night", "string", FEW_TREES)
+    record = (None, "night", (tmp_path / "accuracy.txt").read_text())
+    assert_rows(receipts.where("account_key = '15'"), [("15", "6", 2, 2, *record)])
