@@ -44,3 +44,11 @@ def test_a_run_with_text_keys_is_served_by_a_large_forest(spark, tmp_path):
     receipts = model_runs.serve_run(spark, source, str(tmp_path), "night", "string", FEW_TREES)
     record = (None, "night", (tmp_path / "accuracy.txt").read_text())
     assert_rows(receipts.where("account_key = '15'"), [("15", "6", 2, 2, *record)])
+
+
+def test_new_extracts_are_scored_by_a_large_forest(spark, tmp_path):
+    source, run = books.write_files(tmp_path / "csv", books.WORKED_EXAMPLE), str(tmp_path)
+    model_runs.run_from_csv(spark, source, run, FEW_TREES)
+    scores = model_runs.score_extracts(spark, run, source, run).where("probability BETWEEN 0 AND 1")
+    expected = [(10, 6), (12, 1), (13, 1), (14, 1), (15, 2)]
+    assert_rows(scores.select("account_key", "wide_rows"), expected)
