@@ -4,6 +4,7 @@ import pytest
 
 from loanloom.models.forest import ForestSettings
 from loanloom.plans import evaluation, model_runs
+from loanloom.streaming import scoring
 from tests import books
 from tests.comparing import assert_rows
 from tests.test_large_forests import forbid_writing_nodes_row_by_row
@@ -52,3 +53,8 @@ def test_new_extracts_are_scored_by_a_large_forest(spark, tmp_path):
     scores = model_runs.score_extracts(spark, run, source, run).where("probability BETWEEN 0 AND 1")
     expected = [(10, 6), (12, 1), (13, 1), (14, 1), (15, 2)]
     assert_rows(scores.select("account_key", "wide_rows"), expected)
+
+
+def test_a_refresh_publishes_a_large_forest(spark, data_dir):
+    history = scoring.stream_model_refresh(spark, data_dir, settings=FEW_TREES)
+    assert_rows(history.drop("report"), [(0, 60, 12, 1.0, 0, None)])
