@@ -4,6 +4,7 @@ import pytest
 
 from loanloom.models.forest import ForestSettings
 from loanloom.plans import evaluation, model_runs
+from loanloom.plans.resumable import resume_stopped_run
 from loanloom.streaming import scoring
 from tests import books
 from tests.comparing import assert_rows
@@ -40,6 +41,12 @@ def test_the_errors_by_group_of_a_large_forest(spark, data_dir):
     )
 
 
+def test_a_resumed_run_stores_and_counts_a_large_forest(spark, data_dir):
+    stages = resume_stopped_run(spark, data_dir).where("attempt = 2")
+    report = "The accuracy of the model was: 1.0000"
+    assert_rows(stages, [("model", 4, 2, 100, None), ("report", 5, 2, 1, report)])
+
+
 def test_a_run_with_text_keys_is_served_by_a_large_forest(spark, tmp_path):
     source = books.write_files(tmp_path / "csv", books.WORKED_EXAMPLE)
     receipts = model_runs.serve_run(spark, source, str(tmp_path), "night", "string", FEW_TREES)
