@@ -47,6 +47,11 @@ def test_a_resumed_run_stores_and_counts_a_large_forest(spark, data_dir):
     assert_rows(stages, [("model", 4, 2, 100, None), ("report", 5, 2, 1, report)])
 
 
+def test_streamed_payments_are_scored_by_a_large_forest(spark, data_dir):
+    scores = scoring.stream_payment_scoring(spark, data_dir)
+    assert_rows(scores.select("account_key", "prediction"), [(n, n % 2) for n in range(60)])
+
+
 def test_a_run_with_text_keys_is_served_by_a_large_forest(spark, tmp_path):
     source = books.write_files(tmp_path / "csv", books.WORKED_EXAMPLE)
     receipts = model_runs.serve_run(spark, source, str(tmp_path), "night", "string", FEW_TREES)
