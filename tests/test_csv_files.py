@@ -140,3 +140,10 @@ def test_a_rejected_folder_writes_nothing(spark, tmp_path, files, message):
     with pytest.raises(InputError, match=message):
         land_batch(spark, write_files(tmp_path / "in", files), str(tmp_path / "tables"))
     assert not Path(tmp_path / "tables").exists()
+
+
+def test_records_are_checked_without_listing_their_unreadable_fields(spark, tmp_path, capsys):
+    rows = read_persons(spark, tmp_path, HEADER + "1,a,F\n")
+    rows.explain("formatted")
+    assert "raw_value" not in capsys.readouterr().out
+    assert_rows(rows, [(1, 1, "a", "F")])
