@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from loanloom.models.forest import Forest, ForestSettings, fit_forest
+from loanloom.models.trees import broadcast_trees, each_tree
 from loanloom.schemas import LABEL
 
 
@@ -74,3 +75,15 @@ def test_the_task_that_finishes_a_tree_writes_its_file(rows, monkeypatch):
     forest = fitted(rows)
     assert [len(grove.files) for grove in forest.groves] == [2, 1]
     assert forest.nodes.where("id = 0").count() == 3
+
+
+def test_tree_files_in_order_are_unpacked_without_sorting(rows, monkeypatch):
+    grove = fitted(rows).groves[0]
+
+    def unpacked(files):
+        trees = each_tree([broadcast_trees(grove.nodes, files)])
+        return [column.tobytes() for tree in trees for column in tree]
+
+    expected = unpacked(grove.files[::-1])
+    monkeypatch.setattr("numpy.argsort", None)
+    assert unpacked(grove.files) == expected

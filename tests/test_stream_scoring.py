@@ -2,8 +2,10 @@ from pyspark.sql import functions as F
 
 from loanloom.models.delinquency import DelinquencyModel
 from loanloom.models.forest import ForestSettings, with_prediction
+from loanloom.plans.features import load_linked
 from loanloom.schemas import LABEL
-from loanloom.streaming.scoring import stream_model_refresh, stream_payment_scoring
+from loanloom.sources.tables import load_book
+from loanloom.streaming.scoring import score_payments, stream_model_refresh, stream_payment_scoring
 from tests import books
 from tests.brute_force import table_rows
 from tests.comparing import assert_rows
@@ -64,3 +66,9 @@ def test_each_delivery_is_scored_by_the_version_before_it(spark, tmp_path, monke
 
     books.write_tables(data_dir, {"loan_payments": [{"row_ord": 1, "account_key": 999}]}, "stray")
     assert refresh().count() == 2
+
+
+def test_the_paying_accounts_are_found_once_for_all_sides(spark, small_dir, trained, capsys):
+    payments = load_book(spark, small_dir).payments
+    score_payments(payments, load_linked(spark, small_dir), trained[0]).explain()
+    assert "functions=[]" not in capsys.readouterr().out
