@@ -76,3 +76,11 @@ def test_features_equal_a_rebuild_after_any_deliveries(spark, odd_dir, tmp_path)
         changes = store.merge(delivery)
     assert changes.isEmpty()
     assert_matches_sql(store.features.read(), odd_dir, LABELLED_FEATURE_TABLE)
+
+
+def test_a_first_delivery_is_joined_without_looking_up_its_own_rows(spark, odd_dir, tmp_path):
+    store = FeatureStore(spark, str(tmp_path))
+    store.links.of_accounts = None
+    changes = store.merge(load_book(spark, odd_dir))
+    assert_rows(changes.select("change").distinct(), [("inserted",)])
+    assert_matches_sql(store.features.read(), odd_dir, LABELLED_FEATURE_TABLE)
